@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cliplake.sources.fs import ensure_checkpoint_dir
+
 # Above this many rows, top-n is computed by distributed numbering instead of
 # Spark's in-memory TakeOrderedAndProject.
 TOP_N_IN_MEMORY = 100_000
@@ -38,6 +40,7 @@ def number_rows(
     an executor is lost and tasks rerun.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     exprs = _order_exprs(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
@@ -79,3 +82,44 @@ def top_n(df: DataFrame, order: Sequence[Column | str], n: int | None, rank: str
         return limited.withColumn(rank, F.row_number().over(Window.orderBy(*exprs)))
     ranked = number_rows(df, exprs, 0, rank).withColumn(rank, F.col(rank).cast("int"))
     return ranked if n < 0 else ranked.where(F.col(rank) <= n)
+
+
+def rank_within_groups(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group in ``order`` (a total order
+    within the group).
+
+    Unlike a window partitioned by the group, a group holding a large share of
+    the rows is spread over many tasks: rows are range-partitioned on (group,
+    order), so one group may span several partitions, and each row's rank is
+    the group's row count in earlier partitions plus its place in its own.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    exprs = [F.col(g) for g in group] + _order_exprs(order)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        df.repartitionByRange(n, *exprs)
+        .sortWithinPartitions(*exprs)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    keys = list(group) + ["_part"]
+    counts = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    ranked = ordered.join(offsets, keys).withColumn(
+        name, (F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).cast("int")
+    )
+    return ranked.drop("_part", "_seq", "_first", "_before")
+
+
+def keep_top(ranked: DataFrame, limit: Column, rank: str = "rank") -> DataFrame:
+    """Rows with rank <= limit; a negative limit keeps all, 0 keeps none."""
+    return ranked.where((limit < 0) | (F.col(rank) <= limit))

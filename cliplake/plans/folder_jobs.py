@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cliplake.functions import hashing as H
 from cliplake.functions import json as J
@@ -32,6 +33,18 @@ from cliplake.sources import export as EX
 from cliplake.sources import fs, tables
 from cliplake.sources.store import HistoryStore, new_store, seeded_from
 
+_NORMALIZED = T.StructType(
+    [
+        T.StructField("offer_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("mime", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("metadata", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("blob", T.BinaryType()),
+    ]
+)
+
 DEFAULT_QUERY = "sujokegi tr"
 DEFAULT_LIKE = "example.org/en"
 DEFAULT_PURGE_QUERY = "BEGIN KEY"
@@ -454,3 +467,60 @@ def purge_then_ingest(spark: SparkSession, folder: str) -> DataFrame:
     store = indexed_store(spark, folder, "purge-ingest")
     purged = jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "purged-ingest")
     return jobs.ingest_parts(purged.store, _parts(spark, folder)).new_rows
+
+
+# ---- streaming --------------------------------------------------------------
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalize the offers stream until drained; returns the captures."""
+    from cliplake.streaming import offers as ST
+
+    base = fs.run_folder(spark, "stream-normalize")
+    sink, ckpt = f"{base}/captures", f"{base}/_checkpoint"
+    _drain(ST.start_normalize(spark, tables.in_folder(folder, "offers"), sink, ckpt, available_now=True))
+    return tables.read(spark, sink, _NORMALIZED)
+
+
+def stream_ingest_store(spark: SparkSession, folder: str) -> tuple[HistoryStore, int]:
+    """Drain the offers stream into a store seeded with the folder's history.
+    Returns the store and the largest id issued before the stream."""
+    from cliplake.streaming import offers as ST
+
+    store = indexed_store(spark, folder, "stream")
+    start = store.stats()["max_id"]
+    ckpt = store.path("_checkpoint")
+    store.made.add(ckpt)
+    _drain(ST.start_ingest(store, tables.in_folder(folder, "offers"), ckpt, available_now=True))
+    return store, start
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """New history rows stored by the offers stream."""
+    store, start = stream_ingest_store(spark, folder)
+    return store.clips().where(F.col("id") > start)
+
+
+def stream_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings of the rows the offers stream stored, with their hashes."""
+    store, start = stream_ingest_store(spark, folder)
+    new = store.clips().where(F.col("id") > start).select("id", "hash")
+    postings = store.postings().where(F.col("id") > start).join(new, "id")
+    return postings.select("term", "id", "field", "tf", "positions", "doc_len", "hash")
+
+
+
+def batch_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged search query; one row per (query, result row)."""
+    from cliplake.plans.batch_search import batch_search as answer_all
+
+    store = indexed_store(spark, folder, "batch-search")
+    st = store.stats()
+    queries = tables.search_queries(spark, tables.in_folder(folder, "search_queries"))
+    return answer_all(spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], queries)

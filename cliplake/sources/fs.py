@@ -52,18 +52,32 @@ def remove_own(spark: SparkSession, path: str, made: set[str]) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate and output tables.
 
-    Read from ``spark.checkpoint.dir``; the session must set it (a cluster
-    names a shared folder there).
+    Read from ``spark.checkpoint.dir``, which a cluster sets to a shared
+    folder. Only a local-mode session without it (one machine, so a local
+    folder is shared by all executors) gets a new folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(HDFS, object store or a path every executor can reach)"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(HDFS, an object store or a path every executor can reach)"
+            )
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="cliplake-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the work root."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work root for one job run."""
     return f"{work_root(spark)}/cliplake/{name}-{uuid.uuid4().hex[:12]}"

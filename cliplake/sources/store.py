@@ -102,6 +102,7 @@ class HistoryStore:
 
 def new_store(spark: SparkSession, name: str, seed: dict[str, list[str]] | None = None) -> HistoryStore:
     """A store in a new folder under the work root (spark.checkpoint.dir)."""
+    fs.ensure_checkpoint_dir(spark)
     root = fs.run_folder(spark, name)
     st = HistoryStore(spark, root, dict(seed or {}))
     st.made.add(root)

@@ -86,6 +86,10 @@ def _term_match(token: str, prefix: bool) -> Column:
     return F.col("term").startswith(token) if prefix else F.col("term") == F.lit(token)
 
 
+def _minus(k: int):
+    return lambda x: x - F.lit(k)
+
+
 def phrase_hits(postings: DataFrame, phrase: Phrase) -> DataFrame:
     """(id, field, occ, doc_len): occurrences of the phrase per row and field."""
     p = postings
@@ -103,7 +107,7 @@ def phrase_hits(postings: DataFrame, phrase: Phrase) -> DataFrame:
     sides = []
     for i, tok in enumerate(phrase.tokens):
         is_prefix = phrase.prefix and i == k - 1
-        shifted = F.transform("positions", lambda x, i=i: x - i)
+        shifted = F.transform("positions", _minus(i))
         rows = p.where(_term_match(tok, is_prefix)).select("id", "field", "doc_len", shifted.alias(f"_p{i}"))
         if is_prefix:
             rows = rows.groupBy("id", "field").agg(

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cliplake.sources.fs import ensure_checkpoint_dir
+from cliplake.sources.fs import ensure_checkpoint_dir, materialize
 
 # Above this many rows, top-n is computed by distributed numbering instead of
 # Spark's in-memory TakeOrderedAndProject.
@@ -48,8 +48,8 @@ def number_rows(
         .sortWithinPartitions(*exprs)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = materialize(ordered)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -108,8 +108,8 @@ def rank_within_groups(
         .sortWithinPartitions(*exprs)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = materialize(ordered)
     keys = list(group) + ["_part"]
     counts = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

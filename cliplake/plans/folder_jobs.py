@@ -446,7 +446,7 @@ def delete_matching(
     The pre-purge index this run built is removed afterwards; the input
     history file is read-only and is left to its owner to replace."""
     store = indexed_store(spark, folder, "purge-search")
-    hits = search_store(store, q, n).select("id").checkpoint(eager=True)
+    hits = fs.materialize(search_store(store, q, n).select("id"))
     result = jobs.purge(store, hits, "purged")
     for table in ("postings", "clips", "blobs", "stats"):
         p = store.path(table)

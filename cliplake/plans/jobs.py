@@ -18,6 +18,7 @@ from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
+from cliplake.sources.fs import materialize
 from cliplake.sources.store import HistoryStore, new_store
 
 
@@ -120,12 +121,12 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
     st = ensure_index(store)
     history = store.clips()
     survivors, deleted = PG.split_history(history, ids)
-    gone = deleted.select("id", "blob_hash").checkpoint(eager=True)
+    gone = materialize(deleted.select("id", "blob_hash"))
     out = new_store(spark, name)
     if out.root == store.root:
         raise ValueError("a purge must write to a new location")
     out.write_new("clips", survivors.sortWithinPartitions("id"))
-    removed = PG.blob_cascade(gone, survivors, store.blobs()).checkpoint(eager=True)
+    removed = materialize(PG.blob_cascade(gone, survivors, store.blobs()))
     out.write_new("blobs", PG.surviving_blobs(store.blobs(), removed))
     old_postings = store.postings()
     out.write_new("postings", IX.index_delete(old_postings, gone))

@@ -87,3 +87,15 @@ def single_file_glob(path: str) -> str:
     """A glob that matches exactly ``path``. The file stream source lists a
     folder or a glob; a single file is streamed through such a glob."""
     return path[:-1] + "[" + path[-1] + "]"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the work root, cutting its lineage.
+
+    Columns are re-aliased first, so the checkpointed rows carry attributes of
+    their own and can be joined back against the plans they came from.
+    """
+    from pyspark.sql import functions as F
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.select(*[F.col(c).alias(c) for c in df.columns]).checkpoint(eager=True)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cliplake.functions import hashing as H
 from cliplake.operators.ordering import number_rows
+from cliplake.operators.skew import join_lookup
 
 COMPAT = "compat"
 STRICT = "strict"
@@ -129,7 +130,8 @@ def resolve(
     made = created.select("hash", "id", "time", F.col("offer_id").alias("_creator"))
     targets = stored.unionByName(made)
     caps = fingerprinted.select("offer_id", "hash")
-    joined = caps.join(targets, "hash", "left")
+    # One fingerprint may hold a large share of all captures.
+    joined = join_lookup(caps, targets, "hash", "left")
     return joined.select(
         "offer_id",
         "hash",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.operators.skew import join_lookup
+
 
 def get_by_id(history: DataFrame, i: int) -> DataFrame:
     """The row with id i, or no row. Files written in id order let Parquet
@@ -30,7 +32,8 @@ def payload_restore(history: DataFrame, blobs: DataFrame) -> DataFrame:
     texts = history.where(~has_path).select(
         "id", "mime", F.col("text").cast("binary").alias("payload"), F.lit(False).alias("missing_blob")
     )
-    found = images.join(blobs.select("blob_hash", "content"), "blob_hash", "left").select(
+    # Many rows may share one image; its bytes are fetched once per task.
+    found = join_lookup(images, blobs.select("blob_hash", "content"), "blob_hash", "left").select(
         "id", "mime", F.col("content").alias("payload"), F.col("content").isNull().alias("missing_blob")
     )
     return texts.unionByName(found)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cliplake.functions import hashing as H
 from cliplake.operators.ordering import number_rows
-from cliplake.operators.skew import join_lookup
+from cliplake.operators.skew import anti_join_small, join_lookup
+from cliplake.sources.fs import materialize
 
 COMPAT = "compat"
 STRICT = "strict"
@@ -67,20 +68,29 @@ def stored_keys(history: DataFrame, identity: str = COMPAT) -> DataFrame:
     return history.select(key.alias("hash"), *FIELDS, "blob_hash")
 
 
-def drop_stored(candidates: DataFrame, history: DataFrame, identity: str = COMPAT) -> DataFrame:
-    """Candidates whose identity is not in the history (left anti-join)."""
+def drop_stored(
+    candidates: DataFrame, history: DataFrame, identity: str = COMPAT, candidate_rows: int | None = None
+) -> DataFrame:
+    """Candidates whose identity is not in the history.
+
+    With ``candidate_rows`` known and small, the history is probed map-side
+    against a broadcast of the candidates' keys instead of being shuffled."""
     keys = stored_keys(history, identity)
-    if identity == COMPAT:
-        return candidates.join(keys, "hash", "left_anti")
     # Strict identity compares the fields too, not only the 64-bit key.
-    return candidates.join(keys, ["hash", *FIELDS, "blob_hash"], "left_anti")
+    on = ["hash"] if identity == COMPAT else ["hash", *FIELDS, "blob_hash"]
+    if candidate_rows is None:
+        return candidates.join(keys, on, "left_anti")
+    return anti_join_small(candidates, keys, on, candidate_rows)
 
 
 def insert_if_absent(fingerprinted: DataFrame, history: DataFrame, identity: str = COMPAT) -> DataFrame:
-    """First capture of each identity that the history does not hold yet."""
+    """First capture of each identity that the history does not hold yet.
+
+    The first copies are materialized and counted, so the history check can
+    broadcast them when they are few (the usual incremental ingest)."""
     carry = FIELDS + ["blob_hash", "blob_path"]
-    firsts = first_per_hash(fingerprinted, carry)
-    return drop_stored(firsts, history, identity)
+    firsts = materialize(first_per_hash(fingerprinted, carry))
+    return drop_stored(firsts, history, identity, firsts.count())
 
 
 def next_id(history: DataFrame, issued: int | None = None) -> int:
@@ -116,8 +126,8 @@ def new_blobs(fingerprinted: DataFrame, stored: DataFrame) -> DataFrame:
     capture or a stored row. The pooled images that recur are combined
     map-side before the shuffle."""
     images = fingerprinted.where(F.col("blob").isNotNull()).select("blob_hash", F.col("blob").alias("content"))
-    distinct = images.groupBy("blob_hash").agg(F.first("content").alias("content"))
-    return distinct.join(stored.select("blob_hash"), "blob_hash", "left_anti")
+    distinct = materialize(images.groupBy("blob_hash").agg(F.first("content").alias("content")))
+    return anti_join_small(distinct, stored.select("blob_hash"), ["blob_hash"], distinct.count())
 
 
 def resolve(

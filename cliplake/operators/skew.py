@@ -40,3 +40,23 @@ def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     hot_rows = big.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     cold_rows = big.where(cold).join(lookup.where(cold), key, how)
     return hot_rows.unionByName(cold_rows)
+
+
+# Largest number of keys broadcast to probe a big table map-side.
+BROADCAST_KEYS = 2_000_000
+
+
+def anti_join_small(small: DataFrame, big: DataFrame, on: list[str], small_rows: int, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``small`` without a match in ``big`` on ``on``.
+
+    A left anti-join can only broadcast its right side, so a small left side
+    would make Spark shuffle all of ``big``. When ``small`` has at most
+    ``limit`` rows (checked by the caller's count), its keys are broadcast and
+    ``big`` is probed map-side for the matching keys; only those few matches
+    take part in the final anti-join. Above the limit, a shuffle anti-join.
+    """
+    if small_rows > limit:
+        return small.join(big, on, "left_anti")
+    keys = small.select(on[0])
+    present = big.join(F.broadcast(keys), on[0], "left_semi")
+    return small.join(present, on, "left_anti")

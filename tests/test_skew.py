@@ -25,3 +25,16 @@ def test_no_hot_key_is_a_plain_join(spark):
     lookup = spark.range(0, 500).select(F.col("id").alias("k"))
     assert hot_keys(big, "k", 0.01) == []
     assert join_lookup(big, lookup, "k", "inner").count() == 1000
+
+
+def test_anti_join_small_both_ways(spark):
+    from cliplake.operators.skew import anti_join_small
+
+    small = spark.range(0, 100).select((F.col("id") * 3).alias("k"), F.col("id").alias("v"))
+    big = spark.range(0, 10000).select((F.col("id") * 2).alias("k"))
+    expected = small.join(big, "k", "left_anti")
+    for limit in (10, 1000):
+        got = anti_join_small(small, big, ["k"], small.count(), limit)
+        assert sorted(got.collect()) == sorted(expected.collect())
+    plan = anti_join_small(small, big, ["k"], 100, 1000)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan

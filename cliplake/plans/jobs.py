@@ -18,6 +18,7 @@ from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
+from cliplake.operators.skew import anti_join_small
 from cliplake.sources.fs import materialize
 from cliplake.sources.store import HistoryStore, new_store
 
@@ -88,7 +89,8 @@ def ingest_captures(
 
     store.append("blobs", IN.new_blobs(staged, store.blobs()))
     if rejects is not None:
-        fresh = rejects.join(store.rejects().select("offer_id"), "offer_id", "left_anti")
+        batch = materialize(rejects)
+        fresh = anti_join_small(batch, store.rejects().select("offer_id"), ["offer_id"], batch.count())
         store.append("rejects", fresh)
 
     history = store.clips()

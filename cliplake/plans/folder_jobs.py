@@ -72,12 +72,34 @@ def _captures(spark: SparkSession, folder: str, identity: str = IN.COMPAT) -> Da
 
 
 def indexed_store(spark: SparkSession, folder: str, name: str = "indexed") -> HistoryStore:
-    """A store over the folder's history with its index built and written."""
+    """A new store over the folder's history with its index built and written.
+    For jobs that append to or delete from the store."""
     store = seeded_from(spark, folder, name)
     jobs.ensure_index(store)
     return store
 
 
+_SHARED: dict[tuple, HistoryStore] = {}
+
+
+def shared_index(spark: SparkSession, folder: str) -> HistoryStore:
+    """An indexed store over the folder's history for read-only jobs, built
+    once per session and reused while the folder's history and blob files are
+    unchanged."""
+    key = (
+        id(spark._jsparkSession),
+        fs.work_root(spark),
+        folder,
+        fs.signature(spark, tables.in_folder(folder, "clips")),
+        fs.signature(spark, tables.in_folder(folder, "blobs")),
+    )
+    store = _SHARED.get(key)
+    if store is None or not fs.has_parquet(spark, store.path("postings")):
+        store = indexed_store(spark, folder, "shared-index")
+        _SHARED[key] = store
+    return store
+
+
 # ---- normalization ------------------------------------------------------
 
 
@@ -323,7 +345,7 @@ def index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Postings left after removing those of the requested ids."""
-    store = indexed_store(spark, folder, "index-delete")
+    store = shared_index(spark, folder)
     result = jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "index-deleted")
     return result.store.postings()
 
@@ -337,23 +359,23 @@ def search_store(store: HistoryStore, q: str | None, n: int | None = 40) -> Data
 
 
 def search(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY, n: int | None = 40) -> DataFrame:
-    return search_store(indexed_store(spark, folder, "search"), q, n)
+    return search_store(shared_index(spark, folder), q, n)
 
 
 def search_json(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
-    store = indexed_store(spark, folder, "search-json")
+    store = shared_index(spark, folder)
     history = store.clips()
     hits = SE.hits_join(history, search_store(store, q, 40))
     return EX.json_array(hits.select("rank", _json_of(hits).alias("json")))
 
 
 def hits_join(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
-    store = indexed_store(spark, folder, "hits")
+    store = shared_index(spark, folder)
     return SE.hits_join(store.clips(), search_store(store, q, 40))
 
 
 def rank_bm25(spark: SparkSession, folder: str, phrases: list[SE.Phrase] | None = None) -> DataFrame:
-    store = indexed_store(spark, folder, "bm25")
+    store = shared_index(spark, folder)
     st = store.stats()
     phrases = phrases or [SE.Phrase(("brobouzea",)), SE.Phrase(("tash",), prefix=True)]
     return SE.rank_bm25(store.postings(), phrases, st["n_docs"], st["n_tokens"])
@@ -376,7 +398,7 @@ def like_limit(spark: SparkSession, folder: str, q: str = DEFAULT_LIKE, n: int |
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
-    return indexed_store(spark, folder, "postings").postings()
+    return shared_index(spark, folder).postings()
 
 
 def search_prefix(spark: SparkSession, folder: str, q: str = "giobra") -> DataFrame:
@@ -420,7 +442,7 @@ def search_near(spark: SparkSession, folder: str, a: str = "brobouzea", b: str =
 
 def delete_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the requested rows; returns the surviving history."""
-    store = indexed_store(spark, folder, "delete")
+    store = shared_index(spark, folder)
     result = jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "deleted")
     return result.store.clips()
 
@@ -464,7 +486,7 @@ def wipe(spark: SparkSession, folder: str) -> DataFrame:
 
 def purge_then_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Apply deletion requests, then ingest offer_parts; returns new rows."""
-    store = indexed_store(spark, folder, "purge-ingest")
+    store = shared_index(spark, folder)
     purged = jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "purged-ingest")
     return jobs.ingest_parts(purged.store, _parts(spark, folder)).new_rows
 
@@ -520,7 +542,7 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged search query; one row per (query, result row)."""
     from cliplake.plans.batch_search import batch_search as answer_all
 
-    store = indexed_store(spark, folder, "batch-search")
+    store = shared_index(spark, folder)
     st = store.stats()
     queries = tables.search_queries(spark, tables.in_folder(folder, "search_queries"))
     return answer_all(spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], queries)

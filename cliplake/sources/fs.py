@@ -99,3 +99,17 @@ def materialize(df):
 
     ensure_checkpoint_dir(df.sparkSession)
     return df.select(*[F.col(c).alias(c) for c in df.columns]).checkpoint(eager=True)
+
+
+def signature(spark: SparkSession, path: str) -> tuple:
+    """(length, modification time) of a file or of every file under a folder,
+    to tell whether a table changed."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from cliplake.functions.text import ascii_lower, like_pattern, tokens
 from cliplake.operators.ordering import top_n
 from cliplake.schema import DEFAULT_LIMIT
+from cliplake.sources.fs import materialize
 
 # Unicode White_Space: query words are split on runs of these.
 WHITE_SPACE = "".join(
@@ -236,8 +237,10 @@ def search(
         folded = fold_words(spark, words)
         if all(folded):
             scores = ranked_scores(postings, query_phrases(folded), n_docs, n_tokens)
-            if not scores.isEmpty():
-                return _result(top_ranked(scores, n), RANKED, True)
+            # The kept hits are computed once; with limit 0 both paths are empty.
+            best = materialize(_result(top_ranked(scores, n), RANKED, True))
+            if not best.isEmpty():
+                return best
     return _result(like_limit(history, " ".join(words), n), SUBSTRING, False)
 
 

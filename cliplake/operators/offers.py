@@ -94,7 +94,9 @@ def offer_collect(parts: DataFrame, only: tuple[str, ...] | None = None) -> Data
     """
     if only is not None:
         parts = parts.where(F.col("mime").isin(*only))
-    entries = F.array_distinct(F.collect_list(F.struct("mime", "payload")))
+    # A set, not a list: repeated copies of a part collapse in the map-side
+    # partial aggregation, however many there are, before the one shuffle.
+    entries = F.collect_set(F.struct("mime", "payload"))
     return parts.groupBy("offer_id").agg(
         F.min("ts").alias("ts"), F.map_from_entries(entries).alias("parts")
     )

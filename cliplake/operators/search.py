@@ -16,7 +16,6 @@ runs as a per-partition top-n and a merge.
 
 from __future__ import annotations
 
-import math
 import re
 from dataclasses import dataclass
 
@@ -298,8 +297,3 @@ def search_near(postings: DataFrame, a: str, b: str, n: int = NEAR_DEFAULT) -> D
     close = F.exists("_pa", lambda i: F.exists("_pb", lambda j: F.abs(i - j) - 1 <= n))
     return pa.join(pb, ["id", "field"]).where(close).select("id").distinct()
 
-
-def idf(n_docs: int, n: int) -> float:
-    """The IDF used by rank_bm25, for reference in reports."""
-    v = math.log((n_docs - n + 0.5) / (n + 0.5))
-    return v if v > 0 else IDF_FLOOR

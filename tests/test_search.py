@@ -132,3 +132,31 @@ def test_rank_bm25_phrases(spark, corpus):
     assert [r.id for r in scores.collect()] == [3]
     top = SE.top_ranked(SE.rank_bm25(postings, [SE.Phrase(("alpha",), prefix=True)], n_docs, n_tokens), 2)
     assert [r.id for r in top.orderBy("rank").collect()] == [1, 2]
+
+
+def test_substring_backslash_and_wildcards(spark):
+    t0 = dt.datetime(2026, 1, 1)
+    texts = ["a\\b", "a\\\\b", "ab", "A_B", "100%", "x.y", "Ärger"]
+    rows = [(i + 1, t0, f"s{i}", t, "text/plain", "", "", "", "0") for i, t in enumerate(texts)]
+    history = spark.createDataFrame(rows, S.CLIPS)
+
+    def like(q):
+        return sorted(r.id for r in SE.search_like(history, q).collect())
+
+    assert like("a\\b") == [1]
+    assert like("\\") == [1, 2]
+    assert like("a_b") == [1, 4]
+    assert like("a%b") == [1, 2, 3, 4]
+    assert like("ärger") == []
+    assert like("Ärger") == [7]
+    assert like("x.y") == [6]
+    queries = ["a\\b", "\\", "a_b", "a%b", "ärger", "x.y"]
+    qs = spark.createDataFrame([(i, t0, q, -1) for i, q in enumerate(queries)], S.SEARCH_QUERIES)
+    postings = IX.index_build(history)
+    n_tokens = postings.agg(F.sum("tf")).first()[0]
+    got = {}
+    for r in batch_search(spark, history, postings, len(texts), n_tokens, qs).collect():
+        got.setdefault(r.query_id, []).append(r.id)
+    for i, q in enumerate(queries):
+        exp = [r.id for r in SE.search(spark, history, postings, len(texts), n_tokens, q, -1).collect()]
+        assert sorted(got.get(i, [])) == sorted(exp), q

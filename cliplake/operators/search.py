@@ -161,6 +161,8 @@ def query_phrases(folded: list[list[str]]) -> list[Phrase]:
 
 def ranked_scores(postings: DataFrame, phrases: list[Phrase], n_docs: int, n_tokens: int) -> DataFrame:
     """(id, score) of rows matching arm A, with the M and U arm boosts."""
+    if all(len(p.tokens) == 1 for p in phrases):
+        return _single_token_scores(postings, phrases, n_docs, n_tokens)
     first = phrase_hits(postings, phrases[0])
     keyed = _per_row(first).withColumn("key", F.lit("a0"))
     for field, key in (("metadata", "m"), ("url", "u")):
@@ -177,9 +179,48 @@ def ranked_scores(postings: DataFrame, phrases: list[Phrase], n_docs: int, n_tok
         F.sum(F.when(F.col("key") == "m", F.col("part"))).alias("_m"),
         F.sum(F.when(F.col("key") == "u", F.col("part"))).alias("_u"),
     )
+    return _combine_arms(per_id, len(phrases))
+
+
+def _combine_arms(per_id: DataFrame, k: int) -> DataFrame:
     boost_m = F.when(F.col("_m").isNotNull(), F.col("_m") + F.col("_rest")).otherwise(F.lit(0.0))
     boost_u = F.when(F.col("_u").isNotNull(), F.col("_u") + F.col("_rest")).otherwise(F.lit(0.0))
-    return per_id.where(F.col("_arms") == len(phrases)).select("id", (F.col("_a") + boost_m + boost_u).alias("score"))
+    return per_id.where(F.col("_arms") == k).select("id", (F.col("_a") + boost_m + boost_u).alias("score"))
+
+
+def _single_token_scores(postings: DataFrame, phrases: list[Phrase], n_docs: int, n_tokens: int) -> DataFrame:
+    """ranked_scores when every phrase is one token: a single grouped
+    aggregation by id (combined map-side) yields every phrase and arm
+    frequency, the per-key document counts are read from it once, and the
+    scores follow without another shuffle."""
+    matches = [_term_match(p.tokens[0], p.prefix) for p in phrases]
+    any_match = matches[0]
+    for m in matches[1:]:
+        any_match = any_match | m
+    cand = postings.where(any_match).select("id", "field", "term", "tf", "doc_len")
+    sums = [F.sum(F.when(m, F.col("tf"))).alias(f"_f{i}") for i, m in enumerate(matches)]
+    for field, key in (("metadata", "_fm"), ("url", "_fu")):
+        sums.append(F.sum(F.when(matches[0] & (F.col("field") == field), F.col("tf"))).alias(key))
+    per_id = materialize(cand.groupBy("id").agg(*sums, F.max("doc_len").alias("doc_len")))
+    keys = [f"_f{i}" for i in range(len(phrases))] + ["_fm", "_fu"]
+    counts = per_id.agg(*[F.count(k).alias(k) for k in keys]).first()
+    avg_len = n_tokens / n_docs if n_docs else 1.0
+
+    def part(key: str) -> Column:
+        return _bm25_part(F.col(key), F.lit(float(counts[key])), F.col("doc_len"), n_docs, avg_len or 1.0)
+
+    a_parts = [F.coalesce(part(f"_f{i}"), F.lit(0.0)) for i in range(len(phrases))]
+    rest = sum(a_parts[1:], F.lit(0.0))
+    arms = sum((F.col(f"_f{i}").isNotNull().cast("int") for i in range(len(phrases))), F.lit(0))
+    scored = per_id.select(
+        "id",
+        arms.alias("_arms"),
+        sum(a_parts, F.lit(0.0)).alias("_a"),
+        rest.alias("_rest"),
+        part("_fm").alias("_m"),
+        part("_fu").alias("_u"),
+    )
+    return _combine_arms(scored, len(phrases))
 
 
 def top_ranked(scores: DataFrame, n: int | None = DEFAULT_LIMIT) -> DataFrame:

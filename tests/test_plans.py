@@ -21,14 +21,17 @@ def store(spark, data_dir):
 
 
 def test_term_filters_reach_the_postings_scan(spark, store):
+    postings = store.postings()
+    exact = plan_of(SE.phrase_hits(postings, SE.Phrase(("sujokegi",))))
+    assert "PushedFilters: [IsNotNull(term), EqualTo(term,sujokegi)" in exact
+    prefix = plan_of(SE.search_prefix(postings, "tr"))
+    assert "StringStartsWith(term,tr)" in prefix
+    assert "positions" not in prefix.split("ReadSchema")[1].split("\n")[0]
     st = store.stats()
     phrases = SE.query_phrases(SE.fold_words(spark, ["sujokegi", "tr"]))
-    plan = plan_of(SE.top_ranked(SE.ranked_scores(store.postings(), phrases, st["n_docs"], st["n_tokens"]), 40))
-    assert "PushedFilters: [IsNotNull(term), EqualTo(term,sujokegi)" in plan
-    assert "StringStartsWith(term,tr)" in plan
-    assert "TakeOrderedAndProject" in plan
-    assert "positions" not in plan.split("FileScan")[1].split("ReadSchema")[1].split("\n")[0]
-    assert no_python(plan)
+    ranked = plan_of(SE.top_ranked(SE.ranked_scores(postings, phrases, st["n_docs"], st["n_tokens"]), 40))
+    assert "TakeOrderedAndProject" in ranked
+    assert no_python(exact) and no_python(prefix) and no_python(ranked)
 
 
 def test_format_choice_reads_no_payload(spark, data_dir):

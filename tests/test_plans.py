@@ -59,3 +59,19 @@ def test_dedup_combines_map_side(spark, data_dir):
     assert "partial_min" in plan
     assert "Window" not in plan
     assert no_python(plan)
+
+
+def test_new_captures_probe_the_history_without_shuffling_it(spark, data_dir):
+    plan = plan_of(FJ.insert_if_absent(spark, f"{data_dir}/sf0.01"))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    clips_scan = [line for line in plan.splitlines() if "FileScan" in line and "clips" in line]
+    assert clips_scan and all("ReadSchema: struct<hash:string>" in line for line in clips_scan)
+
+
+def test_batch_search_reads_only_asked_terms(spark, store):
+    from cliplake.plans.batch_search import narrow_postings
+
+    terms = spark.createDataFrame([("sujokegi",), ("brobouzea",)], "term string")
+    plan = plan_of(narrow_postings(store.postings(), terms))
+    pushed = plan.split("PushedFilters: ")[1].split("]")[0]
+    assert "In(term" in pushed

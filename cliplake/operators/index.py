@@ -7,8 +7,8 @@ three fields. Rows without tokens get no postings.
 Scale notes: building the index is one shuffle, grouped by (term, id, field)
 with map-side partial aggregation. Written files are sorted by term within
 each file, so a prefix or equality filter on ``term`` skips row groups through
-Parquet statistics; a full rebuild also range-partitions by term so that each
-file covers its own term range.
+Parquet statistics. (A global range partitioning by term would need a
+sampling pass over the whole tokenized history, so it is not used.)
 """
 
 from __future__ import annotations

@@ -9,9 +9,11 @@ arms it also matches. When q is not a plain word list (punctuation, quotes,
 operators) or finds nothing, search falls back to a substring match.
 
 Scale notes: term filters (equality and prefix) push down to the Parquet scan
-of the postings; only candidate postings are shuffled, grouped by id. The
-per-phrase document counts have one row per phrase and are broadcast. Top-n
-runs as a per-partition top-n and a merge.
+of the postings; only candidate postings are shuffled, grouped by id. When
+every word is one token, one grouped aggregation (combined map-side) yields
+all phrase and arm frequencies; otherwise phrase positions are intersected
+per (id, field) and the per-phrase document counts (one row per phrase) are
+broadcast. Top-n runs as a per-partition top-n and a merge.
 """
 
 from __future__ import annotations

@@ -104,18 +104,22 @@ def shared_index(spark: SparkSession, folder: str) -> HistoryStore:
 
 
 def offer_collect(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per capture: its offered formats as a map to their bytes."""
     return OF.offer_collect(_parts(spark, folder))
 
 
 def mime_primary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each capture's primary format: best offered image, else best text."""
     return OF.mime_primary(_parts(spark, folder))
 
 
 def mime_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Each capture's source-URL format."""
     return OF.mime_url(_parts(spark, folder))
 
 
 def mime_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Each image capture's caption format."""
     return OF.mime_metadata(_parts(spark, folder))
 
 
@@ -127,26 +131,32 @@ def offer_reject(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offer_prune(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted captures with only their chosen formats kept."""
     return OF.offer_prune(OF.offer_collect(_parts(spark, folder), only=M.USED_MIMES))
 
 
 def offer_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted captures as flat records: type, text or image bytes, caption, URL."""
     return OF.normalize_parts(_parts(spark, folder)).select(*OF.NORMALIZED_COLUMNS)
 
 
 def capture_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture time of every accepted capture."""
     return OF.capture_time(_parts(spark, folder))
 
 
 def mime_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offered format with its category and whether it is an image."""
     return OF.mime_category(_parts(spark, folder))
 
 
 def payload_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Text-format payloads as strings, with a UTF-8 validity flag."""
     return OF.payload_texts(_parts(spark, folder))
 
 
 def url_trim(spark: SparkSession, folder: str) -> DataFrame:
+    """URL-format payloads with surrounding whitespace stripped."""
     return OF.url_payloads(_parts(spark, folder))
 
 
@@ -162,29 +172,35 @@ def blob_hash(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clip_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Content fingerprint of every accepted capture."""
     return _captures(spark, folder).select("offer_id", "hash")
 
 
 def blob_externalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Blob store reference (hash and path) of every accepted capture."""
     return _captures(spark, folder).select("offer_id", "blob_path", "blob_hash")
 
 
 def dedup_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest capture of each fingerprint."""
     return IN.first_per_hash(_captures(spark, folder)).select("hash", "offer_id", "ts")
 
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """First captures of fingerprints the history does not hold yet."""
     new = IN.insert_if_absent(_captures(spark, folder), _history(spark, folder))
     return new.select("hash", "offer_id", "ts", "mime", "text", "metadata", "url")
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids for the new history rows, consecutive after the largest stored id."""
     history = _history(spark, folder)
     new = IN.insert_if_absent(_captures(spark, folder), history).select("hash", "ts", "offer_id")
     return IN.assign_ids(new, IN.next_id(history)).select("id", "hash", "offer_id")
 
 
 def insert_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """For every accepted capture, the history row it resolves to."""
     history = _history(spark, folder)
     captures = _captures(spark, folder)
     new = IN.insert_if_absent(captures, history).select("hash", "ts", "offer_id")
@@ -207,6 +223,7 @@ def batch_ingest(spark: SparkSession, folder: str, identity: str = IN.COMPAT) ->
 
 
 def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch ingest where only identical content (image bytes included) collapses."""
     return batch_ingest(spark, folder, IN.STRICT)
 
 
@@ -230,6 +247,7 @@ def ingest_and_search(
 
 
 def history_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history with defaults filled."""
     return _history(spark, folder)
 
 
@@ -238,6 +256,7 @@ def _json_of(history: DataFrame) -> Column:
 
 
 def clip_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each history row as a JSON object."""
     history = _history(spark, folder)
     return history.select("id", _json_of(history).alias("json"))
 
@@ -250,6 +269,7 @@ def export_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_json(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
+    """The newest n history rows as one JSON array in recency order."""
     history = _history(spark, folder)
     latest = SE.recent(history, n).join(history, ["id", "time"])
     return EX.json_array(latest.select("rank", _json_of(latest).alias("json")))
@@ -276,26 +296,31 @@ def export_custom(
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """A one-line preview of at most 100 bytes per history row."""
     h = _history(spark, folder)
     return h.select("id", TX.preview(F.col("text"), F.col("blob_path"), F.col("metadata")).alias("preview"))
 
 
 def simplify(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's text with whitespace runs collapsed and trimmed."""
     h = _history(spark, folder)
     return h.select("id", TX.simplify(F.col("text")).alias("simple_text"))
 
 
 def fallback_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The first non-empty of caption, text and URL per history row."""
     h = _history(spark, folder)
     return h.select("id", TX.fallback(F.col("metadata"), F.col("text"), F.col("url")).alias("value"))
 
 
 def hash_to_hex(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints written back in their stored hex form."""
     h = _history(spark, folder)
     return h.select("id", H.to_hex(H.hex_to_long(F.col("hash"))).alias("hex"))
 
 
 def hash_from_hex(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hex fingerprints as 64-bit values and exact unsigned decimals."""
     h = _history(spark, folder)
     return h.select(
         "id",
@@ -306,26 +331,32 @@ def hash_from_hex(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def get_by_id(spark: SparkSession, folder: str, i: int = 12) -> DataFrame:
+    """The history row with id i, if any."""
     return RS.get_by_id(_history(spark, folder), i)
 
 
 def get_by_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows named by the deletion requests."""
     return RS.get_by_ids(_history(spark, folder), PG.requested_ids(_requests(spark, folder)))
 
 
 def get_by_hash(spark: SparkSession, folder: str, h: str = "a7d127349cc39f09") -> DataFrame:
+    """The history row with fingerprint h, if any."""
     return RS.get_by_hash(_history(spark, folder), h)
 
 
 def payload_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """The original payload of every history row."""
     return RS.payload_restore(_history(spark, folder), _blobs(spark, folder))
 
 
 def blob_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored blobs that no history row refers to."""
     return RS.blob_orphans(_history(spark, folder), _blobs(spark, folder))
 
 
 def missing_blobs(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows whose image bytes are not in the blob store."""
     return RS.missing_blobs(_history(spark, folder), _blobs(spark, folder))
 
 
@@ -333,6 +364,7 @@ def missing_blobs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Positional postings of the whole history."""
     return IX.index_build(_history(spark, folder))
 
 
@@ -354,15 +386,18 @@ def index_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_store(store: HistoryStore, q: str | None, n: int | None = 40) -> DataFrame:
+    """Answer q over a store's history and index."""
     st = jobs.ensure_index(store)
     return SE.search(store.spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], q, n)
 
 
 def search(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY, n: int | None = 40) -> DataFrame:
+    """Answer one query: newest rows, ranked hits, or substring hits."""
     return search_store(shared_index(spark, folder), q, n)
 
 
 def search_json(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
+    """A query's hits as one JSON array in rank order."""
     store = shared_index(spark, folder)
     history = store.clips()
     hits = SE.hits_join(history, search_store(store, q, 40))
@@ -370,11 +405,13 @@ def search_json(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY)
 
 
 def hits_join(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY) -> DataFrame:
+    """A query's hits with their full history rows."""
     store = shared_index(spark, folder)
     return SE.hits_join(store.clips(), search_store(store, q, 40))
 
 
 def rank_bm25(spark: SparkSession, folder: str, phrases: list[SE.Phrase] | None = None) -> DataFrame:
+    """BM25 scores of history rows for a list of phrases."""
     store = shared_index(spark, folder)
     st = store.stats()
     phrases = phrases or [SE.Phrase(("brobouzea",)), SE.Phrase(("tash",), prefix=True)]
@@ -382,18 +419,22 @@ def rank_bm25(spark: SparkSession, folder: str, phrases: list[SE.Phrase] | None
 
 
 def top_ranked(spark: SparkSession, folder: str, n: int | None = 40) -> DataFrame:
+    """The best n rows by BM25 score."""
     return SE.top_ranked(rank_bm25(spark, folder), n)
 
 
 def recent(spark: SparkSession, folder: str, n: int | None = 40) -> DataFrame:
+    """The n newest history rows."""
     return SE.recent(_history(spark, folder), n)
 
 
 def search_like(spark: SparkSession, folder: str, q: str = DEFAULT_LIKE) -> DataFrame:
+    """Rows whose text, caption or URL contains q (SQL wildcards kept)."""
     return SE.search_like(_history(spark, folder), q)
 
 
 def like_limit(spark: SparkSession, folder: str, q: str = DEFAULT_LIKE, n: int | None = 40) -> DataFrame:
+    """The first n substring hits in id order."""
     return SE.like_limit(_history(spark, folder), q, n)
 
 
@@ -402,16 +443,19 @@ def _postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_prefix(spark: SparkSession, folder: str, q: str = "giobra") -> DataFrame:
+    """Rows with a token starting with the word's token, in any field."""
     (tok,) = SE.fold_words(spark, [q])[0]
     return SE.search_prefix(_postings(spark, folder), tok)
 
 
 def search_field(spark: SparkSession, folder: str, q: str = "example", field: str = "url") -> DataFrame:
+    """Rows with a token starting with the word's token in one field."""
     (tok,) = SE.fold_words(spark, [q])[0]
     return SE.search_prefix(_postings(spark, folder), tok, field)
 
 
 def search_all_terms(spark: SparkSession, folder: str, words: list[str] | None = None) -> DataFrame:
+    """Rows holding every word, the last one as a prefix."""
     words = words or ["brobouzea", "tas"]
     phrases = SE.query_phrases(SE.fold_words(spark, words))
     return SE.search_all_terms(_postings(spark, folder), phrases)
@@ -420,20 +464,24 @@ def search_all_terms(spark: SparkSession, folder: str, words: list[str] | None =
 def search_phrase(
     spark: SparkSession, folder: str, toks: list[str] | None = None, prefix: bool = True
 ) -> DataFrame:
+    """Rows and fields where the tokens stand next to each other."""
     return SE.search_phrase(_postings(spark, folder), toks or ["brobouzea", "tr"], prefix)
 
 
 def search_boolean(
     spark: SparkSession, folder: str, a: str = "brobouzea", b: str = "tash", op: str = "NOT"
 ) -> DataFrame:
+    """Rows from combining two words' hits with AND, OR or NOT."""
     return SE.search_boolean(_postings(spark, folder), a, b, op)
 
 
 def search_anchored(spark: SparkSession, folder: str, t: str = "brobouzea", prefix: bool = False) -> DataFrame:
+    """Rows and fields whose first token is the given token."""
     return SE.search_anchored(_postings(spark, folder), t, prefix)
 
 
 def search_near(spark: SparkSession, folder: str, a: str = "brobouzea", b: str = "tash", n: int = 10) -> DataFrame:
+    """Rows where two tokens occur within n tokens of each other in one field."""
     return SE.search_near(_postings(spark, folder), a, b, n)
 
 
@@ -448,6 +496,7 @@ def delete_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deleted_count(spark: SparkSession, folder: str) -> DataFrame:
+    """How many history rows the deletion requests remove."""
     history = _history(spark, folder)
     _, deleted = PG.split_history(history, PG.requested_ids(_requests(spark, folder)))
     return PG.deleted_count(deleted)

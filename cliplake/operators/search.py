@@ -129,7 +129,9 @@ def _per_row(hits: DataFrame) -> DataFrame:
     return hits.groupBy("id").agg(F.sum("occ").alias("f"), F.max("doc_len").alias("doc_len"))
 
 
-def _bm25_part(f: Column, n: Column, doc_len: Column, n_docs: int, avg_len: float) -> Column:
+def bm25_part(f: Column, n: Column, doc_len: Column, n_docs: int, avg_len: float) -> Column:
+    """BM25 contribution of one phrase: IDF (floored at 1e-6) times the
+    saturated, length-normalized frequency (k1 = 1.2, b = 0.75)."""
     idf = F.log((F.lit(float(n_docs)) - n + 0.5) / (n + 0.5))
     idf = F.when(idf <= 0, F.lit(IDF_FLOOR)).otherwise(idf)
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * doc_len / F.lit(avg_len))
@@ -141,7 +143,7 @@ def _keyed_parts(keyed: DataFrame, n_docs: int, n_tokens: int) -> DataFrame:
     avg_len = n_tokens / n_docs if n_docs else 1.0
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     return keyed.join(F.broadcast(counts), "key").withColumn(
-        "part", _bm25_part(F.col("f"), F.col("n"), F.col("doc_len"), n_docs, avg_len or 1.0)
+        "part", bm25_part(F.col("f"), F.col("n"), F.col("doc_len"), n_docs, avg_len or 1.0)
     )
 
 
@@ -209,7 +211,7 @@ def _single_token_scores(postings: DataFrame, phrases: list[Phrase], n_docs: int
     avg_len = n_tokens / n_docs if n_docs else 1.0
 
     def part(key: str) -> Column:
-        return _bm25_part(F.col(key), F.lit(float(counts[key])), F.col("doc_len"), n_docs, avg_len or 1.0)
+        return bm25_part(F.col(key), F.lit(float(counts[key])), F.col("doc_len"), n_docs, avg_len or 1.0)
 
     a_parts = [F.coalesce(part(f"_f{i}"), F.lit(0.0)) for i in range(len(phrases))]
     rest = sum(a_parts[1:], F.lit(0.0))

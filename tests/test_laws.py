@@ -69,3 +69,12 @@ def test_appended_postings_complete_the_index(spark, folder):
     combined = IX.index_build(history).unionByName(appended.select(*S.POSTING_COLUMNS))
     assert combined.exceptAll(grown).count() == 0
     assert grown.exceptAll(combined).count() == 0
+
+
+def test_delete_matching_removes_exactly_the_search_hits(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    hits = sorted(r.id for r in FJ.search(spark, folder, "BEGIN KEY", 10_000).collect())
+    deleted = sorted(r.id for r in FJ.delete_matching(spark, folder).collect())
+    assert hits and deleted == hits
+    texts = {r.id: r.text for r in FJ.history_scan(spark, folder).collect()}
+    assert all("BEGIN" in texts[i] for i in deleted)

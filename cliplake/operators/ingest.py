@@ -94,8 +94,14 @@ def insert_if_absent(fingerprinted: DataFrame, history: DataFrame, identity: str
 
 
 def next_id(history: DataFrame, issued: int | None = None) -> int:
-    """The largest id ever issued: max of the history's ids and ``issued``."""
-    top = history.agg(F.max("id")).first()[0]
+    """The largest id ever issued: max of the history's ids and ``issued``.
+
+    With ``issued`` known (from the statistics), only rows above it are
+    looked at (rows an interrupted run appended before updating the
+    statistics); the id filter skips older row groups through Parquet
+    statistics instead of scanning every id."""
+    rows = history if issued is None else history.where(F.col("id") > F.lit(int(issued)))
+    top = rows.agg(F.max("id")).first()[0]
     return max(int(top or 0), int(issued or 0))
 
 

@@ -586,7 +586,6 @@ def stream_index(spark: SparkSession, folder: str) -> DataFrame:
     return postings.select("term", "id", "field", "tf", "positions", "doc_len", "hash")
 
 
-
 def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged search query; one row per (query, result row)."""
     from cliplake.plans.batch_search import batch_search as answer_all

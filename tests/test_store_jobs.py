@@ -117,3 +117,17 @@ def test_rank_within_groups_matches_window(spark):
     ranked = rank_within_groups(df, ["g"], [F.col("v").desc()], partitions=6)
     expected = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
     assert ranked.exceptAll(expected).count() == 0
+
+
+def test_ids_continue_after_rows_an_interrupted_run_appended(spark):
+    store = new_store(spark, "t-interrupted")
+    jobs.ingest_parts(store, parts(spark, [(1, 0, {"text/plain": b"one"}), (2, 1, {"text/plain": b"two"})]))
+    assert store.stats()["max_id"] == 2
+    # A run that stopped after appending row 3 but before updating the statistics.
+    row = [(3, T0 + dt.timedelta(minutes=2), "f00d", "three", "text/plain", "", "", "", "0")]
+    store.append("clips", spark.createDataFrame(row, S.CLIPS))
+    assert store.stats()["max_id"] == 2
+    new = jobs.ingest_parts(store, parts(spark, [(4, 3, {"text/plain": b"four"})])).new_rows.collect()
+    assert [(r.id, r.text) for r in new] == [(4, "four")]
+    assert store.stats()["max_id"] == 4
+    assert sorted(r.id for r in store.clips().collect()) == [1, 2, 3, 4]

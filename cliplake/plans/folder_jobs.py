@@ -31,6 +31,7 @@ from cliplake.operators import search as SE
 from cliplake.plans import jobs
 from cliplake.sources import export as EX
 from cliplake.sources import fs, tables
+from cliplake.sources.fs import materialize
 from cliplake.sources.store import HistoryStore, new_store, seeded_from
 
 _NORMALIZED = T.StructType(
@@ -271,7 +272,8 @@ def export_jsonl(spark: SparkSession, folder: str) -> DataFrame:
 def export_json(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
     """The newest n history rows as one JSON array in recency order."""
     history = _history(spark, folder)
-    latest = SE.recent(history, n).join(history, ["id", "time"])
+    newest = materialize(SE.recent(history, n))
+    latest = newest.join(SE.rows_of(history, newest), ["id", "time"])
     return EX.json_array(latest.select("rank", _json_of(latest).alias("json")))
 
 

@@ -102,3 +102,15 @@ def test_restored_payloads_equal_the_captured_primary_payload(spark, data_dir):
         assert bytes(got.payload) == expected
         if row.blob_path:
             assert format(xxhash.xxh64(expected).intdigest(), "x") == row.blob_hash
+
+
+def test_export_json_and_hits_join_attach_the_right_rows(spark, folder):
+    rows = history(spark, folder)
+    newest = sorted(rows.values(), key=lambda r: (r.time, r.id), reverse=True)[:40]
+    arr = json.loads(FJ.export_json(spark, folder).first().json)
+    assert [o["id"] for o in arr] == [r.id for r in newest]
+    assert all(o["hash"] == int(rows[o["id"]].hash, 16) for o in arr)
+    hits = FJ.search(spark, folder).orderBy("rank").collect()
+    joined = FJ.hits_join(spark, folder).orderBy("rank").collect()
+    assert [(h.rank, h.id, h.match_mode) for h in hits] == [(j.rank, j.id, j.match_mode) for j in joined]
+    assert all(j.text == rows[j.id].text and j.hash == rows[j.id].hash for j in joined)

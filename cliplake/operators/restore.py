@@ -15,8 +15,11 @@ def get_by_id(history: DataFrame, i: int) -> DataFrame:
 
 
 def get_by_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose id is in ``ids`` (column ``id``); unknown ids add nothing."""
-    return history.join(ids.select("id").where(F.col("id").isNotNull()).distinct(), "id", "left_semi")
+    """Rows whose id is in ``ids`` (column ``id``); unknown ids add nothing.
+    A short id list (checked count) is pushed into the scan as a filter."""
+    from cliplake.operators.search import rows_of
+
+    return rows_of(history, ids.select("id").where(F.col("id").isNotNull()))
 
 
 def get_by_hash(history: DataFrame, h: str) -> DataFrame:

@@ -18,9 +18,12 @@ def requested_ids(requests: DataFrame) -> DataFrame:
 
 def split_history(history: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(survivors, deleted): the history without and with the given ids.
-    Unknown and repeated ids are ignored, so the two partition the history."""
+    Unknown and repeated ids are ignored, so the two partition the history.
+    A short id list reaches the scan of the deleted rows as a filter."""
+    from cliplake.operators.search import rows_of
+
     ids = ids.select("id").where(F.col("id").isNotNull()).distinct()
-    return history.join(ids, "id", "left_anti"), history.join(ids, "id", "left_semi")
+    return history.join(ids, "id", "left_anti"), rows_of(history, ids)
 
 
 def deleted_count(deleted: DataFrame) -> DataFrame:

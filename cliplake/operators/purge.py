@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.operators.restore import rows_of
+
 
 def requested_ids(requests: DataFrame) -> DataFrame:
     """Distinct non-NULL clip ids named by deletion requests, as ``id``."""
@@ -20,8 +22,6 @@ def split_history(history: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFr
     """(survivors, deleted): the history without and with the given ids.
     Unknown and repeated ids are ignored, so the two partition the history.
     A short id list reaches the scan of the deleted rows as a filter."""
-    from cliplake.operators.search import rows_of
-
     ids = ids.select("id").where(F.col("id").isNotNull()).distinct()
     return history.join(ids, "id", "left_anti"), rows_of(history, ids)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cliplake.functions.text import ascii_lower, like_pattern, tokens
 from cliplake.operators.ordering import top_n
+from cliplake.operators.restore import rows_of
 from cliplake.schema import DEFAULT_LIMIT
 from cliplake.sources.fs import materialize
 
@@ -288,20 +289,6 @@ def search(
     return _result(like_limit(history, " ".join(words), n), SUBSTRING, False)
 
 
-# Up to this many hit ids are pushed into the history scan as an IN filter.
-PUSHED_IDS = 10_000
-
-
-def rows_of(history: DataFrame, hits: DataFrame) -> DataFrame:
-    """The history rows whose ids appear in ``hits``. A limited hit list
-    (checked count) becomes an id filter that reaches the Parquet scan, so
-    only the row groups holding those ids are read."""
-    ids = hits.select("id").distinct()
-    if ids.count() <= PUSHED_IDS:
-        return history.where(F.col("id").isin([r[0] for r in ids.collect()]))
-    return history.join(ids, "id", "left_semi")
-
-
 def hits_join(history: DataFrame, hits: DataFrame) -> DataFrame:
     """Hits (rank, id, score, match_mode) with their full history rows."""
     hits = materialize(hits)

@@ -273,7 +273,7 @@ def export_json(spark: SparkSession, folder: str, n: int = 40) -> DataFrame:
     """The newest n history rows as one JSON array in recency order."""
     history = _history(spark, folder)
     newest = materialize(SE.recent(history, n))
-    latest = newest.join(SE.rows_of(history, newest), ["id", "time"])
+    latest = newest.join(RS.rows_of(history, newest), ["id", "time"])
     return EX.json_array(latest.select("rank", _json_of(latest).alias("json")))
 
 

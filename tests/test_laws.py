@@ -78,3 +78,12 @@ def test_delete_matching_removes_exactly_the_search_hits(spark, data_dir):
     assert hits and deleted == hits
     texts = {r.id: r.text for r in FJ.history_scan(spark, folder).collect()}
     assert all("BEGIN" in texts[i] for i in deleted)
+
+
+def test_strict_hashes_are_unique_and_new(spark, folder):
+    out = FJ.strict_ingest(spark, folder).collect()
+    stored = {r.hash for r in FJ.history_scan(spark, folder).collect()}
+    hashes = [r.hash for r in out]
+    assert len(hashes) == len(set(hashes))
+    assert not set(hashes) & stored
+    assert all(h == format(int(h, 16), "x") for h in hashes)

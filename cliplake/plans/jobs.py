@@ -64,6 +64,9 @@ def index_new_rows(store: HistoryStore) -> DataFrame:
 
 @dataclass
 class IngestResult:
+    """What an ingest stored: the new history rows (read back from the store)
+    and the largest id issued before them."""
+
     new_rows: DataFrame
     start_id: int
 
@@ -109,6 +112,9 @@ def ingest_parts(store: HistoryStore, parts: DataFrame, identity: str = IN.COMPA
 
 @dataclass
 class PurgeResult:
+    """A purge's outcome: the new store, the number and ids of deleted rows,
+    and the blobs removed because no surviving row used them."""
+
     store: HistoryStore
     deleted: int
     deleted_ids: DataFrame

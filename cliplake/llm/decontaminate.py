@@ -40,7 +40,7 @@ def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 class Windows:
     """Windows of one block of the benchmark, found by their hash."""
 
-    def __init__(self, items: list[tuple[str | None, str]], length: int):
+    def __init__(self, items: tuple[tuple[str | None, str], ...], length: int):
         w = T.words(pa.array([text for _, text in items], pa.string()), T.NOT_ALPHANUMERIC)
         self.by_length: dict[int, dict[int, tuple[list[bytes], set[str]]]] = defaultdict(dict)
         for (name, _), first, last in zip(items, w.first[:-1], w.first[1:]):
@@ -72,8 +72,8 @@ def span_words(w: T.Words, first: int, last: int) -> list[bytes]:
 
 
 @lru_cache(maxsize=1)
-def _windows(block, length: int) -> Windows:
-    return Windows(block.value, length)
+def _windows(block: tuple, length: int) -> Windows:
+    return Windows(block, length)
 
 
 def _merged(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
@@ -92,7 +92,7 @@ def _scan(block, text: str, length: int):
     """A task that adds one block's hits to those of earlier blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _windows(block, length)
+        windows = _windows(block.value, length)
         for batch in batches:
             for rows in T.slices(batch, text):
                 w = T.words(rows.column(text), T.NOT_ALPHANUMERIC)
@@ -157,7 +157,7 @@ def find_leaks(
             found.write.parquet(path)
             found = spark.read.parquet(path)
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).distinct()
-        block = spark.sparkContext.broadcast([tuple(r) for r in part.collect()])
+        block = spark.sparkContext.broadcast(tuple(tuple(r) for r in part.collect()))
         found = found.mapInArrow(_scan(block, text, window), found.schema)
     return found
 

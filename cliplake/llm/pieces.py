@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cliplake.llm import tokens as T
 
 SPACE = "▁"
-CACHED_PARTS = 200_000
+CACHED_PARTS = 400_000
 
 
 class CharacterMap:
@@ -90,62 +90,95 @@ class Encoder:
             1 if p.type == proto.ModelProto.SentencePiece.BYTE else len(p.piece.replace(SPACE, " ").encode())
             for p in parsed.pieces
         ]
+        self.widths = np.array(self.widths, np.int64)
         self.unknown = self.library.unk_id()
-        self.parts: dict[str, tuple[list[int], list[int]]] = {}
-
-    def _learn(self, parts: set[str]) -> None:
-        """Encode new parts; a part begins with its one space in front, or more."""
-        if len(self.parts) + len(parts) > CACHED_PARTS:
-            self.parts = {}
-            parts = set(parts)
-        new = [p for p in parts if p not in self.parts]
-        for part, ids in zip(new, self.library.encode([p[1:] or SPACE for p in new], num_threads=1)):
-            if part == " ":  # the library adds a space in front of the one that stands for itself
-                ids = [self.library.piece_to_id(SPACE)]
-            widths = [self.widths[i] for i in ids]
-            if self.unknown in ids:  # an unknown piece covers what the others leave
-                widths[ids.index(self.unknown)] = len(part.encode()) - sum(
-                    w for i, w in zip(ids, widths) if i != self.unknown
-                )
-            self.parts[part] = ids, widths
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], np.ndarray]]:
-        """Ids of each text with an end id, and where in its UTF-8 bytes each
-        piece ends (it begins where the one before ends; the end id is empty)."""
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known parts: ``codes[part]`` is a part's place in ``starts``, where its ids begin."""
+        self.codes: dict[str, int] = {}
+        self.starts = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.int32)
+        self.sizes = np.zeros(0, np.int64)  # source bytes of each id
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts. A part stands for itself with one space in front."""
+        lists = self.library.encode([part or SPACE for part in parts], num_threads=1)
+        for k, part in enumerate(parts):
+            if not part:  # the library would put a second space in front
+                lists[k] = [self.library.piece_to_id(SPACE)]
+        counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        ids = np.fromiter(chain.from_iterable(lists), np.int32, counts.sum())
+        sizes = self.widths[ids]
+        ends = np.cumsum(counts)
+        for at in np.flatnonzero(ids == self.unknown):  # covers what the part's other pieces leave
+            part = int(np.searchsorted(ends, at, "right"))
+            own = slice(ends[part] - counts[part], ends[part])
+            sizes[at] += 1 + len(parts[part].encode()) - sizes[own].sum()
+        self.codes.update(zip(parts, range(len(self.codes), len(self.codes) + len(parts))))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(offsets, ids, ends) of all texts: text ``i`` has ``ids[offsets[i]:
+        offsets[i + 1]]``, the end id last. ``ends`` says where in the text's
+        UTF-8 bytes each piece ends; it begins where the one before it ends."""
         normal = [self.map.normalise(text) for text in texts]
         cut = [_parts(text) for text, _ in normal]
-        self._learn(set(chain.from_iterable(cut)) if len(cut) > 1 else set(cut[0]) if cut else set())
-        for parts, (text, origin) in zip(cut, normal):
-            self._learn(set(parts)) if any(p not in self.parts for p in parts) else None
-            known = [self.parts[p] for p in parts]
-            ids = list(chain.from_iterable(k[0] for k in known))
-            widths = np.fromiter(chain.from_iterable(k[1] for k in known), np.int32, len(ids))
-            ends = np.cumsum(widths, dtype=np.int32) - (1 if len(ids) else 0)  # the space in front has no source
-            if SPACE in text:  # it is taken for a space, but has three bytes
-                raw = np.frombuffer(text.replace(SPACE, " \0\0").encode(), np.uint8)
-                ends = np.append(np.flatnonzero(raw != 0), len(raw))[ends].astype(np.int32)
+        parts = list(chain.from_iterable(cut))
+        if len(self.codes) > CACHED_PARTS:
+            self._forget()
+        if new := list(set(parts).difference(self.codes)):
+            self._learn(new)
+        codes = np.fromiter(map(self.codes.__getitem__, parts), np.int64, len(parts))
+        counts = self.starts[codes + 1] - self.starts[codes]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(self.starts[codes] - before[:-1], counts) + np.arange(before[-1])
+        first = before[np.concatenate([[0], np.cumsum([len(c) for c in cut], dtype=np.int64)])]
+        offsets = first + np.arange(len(first))
+        slots = np.arange(before[-1]) + np.repeat(np.arange(len(texts)), np.diff(first))
+        ids = np.full(offsets[-1], self.end, np.int32)
+        ids[slots] = self.ids[places]
+        sizes = np.concatenate([[0], np.cumsum(self.sizes[places])])
+        ends = np.zeros(offsets[-1], np.int32)
+        ends[slots] = sizes[1:] - np.repeat(sizes[first[:-1]], np.diff(first)) - 1  # the first space has no source
+        last = offsets[1:] - 1
+        ends[last] = np.where(np.diff(first) > 0, ends[last - 1], 0)
+        for k, (text, origin) in enumerate(normal):
+            own = slice(offsets[k], offsets[k + 1])
+            if SPACE in text:  # taken for a space, but three bytes long
+                ends[own] = _byte_places(text)[ends[own]]
             if origin is not None:
-                ends = np.asarray(origin, np.int32)[ends]
-            yield [*ids, self.end], np.append(ends, ends[-1] if len(ends) else 0).astype(np.int32)
+                ends[own] = np.asarray(origin, np.int32)[ends[own]]
+        return offsets, ids, ends
+
+
+def _byte_places(text: str) -> np.ndarray:
+    """Where each byte of ``text`` with spaces for U+2581 begins in ``text`` itself."""
+    widths = [3 if c == SPACE else 1 for c in text for _ in range(1 if c == SPACE else len(c.encode()))]
+    return np.concatenate([[0], np.cumsum(widths)])
 
 
 def _parts(text: str) -> list[str]:
-    """The text with a space in front, cut before each run of spaces."""
+    """The text cut at single spaces; further spaces stay in front of the next part."""
     if not text:
         return []
-    out, spaces = [], " "
-    for word in text.replace(SPACE, " ").split(" "):
+    words = text.replace(SPACE, " ").split(" ")
+    if all(words):
+        return words
+    out, spaces = [], 0
+    for word in words:
         if word:
-            out.append(spaces + word)
-            spaces = " "
+            out.append(" " * spaces + word)
+            spaces = 0
         else:
-            spaces += " "
-    return out + [spaces[1:]] if len(spaces) > 1 else out
+            spaces += 1
+    return out + [" " * (spaces - 1)] if spaces else out
 
 
 @lru_cache(maxsize=1)
-def _encoder(model) -> Encoder:
-    return Encoder(model.value)
+def _encoder(model: bytes) -> Encoder:
+    return Encoder(model)
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -161,14 +194,11 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     docs = docs.drop("ids", "ends", "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
+        encoder = _encoder(model.value)
         for batch in batches:
             for rows in T.slices(batch, text, 1 << 21):
-                pairs = list(encoder.encode([t or "" for t in rows.column(text).to_pylist()]))
-                added = [
-                    pa.array([ids for ids, _ in pairs], pa.list_(pa.int32())),
-                    pa.array([ends for _, ends in pairs], pa.list_(pa.int32())),
-                ]
+                offsets, *values = encoder.encode([t or "" for t in rows.column(text).to_pylist()])
+                added = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in values]
                 yield pa.RecordBatch.from_arrays([*rows.columns, *added], [*rows.schema.names, "ids", "ends"])
 
     return docs.mapInArrow(run, _with(docs, "ids array<int>, ends array<int>"))
@@ -180,7 +210,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         model = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _encoder(model).library
+        library = _encoder(model.value).library
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)

@@ -9,6 +9,7 @@ piece is then projected back to the bytes of the original text it stands for.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -228,8 +229,14 @@ def _with(df: DataFrame, added: str):
     return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
 
 
-def document_pieces(spark, folder: str, model_path: str) -> DataFrame:
+def default_model() -> str:
+    """The model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark, folder: str, model_path: str | None = None) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text, for every document."""
+    model_path = model_path or default_model()
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     decoded = decode_pieces(encode_pieces(docs, model_path).drop("text", "ends"), model_path)
     return decoded.select(

@@ -5,11 +5,11 @@ far begin with the same repeated window. Suffixes are therefore ordered by a few
 digits, most significant first, and after each pass only groups with more than
 one member go on:
 
-1. by an anchor, the 16-byte string with the least hash in the window, which
+1. by an anchor, the 32-byte string with the least hash in the window, which
    equal windows share. Suffixes next to each other mostly have one anchor in
    common and travel as one run;
 2. by the whole text of the run. All but the first of equal runs are repeats;
-3. by the window itself, for runs that share an anchor but not their text.
+3. by the window itself, for first runs that share an anchor but not their text.
 
 The corpus is scanned once per pass, and only digits are shuffled. A bitmap of
 fixed size tells each scan which groups have gone on; what it lets through by
@@ -31,7 +31,7 @@ from cliplake.llm import tokens as T
 from cliplake.sources import fs
 
 LENGTH = 100
-ANCHOR = 16
+ANCHOR = 32
 BITMAP = 27  # log2 of its bits
 
 
@@ -56,17 +56,20 @@ def find_runs(column: pa.Array, length: int) -> Runs:
     if n <= 0:
         none = np.zeros(0, np.int64)
         return Runs(none, none, none, none, none, none, spans)
-    at = np.arange(len(data) - ANCHOR + 1)
-    strings = spans(at, at + ANCHOR)
+    strings = spans.runs(ANCHOR)
     # Least hash in every window, the leftmost of equal ones, by doubling the reach.
-    least, reach, width = strings >> T.U64(32) << T.U64(32) | at.astype(T.U64), 1, length - ANCHOR + 1
+    least, reach, width = (strings ^ strings >> T.U64(32)) * T.U64(0x9E3779B97F4A7C15), 1, length - ANCHOR + 1
+    least &= T.U64(0xFFFFFFFF00000000)
+    least |= np.arange(len(strings), dtype=T.U64)
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
     least = np.minimum(least[:n], least[width - reach : width - reach + n])
     anchor = (least & T.U64(0xFFFFFFFF)).astype(np.int64)
-    lengths = np.diff(offsets)
-    whole = np.flatnonzero(np.repeat(offsets[1:], lengths)[:n] - np.arange(n) >= length)
+    inside = np.ones(n, bool)
+    for end in offsets[1:]:  # no window reaches into the next text
+        inside[max(0, end - length + 1) : end] = False
+    whole = np.flatnonzero(inside)
     if not len(whole):
         none = np.zeros(0, np.int64)
         return Runs(none, none, none, none, none, none, spans)
@@ -80,7 +83,7 @@ def find_runs(column: pa.Array, length: int) -> Runs:
         place - offsets[row],
         place,
         count,
-        strings[anchor[place]].view(np.int64),
+        T.mix(strings[anchor[place]]).view(np.int64),
         spans(place, place + count - 1 + length).view(np.int64),
         spans,
     )
@@ -95,6 +98,11 @@ def _bitmap(df: DataFrame, column: str):
     return df.sparkSession.sparkContext.broadcast(bitmap)
 
 
+def _spots(positions: np.ndarray) -> np.ndarray:
+    """Hashes of positions, for a bitmap."""
+    return T.mix(positions.astype(T.U64)).view(np.int64)
+
+
 def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     top = (hashes.view(T.U64) >> T.U64(64 - BITMAP)).astype(np.int64)
     return (bitmap[top >> 6] >> (top & 63) & 1).astype(bool)
@@ -133,18 +141,20 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def runs(r: Runs, at):
         keep = _has(some.value, r.anchor)
-        return [r.anchor[keep], r.text[keep], at(r.row[keep], r.start[keep]), r.count[keep]]
+        where = at(r.row[keep], r.start[keep])
+        return [r.anchor[keep], r.text[keep], where, _spots(where), r.count[keep]]
 
-    _scan(docs, "anchor long, text long, at long, n long", runs, length).write.parquet(f"{root}/runs")
+    _scan(docs, "anchor long, text long, at long, spot long, n long", runs, length).write.parquet(f"{root}/runs")
     found = spark.read.parquet(f"{root}/runs")
     equal = _later(found, "text").select("at", (F.col("n") + (length - 1)).alias("size"))
 
-    kinds = found.select("anchor", "text").distinct()
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    unlike = _bitmap(kinds.join(mixed, "anchor"), "text")
+    firsts = found.groupBy("anchor", "text").agg(F.min("at").alias("at"))
+    mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts.join(mixed, "anchor").select("at").write.parquet(f"{root}/unlike")
+    unlike = _bitmap(found.join(spark.read.parquet(f"{root}/unlike"), "at", "left_semi"), "spot")
 
     def windows(r: Runs, at, known=None):
-        keep = np.flatnonzero(_has(unlike.value, r.text))
+        keep = np.flatnonzero(_has(unlike.value, _spots(at(r.row, r.start))))
         counts = r.count[keep]
         step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         place = np.repeat(r.place[keep], counts) + step

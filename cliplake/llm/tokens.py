@@ -67,6 +67,11 @@ class SpanHash:
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def runs(self, length: int) -> np.ndarray:
+        """Unmixed hashes of the ``length`` bytes from every byte on."""
+        n = len(self.sums) - length
+        return (self.sums[length:] - self.sums[:n]) * self.down[:n]
+
 
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a string or binary column; a NULL is empty."""
@@ -78,7 +83,7 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``most`` bytes of text each (one row at least),
     which bounds the working memory of a task by its longest text."""
     _, offsets = string_buffers(batch.column(column))

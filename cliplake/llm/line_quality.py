@@ -123,8 +123,7 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
     base_failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     good = (F.col("lost") <= F.length("source") * most_lost) & (F.col("stutters") * 5 <= F.col("n_words"))
     clean = F.array_join(F.filter(F.split("source", "\n"), lambda line: ~F.array_contains("failed", line)), "\n")
-    return judged.select(
-        "row.*",
+    results = F.struct(
         "n_words",
         "word_chars",
         F.regexp_count("source", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
@@ -134,6 +133,9 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
         (~base_failed & good).alias("kept"),
         F.when(F.size("failed") == 0, F.col("source")).otherwise(clean).alias("clean_text"),
     )
+    # Results come out of a generator: a caller's filter on them can't be moved
+    # below it, where the optimizer would copy the arrays into every lambda.
+    return judged.select("row", F.inline(F.array(results))).select("row.*", *MEASURES, "clean_text")
 
 
 def document_quality(spark, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.llm import graph
+from cliplake.llm import bitmap, graph
 from cliplake.llm import tokens as T
 from cliplake.sources import fs
 
@@ -42,7 +42,7 @@ def _sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "n_shingles", "set_a", "set_b", "signature", "keys"]
+    names = ["doc_id", "spot", "n_shingles", "set_a", "set_b", "signature", "keys"]
     for batch in batches:
         for rows in T.slices(batch, "text"):
             sets = _sets(rows.column("text"))
@@ -63,17 +63,25 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for out in range(CHUNK):
                         place = chunk * CHUNK + out
                         keys[some, place] = T.mix((total - own[:, out]) ^ _MULTIPLIERS[place]).view(np.int64)
+            ids = rows.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
             flat = lambda m: pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * m.shape[1], pa.int32()), pa.array(m.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(sizes), pa.array(codes[0]), pa.array(codes[1]), flat(signature), flat(keys)], names
+                [rows.column("doc_id"), pa.array(bitmap.spots(ids)), pa.array(sizes), pa.array(codes[0]), pa.array(codes[1]), flat(signature), flat(keys)], names
             )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in T.slices(batch, "text"):
-            sets = pa.array([s.tobytes() for s in _sets(rows.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["id", "shingles"])
+def _full_sets(wanted):
+    """A task that makes the full sets of the texts whose ids may be ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False)
+            some = batch.filter(pa.array(bitmap.has(wanted.value, bitmap.spots(ids))))
+            for rows in T.slices(some, "text"):
+                sets = pa.array([s.tobytes() for s in _sets(rows.column("text"))], pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), sets], ["id", "shingles"])
+
+    return run
 
 
 def _similar(percent: int):
@@ -114,8 +122,14 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     root = fs.run_folder(spark, "near-copies")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        """A written table: its size is known, so joins broadcast it while it is small."""
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
     docs.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>"
+        _signatures, "doc_id long, spot long, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>"
     ).write.parquet(f"{root}/signatures")
     signed = spark.read.parquet(f"{root}/signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -125,13 +139,13 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     members = filled.join(classes, ["set_a", "set_b"]).where("doc_id = id")
     entries = members.select(F.explode("keys").alias("key"), "id").distinct()
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    entries = fs.materialize(entries.join(shared, "key"))
-    rank = fs.materialize(entries.groupBy("id").agg(F.sum("size").alias("rank")))
-    signatures = members.groupBy("id").agg(F.min("signature").alias("signature")).join(rank, "id")
-    signatures = fs.materialize(signatures)
-    sets = docs.join(rank.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-        _full_sets, "id long, shingles binary"
-    )
+    entries = stored(entries.join(shared, "key"), "entries")
+    rank = stored(entries.groupBy("id").agg(F.sum("size").alias("rank")), "rank")
+    signatures = members.groupBy("id").agg(F.min("signature").alias("signature"), F.min("spot").alias("spot")).join(rank, "id")
+    signatures = stored(signatures, "members")
+    # Texts are read again rather than shuffled; only sets that may meet another one are kept.
+    wanted = bitmap.of(signatures, "spot")
+    sets = docs.mapInArrow(_full_sets(wanted), "id long, shingles binary").join(rank, "id", "left_semi")
     sets.groupBy("id").agg(F.max("shingles").alias("shingles")).write.parquet(f"{root}/sets")
     sets = spark.read.parquet(f"{root}/sets")
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cliplake.llm import tokens as T
 
 SPACE = "▁"
-CACHED_PARTS = 400_000
+CACHED_PARTS = 100_000
 
 
 class CharacterMap:
@@ -197,7 +197,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
         for batch in batches:
-            for rows in T.slices(batch, text, 1 << 21):
+            for rows in T.slices(batch, text, 1 << 20):
                 offsets, *values = encoder.encode([t or "" for t in rows.column(text).to_pylist()])
                 added = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(v)) for v in values]
                 yield pa.RecordBatch.from_arrays([*rows.columns, *added], [*rows.schema.names, "ids", "ends"])
@@ -213,8 +213,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _encoder(model.value).library
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 200):
+                rows = batch.slice(at, 200)
                 texts = library.decode([ids or [] for ids in rows.column("ids").to_pylist()], num_threads=1)
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"]

@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cliplake.llm import bitmap
 from cliplake.llm import tokens as T
 from cliplake.sources import fs
 
 LENGTH = 100
 ANCHOR = 32
-BITMAP = 27  # log2 of its bits
 
 
 @dataclass
@@ -89,25 +89,6 @@ def find_runs(column: pa.Array, length: int) -> Runs:
     )
 
 
-def _bitmap(df: DataFrame, column: str):
-    """A broadcast bitmap of 64-bit hashes; 2**BITMAP bits whatever the number of rows."""
-    top = F.shiftrightunsigned(column, 64 - BITMAP)
-    words = df.groupBy(F.shiftright(top, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITMAP}) & 63 as int))")).alias("bits"))
-    got, bitmap = words.toArrow(), np.zeros(1 << (BITMAP - 6), np.int64)
-    bitmap[got.column("word").to_numpy()] = got.column("bits").to_numpy()
-    return df.sparkSession.sparkContext.broadcast(bitmap)
-
-
-def _spots(positions: np.ndarray) -> np.ndarray:
-    """Hashes of positions, for a bitmap."""
-    return T.mix(positions.astype(T.U64)).view(np.int64)
-
-
-def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    top = (hashes.view(T.U64) >> T.U64(64 - BITMAP)).astype(np.int64)
-    return (bitmap[top >> 6] >> (top & 63) & 1).astype(bool)
-
-
 def _scan(docs: DataFrame, schema: str, emit, length: int) -> DataFrame:
     """``emit(runs, positions)`` for all texts, where ``positions(rows, starts)`` are global."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -137,12 +118,12 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     anchors = _scan(docs, "anchor long", lambda r, at: [r.anchor], length)
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    some = _bitmap(repeated, "anchor")
+    some = bitmap.of(repeated, "anchor")
 
     def runs(r: Runs, at):
-        keep = _has(some.value, r.anchor)
+        keep = bitmap.has(some.value, r.anchor)
         where = at(r.row[keep], r.start[keep])
-        return [r.anchor[keep], r.text[keep], where, _spots(where), r.count[keep]]
+        return [r.anchor[keep], r.text[keep], where, bitmap.spots(where), r.count[keep]]
 
     _scan(docs, "anchor long, text long, at long, spot long, n long", runs, length).write.parquet(f"{root}/runs")
     found = spark.read.parquet(f"{root}/runs")
@@ -151,21 +132,21 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     firsts = found.groupBy("anchor", "text").agg(F.min("at").alias("at"))
     mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     firsts.join(mixed, "anchor").select("at").write.parquet(f"{root}/unlike")
-    unlike = _bitmap(found.join(spark.read.parquet(f"{root}/unlike"), "at", "left_semi"), "spot")
+    unlike = bitmap.of(found.join(spark.read.parquet(f"{root}/unlike"), "at", "left_semi"), "spot")
 
     def windows(r: Runs, at, known=None):
-        keep = np.flatnonzero(_has(unlike.value, _spots(at(r.row, r.start))))
+        keep = np.flatnonzero(bitmap.has(unlike.value, bitmap.spots(at(r.row, r.start))))
         counts = r.count[keep]
         step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         place = np.repeat(r.place[keep], counts) + step
         hashes = r.spans(place, place + length).view(np.int64)
         where = at(np.repeat(r.row[keep], counts), np.repeat(r.start[keep], counts) + step)
-        passed = _has(known.value, hashes) if known else slice(None)
+        passed = bitmap.has(known.value, hashes) if known else slice(None)
         return [hashes[passed], where[passed]]
 
     schema = "window long, at long"
     twice = _scan(docs, schema, windows, length).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = _bitmap(twice, "window")
+    again = bitmap.of(twice, "window")
     _scan(docs, schema, lambda r, at: windows(r, at, again), length).write.parquet(f"{root}/windows")
     single = _later(spark.read.parquet(f"{root}/windows"), "window").select("at", F.lit(length).cast("long").alias("size"))
     begin = F.col("at").bitwiseAND(position)
@@ -201,13 +182,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     stretches = spark.read.parquet(root)
     # Only texts that lose something need to meet their stretches.
     hashed = F.xxhash64("base")
-    touched = _bitmap(stretches.select(hashed.alias("h")), "h")
+    touched = bitmap.of(stretches.select(hashed.alias("h")), "h")
     rows = docs.withColumns({"base": base.cast("long"), "_h": F.xxhash64(base.cast("long"))})
 
     def side(wanted: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(_has(touched.value, batch.column("_h").to_numpy()) == wanted))
+                yield batch.filter(pa.array(bitmap.has(touched.value, batch.column("_h").to_numpy()) == wanted))
 
         return rows.mapInArrow(run, rows.schema)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # A long that Spark's xxhash64 (seed 42) maps to 0.
 ZERO_SEED = -365884300664092260
 
-_HEX64 = r"^0*[0-9a-fA-F]{1,16}$"
+_HEX64 = r"^0*[0-9a-fA-F]{1,16}\z"
 
 
 def xxh64(value: Column) -> Column:

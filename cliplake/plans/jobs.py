@@ -50,8 +50,10 @@ def index_new_rows(store: HistoryStore) -> DataFrame:
     mark = st["indexed_id"]
     fresh = store.clips().where(F.col("id") > mark)
     postings = IX.index_build(fresh)
-    written = store.postings().where(F.col("id") > mark).select("id").distinct()
-    store.append("postings", IX.index_layout(postings.join(written, "id", "left_anti")))
+    # A cut-off run may have written some postings of a row, so they are matched one by one.
+    posting = ["term", "id", "field"]
+    written = store.postings().where(F.col("id") > mark).select(posting)
+    store.append("postings", IX.index_layout(postings.join(written, posting, "left_anti")))
     added = store.postings().where(F.col("id") > mark)
     docs = fresh.agg(F.count(F.lit(1)), F.max("id")).first()
     toks = added.agg(F.sum("tf")).first()[0] or 0

@@ -18,8 +18,14 @@ def simple_lines(history: DataFrame) -> DataFrame:
 
 def custom_lines(history: DataFrame, fmt: str, columns: list[Column]) -> DataFrame:
     """(id, line): ``fmt`` with each '%s' filled by the string form of the
-    matching column expression, in order."""
-    return history.select("id", F.format_string(fmt, *columns).alias("line"))
+    matching column expression, in order. Any other '%' stays as it is."""
+    texts = fmt.split("%s")
+    if len(texts) != len(columns) + 1:
+        raise ValueError(f"the format has {len(texts) - 1} placeholders for {len(columns)} columns")
+    filled = [F.lit(texts[0])]
+    for column, text in zip(columns, texts[1:]):
+        filled += [F.coalesce(column.cast("string"), F.lit("")), F.lit(text)]
+    return history.select("id", F.concat(*filled).alias("line"))
 
 
 def write_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -27,15 +27,15 @@ def read(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType)
 
 
 def clean_history(df: DataFrame) -> DataFrame:
-    """History rows with defaults filled: NULL text, metadata, url and
-    blob_path read as '', NULL blob_hash reads as '0'."""
+    """History rows with defaults filled: NULL hash, text, mime,
+    metadata, url and blob_path read as '', NULL blob_hash reads as '0'."""
     empty = F.lit("")
     return df.select(
         F.col("id").cast("long").alias("id"),
         F.col("time"),
-        F.col("hash"),
+        F.coalesce("hash", empty).alias("hash"),
         F.coalesce("text", empty).alias("text"),
-        F.col("mime"),
+        F.coalesce("mime", empty).alias("mime"),
         F.coalesce("metadata", empty).alias("metadata"),
         F.coalesce("url", empty).alias("url"),
         F.coalesce("blob_path", empty).alias("blob_path"),

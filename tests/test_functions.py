@@ -1,11 +1,13 @@
 """Column functions: fingerprints, text handling and token folding."""
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from cliplake.functions import hashing as H
 from cliplake.functions import text as TX
 from cliplake.functions.json import clip_json
+from cliplake.sources.export import custom_lines
 
 
 def one(spark, expr, value, schema="v string"):
@@ -120,3 +122,13 @@ def test_clip_json_layout(spark):
     obj2 = json.loads(spark.createDataFrame([row2], df.schema).select(clip_json(*[F.col(c) for c in df.columns])).first()[0])
     assert list(obj2) == ["id", "time", "hash", "text", "mime", "metadata", "url", "blob_path", "blob_hash"]
     assert obj2["time"] == "2026-01-02T03:04:05Z" and obj2["blob_hash"] == 255
+
+
+def test_hex_with_a_trailing_newline_fails(spark):
+    with pytest.raises(Exception, match="not a 64-bit hexadecimal"):
+        spark.createDataFrame([("ff\n",)], "h string").select(H.hex_to_decimal(F.col("h"))).collect()
+
+
+def test_custom_lines_keep_other_percent_signs(spark):
+    rows = spark.createDataFrame([(1, "x")], "id long, text string")
+    assert custom_lines(rows, "50% of %s%n", [F.col("text")]).collect() == [(1, "50% of x%n")]

@@ -8,8 +8,11 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -83,6 +86,42 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/cliplake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def dropping_shuffles(spark: SparkSession):
+    """Queries started inside delete their shuffle files as they end. Otherwise
+    those stay on the executors' disks until Spark's driver happens to collect
+    garbage, which a job of many steps can't wait for."""
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
+
+class Scratch:
+    """Intermediate tables of one run, written to a folder of its own in the
+    shared work root. A lost executor costs no earlier table, and the size of a
+    written table is known, so joins broadcast it only while it is small."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root, self.made = spark, run_folder(spark, name), set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df``, written and read back."""
+        path = f"{self.root}/{name}"
+        with dropping_shuffles(self.spark):
+            df.write.parquet(path)
+        self.made.add(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete a table that nothing reads any more."""
+        path = f"{self.root}/{name}"
+        remove_own(self.spark, path, self.made)
+        self.made.discard(path)
+
+
 def single_file_glob(path: str) -> str:
     """A glob that matches exactly ``path``. The file stream source lists a
     folder or a glob; a single file is streamed through such a glob."""

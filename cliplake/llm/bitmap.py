@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cliplake.llm import tokens as T
+from cliplake.sources import fs
 
 BITS = 27  # log2 of a bitmap's size
 
@@ -20,7 +21,9 @@ def of(df: DataFrame, column: str):
     """A broadcast bitmap of 64-bit hashes; 2**BITS bits whatever the number of rows."""
     top = F.shiftrightunsigned(column, 64 - BITS)
     words = df.groupBy(F.shiftright(top, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITS}) & 63 as int))")).alias("bits"))
-    got, bitmap = words.toArrow(), np.zeros(1 << (BITS - 6), np.int64)
+    with fs.dropping_shuffles(df.sparkSession):
+        got = words.select("*").toArrow()
+    bitmap = np.zeros(1 << (BITS - 6), np.int64)
     bitmap[got.column("word").to_numpy()] = got.column("bits").to_numpy()
     return df.sparkSession.sparkContext.broadcast(bitmap)
 

@@ -16,26 +16,39 @@ def components(links: DataFrame) -> DataFrame:
     the larger and the smaller ones are moved) until all point at the smallest
     of their component. Each step is a grouped minimum and a join.
     """
-    edges = fs.materialize(
-        links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    scratch, step = fs.Scratch(links.sparkSession, "components"), 0
+    edges = scratch.write(
+        links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(), "0"
     )
     before = None
     while True:
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % (1 << 31))).first()
+        if now == before or now[0] == 0:
+            break
+        before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(least, "u")
-        edges = fs.materialize(
+        moved = (
             smaller.select("u", F.col("m").alias("v"))
             .unionByName(smaller.select(F.col("v").alias("u"), F.col("m").alias("v")))
             .where("u <> v")
             .distinct()
         )
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % (1 << 31))).first()
-        if now == before:
-            break
-        before = now
+        edges = scratch.write(moved, str(step + 1))
+        scratch.drop(str(step))
+        step += 1
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     )
+
+
+def merge(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` (``id``, ``component``) after joining the components that
+    ``links`` (``a``, ``b``) connect. Only links between components are followed."""
+    side = lambda end: parts.select(F.col("id").alias(end), F.col("component").alias(f"part_{end}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    joined = components(between).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+    return parts.join(joined, "component", "left").select("id", F.coalesce("whole", "component").alias("component"))

@@ -100,9 +100,9 @@ def _similar(percent: int):
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) that are linked, written out."""
+    """The pairs (``a``, ``b``) that are linked."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return fs.materialize(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(percent), "a long, b long"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar(percent), "a long, b long")
 
 
 def _distance(x: Column, y: Column) -> Column:
@@ -119,19 +119,12 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     without an id, whose ``component_id`` is NULL and which is kept. Rows that
     share an id count as one document with several texts.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    root = fs.run_folder(spark, "near-copies")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        """A written table: its size is known, so joins broadcast it while it is small."""
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
-    docs.mapInArrow(
+    stored = fs.Scratch(docs.sparkSession, "near-copies").write
+    signed = docs.mapInArrow(
         _signatures, "doc_id long, spot long, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>"
-    ).write.parquet(f"{root}/signatures")
-    signed = spark.read.parquet(f"{root}/signatures")
+    )
+    signed = stored(signed, "signatures")
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"))
 
@@ -146,16 +139,15 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     # Texts are read again rather than shuffled; only sets that may meet another one are kept.
     wanted = bitmap.of(signatures, "spot")
     sets = docs.mapInArrow(_full_sets(wanted), "id long, shingles binary").join(rank, "id", "left_semi")
-    sets.groupBy("id").agg(F.max("shingles").alias("shingles")).write.parquet(f"{root}/sets")
-    sets = spark.read.parquet(f"{root}/sets")
+    sets = stored(sets.groupBy("id").agg(F.max("shingles").alias("shingles")), "sets")
 
     ranked = entries.join(rank, "id")
     centre = ranked.groupBy("key").agg(F.max(F.struct("rank", "id"))["id"].alias("b"))
     pairs = ranked.join(centre, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    links = _confirm(pairs, sets, percent)
+    links = stored(_confirm(pairs, sets, percent), "links")
+    parts = stored(graph.merge(rank.select("id", F.col("id").alias("component")), links), "parts")
     for turn in range(ROUNDS):
-        found = graph.components(links)
-        own = signatures.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        own = signatures.join(parts, "id")
         open_entries = entries.join(own, "id")
         drawn = [F.min(F.struct(F.xxhash64("id", F.lit(turn * DRAWN + k)).alias("h"), "id", "component", "signature")) for k in range(DRAWN)]
         apart = (
@@ -169,13 +161,13 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
             .groupBy("id", "draw")
             .agg(F.min(F.struct(_distance(F.col("signature"), F.col("other.signature")).alias("d"), F.col("other.id").alias("b")))["b"].alias("b"))
         )
-        new = _confirm(nearest.select(F.col("id").alias("a"), "b").distinct(), sets, percent)
-        if new.isEmpty():
+        links = stored(_confirm(nearest.select(F.col("id").alias("a"), "b").distinct(), sets, percent), f"links-{turn}")
+        if links.isEmpty():
             break
-        links = fs.materialize(links.unionByName(new))
+        parts = stored(graph.merge(parts, links), f"parts-{turn}")
     # Rows of one class are linked through its member, and rows of one id through the id.
     same = filled.join(classes, ["set_a", "set_b"]).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    found = graph.components(links.unionByName(same))
+    found = graph.components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(same))
     joined = signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return joined.select(

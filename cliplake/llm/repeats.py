@@ -111,8 +111,7 @@ def _later(df: DataFrame, key: str) -> DataFrame:
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Stretches of repeated text (``base``, ``begin``, ``end``), for ``docs`` with ``base``, ``text``."""
-    spark = docs.sparkSession
-    root = fs.run_folder(spark, "repeats")
+    stored = fs.Scratch(docs.sparkSession, "repeats").write
     bits = docs.select(F.max(F.octet_length("text"))).first()[0] or 0
     position = F.lit((1 << max(1, int(bits).bit_length())) - 1)
 
@@ -125,14 +124,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         where = at(r.row[keep], r.start[keep])
         return [r.anchor[keep], r.text[keep], where, bitmap.spots(where), r.count[keep]]
 
-    _scan(docs, "anchor long, text long, at long, spot long, n long", runs, length).write.parquet(f"{root}/runs")
-    found = spark.read.parquet(f"{root}/runs")
+    found = stored(_scan(docs, "anchor long, text long, at long, spot long, n long", runs, length), "runs")
     equal = _later(found, "text").select("at", (F.col("n") + (length - 1)).alias("size"))
 
     firsts = found.groupBy("anchor", "text").agg(F.min("at").alias("at"))
     mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    firsts.join(mixed, "anchor").select("at").write.parquet(f"{root}/unlike")
-    unlike = bitmap.of(found.join(spark.read.parquet(f"{root}/unlike"), "at", "left_semi"), "spot")
+    unlike = stored(firsts.join(mixed, "anchor").select("at"), "unlike")
+    unlike = bitmap.of(found.join(unlike, "at", "left_semi"), "spot")
 
     def windows(r: Runs, at, known=None):
         keep = np.flatnonzero(bitmap.has(unlike.value, bitmap.spots(at(r.row, r.start))))
@@ -146,9 +144,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     schema = "window long, at long"
     twice = _scan(docs, schema, windows, length).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = bitmap.of(twice, "window")
-    _scan(docs, schema, lambda r, at: windows(r, at, again), length).write.parquet(f"{root}/windows")
-    single = _later(spark.read.parquet(f"{root}/windows"), "window").select("at", F.lit(length).cast("long").alias("size"))
+    known = bitmap.of(twice, "window")
+    again = stored(_scan(docs, schema, lambda r, at: windows(r, at, known), length), "windows")
+    single = _later(again, "window").select("at", F.lit(length).cast("long").alias("size"))
     begin = F.col("at").bitwiseAND(position)
     return equal.unionByName(single).select(
         (F.col("at") - begin).alias("base"), begin.cast("int").alias("begin"), (begin + F.col("size")).cast("int").alias("end")
@@ -175,11 +173,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         raise ValueError("document ids span too wide a range; number the documents consecutively first")
     base = (F.coalesce(F.col(doc_id), F.lit(high + 1)) - low) * (1 << bits)
     placed = docs.select(base.cast("long").alias("base"), own.alias("text"))
-    spark, root = docs.sparkSession, fs.run_folder(docs.sparkSession, "stretches")
-    find_repeats(placed, length).groupBy("base").agg(
+    stretches = find_repeats(placed, length).groupBy("base").agg(
         F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("_stretches")
-    ).write.parquet(root)
-    stretches = spark.read.parquet(root)
+    )
+    stretches = fs.Scratch(docs.sparkSession, "stretches").write(stretches, "stretches")
     # Only texts that lose something need to meet their stretches.
     hashed = F.xxhash64("base")
     touched = bitmap.of(stretches.select(hashed.alias("h")), "h")

@@ -67,9 +67,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of a folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    root = fs.run_folder(spark, "corpus")
+    scratch = fs.Scratch(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{root}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = scratch.write(stage(spark, docs, sf_dir), str(number))
     return docs

@@ -34,7 +34,7 @@ def deleted_count(deleted: DataFrame) -> DataFrame:
 def blob_cascade(deleted: DataFrame, survivors: DataFrame, blobs: DataFrame) -> DataFrame:
     """(blob_hash) of stored blobs used by deleted rows and by no survivor."""
     used_by_deleted = deleted.where(F.col("blob_hash") != "0").select("blob_hash").distinct()
-    still_used = survivors.where(F.col("blob_hash") != "0").select("blob_hash")
+    still_used = survivors.where(F.col("blob_hash") != "0").select("blob_hash").distinct()
     orphaned = used_by_deleted.join(still_used, "blob_hash", "left_anti")
     return blobs.select("blob_hash").join(orphaned, "blob_hash", "left_semi")
 

@@ -55,7 +55,7 @@ def payload_restore(history: DataFrame, blobs: DataFrame) -> DataFrame:
 
 def blob_orphans(history: DataFrame, blobs: DataFrame) -> DataFrame:
     """(blob_hash, bytes) of stored blobs no history row refers to."""
-    used = history.select(F.coalesce("blob_hash", F.lit("0")).alias("blob_hash"))
+    used = history.select(F.coalesce("blob_hash", F.lit("0")).alias("blob_hash")).distinct()
     sizes = blobs.select("blob_hash", F.octet_length("content").cast("long").alias("bytes"))
     return sizes.join(used, "blob_hash", "left_anti")
 

@@ -101,6 +101,14 @@ def shared_index(spark: SparkSession, folder: str) -> HistoryStore:
     return store
 
 
+def _drop_tables(store: HistoryStore) -> None:
+    """Delete the tables that this run wrote for a store."""
+    for table in ("postings", "clips", "blobs", "stats"):
+        p = store.path(table)
+        if p in store.made:
+            store.drop_own(p)
+
+
 # ---- normalization ------------------------------------------------------
 
 
@@ -388,8 +396,11 @@ def index_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_store(store: HistoryStore, q: str | None, n: int | None = 40) -> DataFrame:
-    """Answer q over a store's history and index."""
-    st = jobs.ensure_index(store)
+    """Answer q over a store's history and index. A search never writes: a
+    store without an index must be indexed first."""
+    st = store.stats()
+    if st is None:
+        raise ValueError(f"{store.root} has no index; run rebuild_index first")
     return SE.search(store.spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], q, n)
 
 
@@ -516,15 +527,15 @@ def delete_matching(
 ) -> DataFrame:
     """Purge what a search finds from history, index and blob store.
 
-    The pre-purge index this run built is removed afterwards; the input
-    history file is read-only and is left to its owner to replace."""
+    Every pre-purge index of the folder that this session built is removed
+    afterwards, the shared one included, because it holds the purged words. The
+    input history file is read-only and is left to its owner to replace."""
     store = indexed_store(spark, folder, "purge-search")
     hits = fs.materialize(search_store(store, q, n).select("id"))
     result = jobs.purge(store, hits, "purged")
-    for table in ("postings", "clips", "blobs", "stats"):
-        p = store.path(table)
-        if p in store.made:
-            store.drop_own(p)
+    _drop_tables(store)
+    for key in [k for k in _SHARED if k[2] == folder]:
+        _drop_tables(_SHARED.pop(key))
     return result.deleted_ids
 
 

@@ -18,7 +18,7 @@ from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
-from cliplake.operators.skew import anti_join_small
+from cliplake.operators.skew import BROADCAST_KEYS, anti_join_small
 from cliplake.sources.fs import materialize
 from cliplake.sources.store import HistoryStore, new_store
 
@@ -130,8 +130,12 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
     spark = store.spark
     st = ensure_index(store)
     history = store.clips()
-    survivors, deleted = PG.split_history(history, ids)
+    _, deleted = PG.split_history(history, ids)
     gone = materialize(deleted.select("id", "blob_hash"))
+    n_gone = gone.count()
+    # Counted ids are broadcast, so history and postings stay where and in the order they are.
+    gone_ids = F.broadcast(gone.select("id")) if n_gone <= BROADCAST_KEYS else gone.select("id")
+    survivors = history.join(gone_ids, "id", "left_anti")
     out = new_store(spark, name)
     if out.root == store.root:
         raise ValueError("a purge must write to a new location")
@@ -139,9 +143,8 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
     removed = materialize(PG.blob_cascade(gone, survivors, store.blobs()))
     out.write_new("blobs", PG.surviving_blobs(store.blobs(), removed))
     old_postings = store.postings()
-    out.write_new("postings", IX.index_delete(old_postings, gone))
-    n_gone = gone.count()
-    toks = old_postings.join(gone.select("id"), "id", "left_semi").agg(F.sum("tf")).first()[0] or 0
+    out.write_new("postings", IX.index_delete(old_postings, gone_ids))
+    toks = old_postings.join(gone_ids, "id", "left_semi").agg(F.sum("tf")).first()[0] or 0
     out.put_stats(st["n_docs"] - n_gone, st["n_tokens"] - int(toks), st["max_id"], st["indexed_id"])
     out.write_new("rejects", store.rejects())
     return PurgeResult(out, n_gone, gone.select("id"), removed)
@@ -150,10 +153,10 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
 def wipe(store: HistoryStore, name: str = "wiped") -> tuple[HistoryStore, int]:
     """An empty store with the same schemas; statistics keep the largest id
     issued. Returns the new store and the number of rows the wipe removed."""
-    st = ensure_index(store)
-    count = store.clips().count()
+    count, top = store.clips().agg(F.count(F.lit(1)), F.max("id")).first()
+    top = max(top or 0, (store.stats() or {}).get("max_id", 0))
     out = new_store(store.spark, name)
     for table in ("clips", "blobs", "postings", "rejects"):
         out.write_empty(table)
-    out.put_stats(0, 0, st["max_id"], st["max_id"])
+    out.put_stats(0, 0, top, top)
     return out, count

@@ -3,7 +3,7 @@
     <root>/clips     history rows, written in id order
     <root>/blobs     image bytes, one row per blob_hash
     <root>/postings  inverted index, files sorted by term
-    <root>/stats     one row: n_docs, n_tokens, max_id, indexed_id
+    <root>/stats     n_docs, n_tokens, max_id, indexed_id; one row per update, the highest version counts
     <root>/rejects   quarantined offers with no usable format
 
 A store may also name read-only ``seed`` tables (for example an existing
@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cliplake import schema as S
@@ -26,7 +27,7 @@ _SCHEMAS: dict[str, T.StructType] = {
     "clips": S.CLIPS,
     "blobs": S.BLOBS,
     "postings": S.POSTINGS,
-    "stats": S.STATS,
+    "stats": T.StructType([*S.STATS.fields, T.StructField("version", T.LongType())]),
     "rejects": S.REJECTS,
 }
 
@@ -60,8 +61,11 @@ class HistoryStore:
     def rejects(self) -> DataFrame:
         return self.read("rejects")
 
+    def _latest_stats(self) -> Row | None:
+        return self.read("stats").orderBy(F.col("version").desc_nulls_last()).first()
+
     def stats(self) -> dict[str, int] | None:
-        row = self.read("stats").first()
+        row = self._latest_stats()
         return None if row is None else {k: int(row[k] or 0) for k in S.STATS.fieldNames()}
 
     def append(self, table: str, df: DataFrame) -> None:
@@ -77,11 +81,12 @@ class HistoryStore:
         self.write_new(table, self.spark.createDataFrame([], _SCHEMAS[table]))
 
     def put_stats(self, n_docs: int, n_tokens: int, max_id: int, indexed_id: int) -> None:
-        """Replace the one-row statistics. The new row is built on the driver,
-        so the overwrite does not read the path it replaces."""
-        self._mark("stats")
-        row = [(int(n_docs), int(n_tokens), int(max_id), int(indexed_id))]
-        self.spark.createDataFrame(row, S.STATS).coalesce(1).write.mode("overwrite").parquet(self.path("stats"))
+        """Add new statistics. Earlier rows stay, so a write that is cut off
+        leaves the last ones valid and no issued id is forgotten."""
+        latest = self._latest_stats()
+        version = 1 if latest is None else int(latest["version"] or 0) + 1
+        row = [(int(n_docs), int(n_tokens), int(max_id), int(indexed_id), version)]
+        self.append("stats", self.spark.createDataFrame(row, _SCHEMAS["stats"]).coalesce(1))
 
     def scratch(self, name: str) -> str:
         """A folder for this run's intermediate tables."""

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from cliplake import schema as S
 from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators.ordering import number_rows, rank_within_groups
+from cliplake.plans import folder_jobs as FJ
 from cliplake.plans import jobs
 from cliplake.sources.store import new_store
 
@@ -131,3 +133,19 @@ def test_ids_continue_after_rows_an_interrupted_run_appended(spark):
     assert [(r.id, r.text) for r in new] == [(4, "four")]
     assert store.stats()["max_id"] == 4
     assert sorted(r.id for r in store.clips().collect()) == [1, 2, 3, 4]
+
+
+def test_cut_off_statistics_write_forgets_no_issued_id(spark):
+    store = new_store(spark, "cut-off")
+    store.put_stats(2, 5, 2, 2)
+    store.put_stats(0, 0, 2, 2)
+    # What a write that was cut off leaves behind: a temporary folder, no row.
+    spark.range(1).write.parquet(f"{store.path('stats')}/_temporary/0")
+    assert store.stats() == {"n_docs": 0, "n_tokens": 0, "max_id": 2, "indexed_id": 2}
+
+
+def test_search_never_builds_an_index(spark):
+    store = new_store(spark, "unindexed")
+    with pytest.raises(ValueError, match="no index"):
+        FJ.search_store(store, "word")
+    assert store.stats() is None

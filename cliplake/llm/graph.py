@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from cliplake.sources import fs
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one smaller node, which points at none."""
+    up = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    down = edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    nodes = up.unionByName(down).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    with fs.dropping_shuffles(edges.sparkSession):
+        return nodes.where("up + down > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest reachable id) for every end of a
     link (``a``, ``b``).
@@ -20,12 +29,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = scratch.write(
         links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(), "0"
     )
-    before = None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % (1 << 31))).first()
-        if now == before or now[0] == 0:
-            break
-        before = now
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

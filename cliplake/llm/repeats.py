@@ -103,10 +103,14 @@ def _scan(docs: DataFrame, schema: str, emit, length: int) -> DataFrame:
     return docs.select("base", "text").mapInArrow(run, schema)
 
 
-def _later(df: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` stands at an earlier position too."""
+def _later(df: DataFrame, key: str, stored) -> DataFrame:
+    """Rows of ``df`` whose ``key`` stands at an earlier position too.
+
+    The first positions are written before the join: Spark splits a frequent
+    key over many tasks only if both sides come straight from a shuffle.
+    """
     first = df.groupBy(key).agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last").drop("last")
-    return df.join(first, key).where("at > first").drop("first")
+    return df.join(stored(first, f"first-{key}"), key).where("at > first").drop("first")
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -125,10 +129,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return [r.anchor[keep], r.text[keep], where, bitmap.spots(where), r.count[keep]]
 
     found = stored(_scan(docs, "anchor long, text long, at long, spot long, n long", runs, length), "runs")
-    equal = _later(found, "text").select("at", (F.col("n") + (length - 1)).alias("size"))
+    equal = _later(found, "text", stored).select("at", (F.col("n") + (length - 1)).alias("size"))
 
     firsts = found.groupBy("anchor", "text").agg(F.min("at").alias("at"))
-    mixed = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    mixed = stored(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "mixed")
     unlike = stored(firsts.join(mixed, "anchor").select("at"), "unlike")
     unlike = bitmap.of(found.join(unlike, "at", "left_semi"), "spot")
 
@@ -146,7 +150,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     twice = _scan(docs, schema, windows, length).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     known = bitmap.of(twice, "window")
     again = stored(_scan(docs, schema, lambda r, at: windows(r, at, known), length), "windows")
-    single = _later(again, "window").select("at", F.lit(length).cast("long").alias("size"))
+    single = _later(again, "window", stored).select("at", F.lit(length).cast("long").alias("size"))
     begin = F.col("at").bitwiseAND(position)
     return equal.unionByName(single).select(
         (F.col("at") - begin).alias("base"), begin.cast("int").alias("begin"), (begin + F.col("size")).cast("int").alias("end")

@@ -75,3 +75,14 @@ def index_update(postings: DataFrame, changed: DataFrame) -> DataFrame:
     re-indexed from their new content."""
     kept = index_delete(postings, changed.select("id"))
     return kept.unionByName(index_build(changed))
+
+
+def term_dictionary(postings: DataFrame) -> DataFrame:
+    """Every term with the number of rows that hold it, in any field (``docs``)
+    and in each one. Both groupings combine map-side, so a term that most rows
+    hold does not fill one task."""
+    held = [F.max((F.col("field") == f).cast("long")).alias(f"{f}_docs") for f in FIELDS]
+    rows = postings.groupBy("term", "id").agg(*held)
+    return rows.groupBy("term").agg(
+        F.count(F.lit(1)).alias("docs"), *[F.sum(f"{f}_docs").alias(f"{f}_docs") for f in FIELDS]
+    )

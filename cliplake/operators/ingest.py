@@ -60,6 +60,14 @@ def first_per_hash(fingerprinted: DataFrame, carry: list[str] | None = None) ->
     )
 
 
+def usage_per_hash(fingerprinted: DataFrame) -> DataFrame:
+    """Captures per fingerprint: their number (``captures``), the first one's
+    ``ts`` and ``offer_id``, and ``last_seen``."""
+    first = F.min(F.struct("ts", "offer_id")).alias("_first")
+    usage = fingerprinted.groupBy("hash").agg(first, F.count(F.lit(1)).alias("captures"), F.max("ts").alias("last_seen"))
+    return usage.select("hash", "_first.ts", "_first.offer_id", "captures", "last_seen")
+
+
 def stored_keys(history: DataFrame, identity: str = COMPAT) -> DataFrame:
     """The identity keys of stored rows, named ``hash``."""
     if identity == COMPAT:

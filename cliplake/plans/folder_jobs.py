@@ -2,8 +2,8 @@
 
 ``folder`` holds the input tables as ``<name>.parquet``: offer_parts (captures
 as long-form parts), offers (whole captures, read as a stream), clips (the
-stored history), blobs (stored image bytes), delete_requests and
-search_queries. Inputs are never modified: jobs that write (ingest, index
+stored history), blobs (stored image bytes), delete_requests,
+search_queries and clip_edits. Inputs are never modified: jobs that write (ingest, index
 upkeep, purge, export) create a new history store under the shared work folder
 named by ``spark.checkpoint.dir``, seeded with the folder's history and blob
 store, and return what they wrote.
@@ -103,7 +103,7 @@ def shared_index(spark: SparkSession, folder: str) -> HistoryStore:
 
 def _drop_tables(store: HistoryStore) -> None:
     """Delete the tables that this run wrote for a store."""
-    for table in ("postings", "clips", "blobs", "stats"):
+    for table in ("postings", "terms", "clips", "blobs", "stats"):
         p = store.path(table)
         if p in store.made:
             store.drop_own(p)
@@ -217,6 +217,16 @@ def insert_resolve(spark: SparkSession, folder: str) -> DataFrame:
     return IN.resolve(captures, history, created)
 
 
+def capture_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and when each content was captured, with its history row."""
+    history = _history(spark, folder)
+    usage = materialize(IN.usage_per_hash(_captures(spark, folder)))
+    new = usage.join(history.select("hash"), "hash", "left_anti").select("hash", "ts", "offer_id")
+    created = IN.assign_ids(new, IN.next_id(history)).select("hash", "id")
+    ids = history.groupBy("hash").agg(F.min("id").alias("id")).unionByName(created)
+    return usage.join(ids, "hash").select("hash", "id", "captures", F.col("ts").alias("first_seen"), "last_seen")
+
+
 def blob_store(spark: SparkSession, folder: str) -> DataFrame:
     """Append new distinct image contents to the blob store; returns them."""
     store = seeded_from(spark, folder, "blobs")
@@ -385,6 +395,36 @@ def index_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("stats").select("n_docs", "n_tokens", "max_id")
 
 
+def _edited_store(spark: SparkSession, folder: str) -> HistoryStore:
+    edits = tables.clip_edits(spark, tables.in_folder(folder, "clip_edits"))
+    return jobs.apply_edits(shared_index(spark, folder), edits)
+
+
+def index_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings after indexing the edited history rows again."""
+    return _edited_store(spark, folder).postings()
+
+
+def apply_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the edits made outside ingest to history and index; returns the edited history."""
+    return _edited_store(spark, folder).clips()
+
+
+def sync_search(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY, n: int | None = 40) -> DataFrame:
+    """Bring history and index up to date with the edits, then answer q."""
+    return search_store(_edited_store(spark, folder), q, n)
+
+
+def term_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct index terms with the number of rows that hold them."""
+    return jobs.write_terms(shared_index(spark, folder))
+
+
+def store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Damage and broken references in history, blob store and index."""
+    return jobs.audit(shared_index(spark, folder))
+
+
 def index_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Postings left after removing those of the requested ids."""
     store = shared_index(spark, folder)
@@ -508,6 +548,18 @@ def delete_ids(spark: SparkSession, folder: str) -> DataFrame:
     return result.store.clips()
 
 
+def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the requested rows; returns the tables this replaces, which still
+    hold deleted content. They stay readable until their owner removes them."""
+    store = shared_index(spark, folder)
+    jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "deleted")
+    stores = [store, *[s for k, s in _SHARED.items() if k[2] == folder]]
+    names = {"clips": "history", "postings": "postings", "blobs": "blobs"}
+    found = {path: name for s in stores for table, name in names.items() for path in s.present(table)}
+    found |= {s.path("terms"): "terms" for s in stores if fs.exists(spark, s.path("terms"))}
+    return spark.createDataFrame([(n, p) for p, n in found.items()], "table_name string, location string")
+
+
 def deleted_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many history rows the deletion requests remove."""
     history = _history(spark, folder)

@@ -14,12 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cliplake import schema as S
+from cliplake.operators import audit as AU
+from cliplake.operators import edits as ED
 from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
 from cliplake.operators.skew import BROADCAST_KEYS, anti_join_small
-from cliplake.sources.fs import materialize
+from cliplake.sources import fs
+from cliplake.sources.fs import Scratch, materialize
 from cliplake.sources.store import HistoryStore, new_store
 
 
@@ -160,3 +164,46 @@ def wipe(store: HistoryStore, name: str = "wiped") -> tuple[HistoryStore, int]:
         out.write_empty(table)
     out.put_stats(0, 0, top, top)
     return out, count
+
+
+def apply_edits(store: HistoryStore, edits: DataFrame, name: str = "edited") -> HistoryStore:
+    """A new store with ``edits`` (edit_id, edited_at, clip_id, text, metadata,
+    url) applied: the edited history, postings in which only edited rows are
+    indexed again, and fresh statistics. Blobs are read where they are; the
+    input store is left unchanged."""
+    st = ensure_index(store)
+    # Written first: its size is then known, so joins broadcast it only while it is small.
+    values = Scratch(store.spark, "edits").write(ED.last_values(edits), "values")
+    out = new_store(store.spark, name, {t: store.present(t) for t in ("blobs", "rejects")})
+    out.write_new("clips", ED.apply_values(store.clips(), values).sortWithinPartitions("id"))
+    changed = out.clips().join(values.select("id"), "id", "left_semi")
+    out.write_new("postings", IX.index_layout(IX.index_update(store.postings(), changed)))
+    new = IX.corpus_stats(out.clips(), out.postings())
+    out.put_stats(new["n_docs"], new["n_tokens"], max(st["max_id"], new["max_id"]), st["indexed_id"])
+    return out
+
+
+def write_terms(store: HistoryStore) -> DataFrame:
+    """The dictionary of a store's index, written beside its postings if the
+    current index has none yet. Every change of the index adds statistics, and
+    the dictionary's folder carries their version, so an older one is never read."""
+    path = store.terms_path()
+    if not fs.has_parquet(store.spark, path):
+        store._mark("terms")
+        IX.term_dictionary(store.postings()).sortWithinPartitions("term").write.parquet(path)
+    return store.spark.read.schema(S.TERMS).parquet(path)
+
+
+def audit(store: HistoryStore) -> DataFrame:
+    """Faults (fault, item) of a store. With an index, ``postings`` names rows
+    whose postings differ from their content and ``statistics`` wrong counts."""
+    history, st = store.clips(), store.stats()
+    faults = AU.content_faults(history, store.blobs())
+    if st is None:
+        return faults
+    true = IX.corpus_stats(history, store.postings())
+    wrong = [("statistics", k) for k in ("n_docs", "n_tokens") if st[k] != true[k]]
+    wrong += [("statistics", "max_id")] if st["max_id"] < true["max_id"] else []
+    return faults.unionByName(AU.index_faults(store.postings(), IX.index_build(history))).unionByName(
+        store.spark.createDataFrame(wrong, "fault string, item string")
+    )

@@ -90,6 +90,29 @@ DELETE_REQUESTS = T.StructType(
     ]
 )
 
+# Edits of history rows made outside ingest; a NULL text, metadata or url keeps the stored one.
+CLIP_EDITS = T.StructType(
+    [
+        T.StructField("edit_id", T.LongType()),
+        T.StructField("edited_at", T.TimestampType()),
+        T.StructField("clip_id", T.LongType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("metadata", T.StringType()),
+        T.StructField("url", T.StringType()),
+    ]
+)
+
+# Index terms with the number of rows that hold them, in any field and in each.
+TERMS = T.StructType(
+    [
+        T.StructField("term", T.StringType()),
+        T.StructField("docs", T.LongType()),
+        T.StructField("text_docs", T.LongType()),
+        T.StructField("metadata_docs", T.LongType()),
+        T.StructField("url_docs", T.LongType()),
+    ]
+)
+
 SEARCH_QUERIES = T.StructType(
     [
         T.StructField("query_id", T.LongType()),

@@ -4,6 +4,7 @@
     <root>/blobs     image bytes, one row per blob_hash
     <root>/postings  inverted index, files sorted by term
     <root>/stats     n_docs, n_tokens, max_id, indexed_id; one row per update, the highest version counts
+    <root>/terms     distinct index terms with their document counts, per version of the statistics
     <root>/rejects   quarantined offers with no usable format
 
 A store may also name read-only ``seed`` tables (for example an existing
@@ -45,6 +46,10 @@ class HistoryStore:
     def paths(self, table: str) -> list[str]:
         return list(self.seed.get(table, [])) + [self.path(table)]
 
+    def present(self, table: str) -> list[str]:
+        """The paths of a table that hold data."""
+        return [p for p in self.paths(table) if fs.has_parquet(self.spark, p)]
+
     def read(self, table: str) -> DataFrame:
         return tables.read(self.spark, self.paths(table), _SCHEMAS[table])
 
@@ -68,6 +73,10 @@ class HistoryStore:
         row = self._latest_stats()
         return None if row is None else {k: int(row[k] or 0) for k in S.STATS.fieldNames()}
 
+    def terms_path(self) -> str:
+        """Where the term dictionary of the current index belongs."""
+        return f"{self.path('terms')}/version={self._latest_stats()['version']}"
+
     def append(self, table: str, df: DataFrame) -> None:
         self._mark(table)
         df.select(*_SCHEMAS[table].fieldNames()).write.mode("append").parquet(self.path(table))

@@ -64,6 +64,10 @@ def delete_requests(spark: SparkSession, path: str) -> DataFrame:
     return read(spark, path, S.DELETE_REQUESTS)
 
 
+def clip_edits(spark: SparkSession, path: str) -> DataFrame:
+    return read(spark, path, S.CLIP_EDITS)
+
+
 def search_queries(spark: SparkSession, path: str) -> DataFrame:
     return read(spark, path, S.SEARCH_QUERIES)
 

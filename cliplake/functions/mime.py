@@ -31,26 +31,3 @@ def category(mime: Column) -> Column:
 def is_image(mime: Column) -> Column:
     """True when the category is exactly 'image' (case-sensitive)."""
     return category(mime) == F.lit("image")
-
-
-def pick(offered: Column, choices: tuple[str, ...]) -> Column:
-    """The first of ``choices`` that is a key of the map ``offered``, else NULL.
-
-    A key with a NULL value (a failed read) still counts as offered.
-    """
-    return F.coalesce(
-        *[F.when(F.map_contains_key(offered, F.lit(m)), F.lit(m)) for m in choices]
-    )
-
-
-def primary_mime(parts: Column) -> Column:
-    return pick(parts, PRIMARY_MIMES)
-
-
-def url_mime(parts: Column) -> Column:
-    return pick(parts, URL_MIMES)
-
-
-def metadata_mime(parts: Column) -> Column:
-    """Caption format, only for captures whose primary format is an image."""
-    return F.when(is_image(primary_mime(parts)), pick(parts, METADATA_MIMES))

@@ -241,6 +241,17 @@ def batch_ingest(spark: SparkSession, folder: str, identity: str = IN.COMPAT) ->
     return jobs.ingest_parts(store, _parts(spark, folder), identity).new_rows
 
 
+def compact_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest offer_parts, then merge the store's small files; returns each
+    table's rows and its files before and after."""
+    store = seeded_from(spark, folder, "ingest")
+    jobs.ingest_parts(store, _parts(spark, folder))
+    merged = jobs.compact(store)
+    names = {"history": "clips", "postings": "postings", "blobs": "blobs"}
+    rows = [(n, merged.read(t).count(), len(store.files(t)), len(merged.files(t))) for n, t in names.items()]
+    return spark.createDataFrame(rows, "table_name string, rows long, files_before long, files_after long")
+
+
 def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Batch ingest where only identical content (image bytes included) collapses."""
     return batch_ingest(spark, folder, IN.STRICT)

@@ -22,10 +22,13 @@ from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
 from cliplake.operators.skew import BROADCAST_KEYS, anti_join_small
-from cliplake.sources import fs
+from cliplake.sources import fs, imports
 from cliplake.sources.fs import Scratch, materialize
 from cliplake.sources.store import HistoryStore, new_store
 
+# Merged files hold about this many bytes.
+FILE_BYTES = 128 << 20
+
 
 def rebuild_index(store: HistoryStore) -> dict[str, int]:
     """Replace the store's postings with an index of its whole history and
@@ -207,3 +210,26 @@ def audit(store: HistoryStore) -> DataFrame:
     return faults.unionByName(AU.index_faults(store.postings(), IX.index_build(history))).unionByName(
         store.spark.createDataFrame(wrong, "fault string, item string")
     )
+
+
+def import_lines(store: HistoryStore, lines: DataFrame) -> None:
+    """Add exported history rows (``line``, JSON) to a store and index it. Rows
+    whose id is stored already add nothing; other lines are set aside."""
+    rows, bad = imports.read_lines(lines)
+    store.append("clips", rows.join(store.clips().select("id"), "id", "left_anti"))
+    store.append("bad_lines", bad.join(store.read("bad_lines"), "line", "left_anti"))
+    rebuild_index(store)
+
+
+def compact(store: HistoryStore, name: str = "compacted") -> HistoryStore:
+    """A new store with the same rows in fewer, larger files: history in id
+    order, blobs by hash, postings by term, so searches skip most files. The
+    input store is left whole and in use until readers move on."""
+    st = ensure_index(store)
+    out = new_store(store.spark, name, {"rejects": store.present("rejects")})
+    for table, order in {"clips": ["id"], "blobs": ["blob_hash"], "postings": ["term", "id", "field"]}.items():
+        sizes = store.files(table)
+        files = max(1, min(len(sizes), -(-sum(sizes) // FILE_BYTES)))
+        out.write_new(table, store.read(table).repartitionByRange(files, *order).sortWithinPartitions(*order))
+    out.put_stats(**st)
+    return out

@@ -6,6 +6,7 @@
     <root>/stats     n_docs, n_tokens, max_id, indexed_id; one row per update, the highest version counts
     <root>/terms     distinct index terms with their document counts, per version of the statistics
     <root>/rejects   quarantined offers with no usable format
+    <root>/bad_lines lines of an import that are no history rows
 
 A store may also name read-only ``seed`` tables (for example an existing
 history file) that are read together with its own folders. Appends add files;
@@ -30,6 +31,7 @@ _SCHEMAS: dict[str, T.StructType] = {
     "postings": S.POSTINGS,
     "stats": T.StructType([*S.STATS.fields, T.StructField("version", T.LongType())]),
     "rejects": S.REJECTS,
+    "bad_lines": T.StructType([T.StructField("line", T.StringType())]),
 }
 
 
@@ -50,6 +52,11 @@ class HistoryStore:
         """The paths of a table that hold data."""
         return [p for p in self.paths(table) if fs.has_parquet(self.spark, p)]
 
+    def files(self, table: str) -> list[int]:
+        """The sizes of a table's data files."""
+        found = [f for p in self.paths(table) for f in fs.signature(self.spark, p)]
+        return [size for name, size, _ in found if name.endswith(".parquet")]
+
     def read(self, table: str) -> DataFrame:
         return tables.read(self.spark, self.paths(table), _SCHEMAS[table])
 

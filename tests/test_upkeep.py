@@ -99,3 +99,27 @@ def test_replaced_copies_stay_readable(spark, folder):
     assert {"history", "postings"} <= {r.table_name for r in rows}
     assert len({r.location for r in rows}) == len(rows)
     assert all(spark.read.parquet(r.location).columns for r in rows)
+
+
+def test_merged_store_holds_the_same_rows(spark, folder):
+    store = FJ.indexed_store(spark, folder)
+    jobs.ingest_parts(store, FJ._parts(spark, folder))
+    merged = jobs.compact(store)
+    for table in ("clips", "blobs", "postings"):
+        assert same(merged.read(table), store.read(table))
+        assert len(merged.files(table)) <= len(store.files(table))
+    assert merged.stats() == store.stats()
+
+
+def test_import_sets_bad_lines_aside(spark):
+    # Made-up lines.
+    good = '{"blob_hash":18446744073709551615,"id":7,"time":"2026-01-02T03:04:05.123456789+02:00","hash":255,"text":"a\\u003cb","blob_path":"/x/blob/f"}'
+    bad = ["", "[1]", "no json", '{"id":8}', '{"id":9,"time":"yesterday","hash":1}', good.replace("255", "-1"), good[:-1]]
+    store = ST.new_store(spark, "import")
+    lines = spark.createDataFrame([(line,) for line in [good, good, *bad]], "line string")
+    for _ in range(2):
+        jobs.import_lines(store, lines)
+        (row,) = store.clips().withColumn("time", F.unix_micros("time")).collect()
+        assert tuple(row) == (7, 1767315845123456, "ff", "a<b", "", "", "", "blob/f", "f" * 16)
+        assert sorted(r.line for r in store.read("bad_lines").collect()) == sorted(bad)
+    assert store.stats()["n_docs"] == 1

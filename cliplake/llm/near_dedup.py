@@ -8,10 +8,15 @@ pair stays within that distance, or is found beyond it, but for less than one
 in a million.
 
 Equal sets are joined to one class first. Documents that share an index entry
-are compared with a few of its members, never all with all: first with the one
-that shares most entries, then, while parts remain apart, with the nearest
-signatures among members drawn anew in each round. Every link is confirmed on
-the full sets.
+are first compared with a few of its members: with the one that shares most
+entries, then, while parts remain apart, with the nearest signatures among
+members drawn anew in each round. This joins most of a large group cheaply.
+
+Documents whose entries are still apart then go through an exact join. Each
+set's shingles are put in one order, rare ones first. Two sets similar enough
+share a shingle so early that enough others can follow it in both, so only
+the first shingles of each set are joined. Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ SHINGLE = 5
 CHUNKS, CHUNK = 8, 5
 ROUNDS = 4
 DRAWN = 6
+COUNTERS = 22  # log2 of the counters that tell rare shingles from frequent ones
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * T.U64(2) + T.U64(1)
 
 
@@ -99,6 +105,74 @@ def _similar(percent: int):
     return run
 
 
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (T.mix(shingles) >> T.U64(64 - COUNTERS)).astype(np.int64)
+
+
+def _frequencies(sets: DataFrame):
+    """Broadcast counts of the shingles of all ``sets``. Shingles may share a
+    counter: any order that is the same for all sets gives the same links."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << COUNTERS, np.int64)
+        for batch in batches:
+            for x in batch.column("shingles"):
+                np.add.at(table, _counters(np.frombuffer(x.as_py(), T.U64)), 1)
+        used = np.flatnonzero(table)
+        for at in range(0, len(used), 100_000):
+            part = used[at : at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(table[part])], ["counter", "n"])
+
+    counted = sets.select("shingles").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    with fs.dropping_shuffles(sets.sparkSession):
+        got = counted.toArrow()
+    table = np.zeros(1 << COUNTERS, np.int64)
+    table[got.column("counter").to_numpy()] = got.column("n").to_numpy()
+    return sets.sparkSession.sparkContext.broadcast(table)
+
+
+def _first_shingles(frequencies, percent: int):
+    """A task that gives the shingles of each set, rarest first, at which a
+    similar set can first meet it. ``leads`` marks those at which a set of the
+    same size or a larger one can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for x in batch.column("shingles"):
+                x = np.frombuffer(x.as_py(), T.U64)
+                order = np.lexsort((x, frequencies.value[_counters(x)]))
+                out.append(x[order[: len(x) + percent * -len(x) // 100 + 1]])
+            sizes = np.array([len(x.as_py()) // 8 for x in batch.column("shingles")], np.int64)
+            counts = np.array([len(x) for x in out], np.int64)
+            row = np.repeat(np.arange(len(out)), counts)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            size = sizes[row]
+            leads = (size - place) * (100 + percent) >= 2 * percent * size
+            shingles = np.concatenate([*out, np.zeros(0, T.U64)]).view(np.int64)
+            columns = [shingles, batch.column("id").to_numpy()[row], batch.column("component").to_numpy()[row], size, size - place, leads]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "id", "component", "size", "left", "leads"])
+
+    return run
+
+
+def _pairs_apart(sets: DataFrame, percent: int, stored) -> DataFrame:
+    """All pairs (``a``, ``b``) of ``sets`` (``id``, ``component``, ``shingles``)
+    in different components that can be similar enough."""
+    first = sets.mapInArrow(
+        _first_shingles(_frequencies(sets), percent), "shingle long, id long, component long, size long, left long, leads boolean"
+    )
+    first = stored(first, "first-shingles")
+    apart = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    first = stored(first.join(apart.select("shingle"), "shingle"), "shared-shingles")
+    x, y = first.where("leads").alias("x"), first.alias("y")
+    # No more shingles can be shared than are left from the first shared one on.
+    enough = F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent
+    smaller = F.struct("x.size", "x.id") < F.struct("y.size", "y.id")
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & smaller & enough)
+    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that are linked."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -145,7 +219,7 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     centre = ranked.groupBy("key").agg(F.max(F.struct("rank", "id"))["id"].alias("b"))
     pairs = ranked.join(centre, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
     links = stored(_confirm(pairs, sets, percent), "links")
-    parts = stored(graph.merge(rank.select("id", F.col("id").alias("component")), links), "parts")
+    parts = stored(graph.merge(rank.select("id", F.col("id").alias("component")), links), "first-parts")
     for turn in range(ROUNDS):
         own = signatures.join(parts, "id")
         open_entries = entries.join(own, "id")
@@ -165,6 +239,11 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
         if links.isEmpty():
             break
         parts = stored(graph.merge(parts, links), f"parts-{turn}")
+    placed = entries.join(parts, "id")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    unsettled = placed.join(apart, "key").select("id", "component").distinct()
+    pairs = stored(_pairs_apart(stored(sets.join(unsettled, "id"), "unsettled"), percent, stored), "pairs")
+    parts = stored(graph.merge(parts, stored(_confirm(pairs, sets, percent), "last-links")), "parts")
     # Rows of one class are linked through its member, and rows of one id through the id.
     same = filled.join(classes, ["set_a", "set_b"]).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = graph.components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(same))

@@ -115,6 +115,16 @@ def test_near_copies_match_brute_force(docs):
     assert [(r.component_id, r.kept) for r in found.where("doc_id IS NULL").collect()] == [(None, True)] * 2
 
 
+def test_near_copies_are_found_among_barely_similar_documents(spark):
+    """All texts share a template and are 83 % alike; each has one partner at 89 %."""
+    template, rows = prose(7, 100), []
+    for i in range(400):
+        own = prose(1000 + i // 2, 4) + " " + prose(2000 + i, 6)
+        rows.append((i, f"{template} {own}"))
+    found = near_dedup.link_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_id(found, "component_id") == sorted(((i, i - i % 2) for i, _ in rows), key=repr)
+
+
 def test_pieces_equal_the_library_and_tile_the_text(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -5,7 +5,7 @@ components in 8 chunks of 5. Two signatures that differ in at most 15
 components must agree in all but one component of some chunk, so each chunk is
 indexed once for every single component left out. At a similarity of 0.85 a
 pair stays within that distance, or is found beyond it, but for less than one
-in a million.
+in a million; at 0.8, about one in 40,000 is missed.
 
 Equal sets are joined to one class first. Documents that share an index entry
 are first compared with a few of its members: with the one that shares most

@@ -26,8 +26,8 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_dedup.link_near_copies(docs).where("NOT kept").select("doc_id").distinct()
+    """Keep one document of each group of near copies, which share 80 % of their five-word runs or more."""
+    copies = near_dedup.link_near_copies(docs, percent=80).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

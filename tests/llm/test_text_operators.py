@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cliplake.llm import (
     decontaminate,
     license_scan,
@@ -125,6 +126,12 @@ def test_near_copies_are_found_among_barely_similar_documents(spark):
     assert by_id(found, "component_id") == sorted(((i, i - i % 2) for i, _ in rows), key=repr)
 
 
+def test_corpus_keeps_one_of_two_documents_that_are_83_percent_alike(spark):
+    rows = [(i, f"{prose(7, 100)} {prose(20 + i, 10)}") for i in range(2)]
+    left = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert by_id(left) == [(0,)]
+
+
 def test_pieces_equal_the_library_and_tile_the_text(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -1,12 +1,12 @@
 """Licence notices in text blocks.
 
-A block (a line of text) matches a notice when it contains enough of the
-notice's distinct words. The search is an exact set-similarity join: the
+A block matches a notice when it contains enough of the notice's distinct words.
+It is a line of text with as many words before and after it as the notice has,
+so a notice wrapped over several lines is found too. The search is an exact set-similarity join: the
 notices' words are ordered by how many documents of the corpus hold them,
 rarest first, and a block that contains a share ``c`` of a notice of ``n``
-words must hold one of its ``n - ceil(c * n) + 1`` rarest. Only blocks that do
-are paired with that notice, and most pairs end at the length or position
-filter before their sets are compared.
+words must hold one of its ``n - ceil(c * n) + 1`` rarest. Only lines that do
+are paired with that notice, and only their neighbours are read.
 
 Everything is DataFrame operations; only rare notice words are ever exploded.
 """
@@ -57,6 +57,11 @@ def _word_set(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(F.regexp_replace(text, SEPARATORS, " ")), " "))
 
 
+def _words(lines: str) -> Column:
+    """Lower-case words of some lines, in order."""
+    return F.array_remove(F.split(F.lower(F.regexp_replace(F.array_join(lines, " "), SEPARATORS, " ")), " "), "")
+
+
 def phrase_places(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words`` and the places where a licence phrase stands:
     ``n_base``, ``first_word``, ``last_word`` (NULL without one) and ``named``,
@@ -105,33 +110,41 @@ def matching_blocks(
     of the notice's distinct words.
 
     Texts are named by two 64-bit hashes (``text_key``), so copies of a text,
-    whatever their number, are matched alike. Columns: ``text_key``, ``block``,
-    ``label``, ``containment``.
+    whatever their number, are matched alike. Columns: ``text_key``, ``block`` (its middle line), ``label``, ``containment``.
     """
     ordered = rarest_first(docs, notices, text)
     needs = [math.ceil(containment * len(words) - 1e-9) for words in ordered]
     index = docs.sparkSession.createDataFrame(
         [
-            (word, place, n, notices[n][0], needs[n], len(words), words)
+            (word, place, notices[n][0], needs[n], len(words), words, len(re.split(SEPARATORS, notices[n][1])))
             for n, words in enumerate(ordered)
             for place, word in enumerate(words[: len(words) - needs[n] + 1])
         ],
-        "word string, place int, notice int, label string, needed int, size int, words array<string>",
+        "word string, place int, label string, needed int, size int, words array<string>, length int",
     )
     rare = sorted({words[place] for n, words in enumerate(ordered) for place in range(len(words) - needs[n] + 1)})
     holds_rare = F.lit(f"(?i)(?<!{LETTER})(?:{'|'.join(rare)})(?!{LETTER})")
+    # Every line with a word takes at least one of a notice's, so no notice spans more lines than this.
+    reach = max(len(re.split(SEPARATORS, notice)) for _, notice in notices)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(LETTER)))
+
+    def around(line: Column, i: Column) -> Column:
+        before = F.slice("lines", F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach)))
+        found = F.struct(line.alias("block"), before.alias("before"), F.slice("lines", i + 2, F.lit(reach)).alias("after"))
+        return F.when(F.rlike(line, holds_rare), found)
+
     blocks = (
         docs.where(F.rlike(F.col(text), holds_rare))
-        .select(text_key(F.col(text)).alias("text_key"), F.explode(F.split(text, "\n")).alias("block"))
-        .where(F.rlike("block", holds_rare))
-        .select("text_key", "block", _word_set(F.col("block")).alias("held"))
+        .select(text_key(F.col(text)).alias("text_key"), lines.alias("lines"))
+        .select("text_key", F.inline(F.array_compact(F.transform("lines", around))))
+        .select("text_key", "block", _word_set(F.col("block")).alias("own"), _words("before").alias("before"), _words("after").alias("after"))
     )
+    last = F.slice("before", F.greatest(F.size("before") - F.col("length") + 1, F.lit(1)), F.col("length"))
     candidates = (
-        blocks.select("*", F.explode(F.array_intersect("held", F.array(*map(F.lit, rare)))).alias("word"))
+        blocks.select("*", F.explode(F.array_intersect("own", F.array(*map(F.lit, rare)))).alias("word"))
         .join(F.broadcast(index), "word")
-        .where(F.size("held") >= F.col("needed"))  # length
-        .where(F.size(F.array_intersect("held", F.slice("words", F.lit(1), F.col("place")))) == 0)  # first shared word
-        .where(F.col("size") - F.col("place") >= F.col("needed"))  # position
+        .where(F.size(F.array_intersect("own", F.slice("words", F.lit(1), F.col("place")))) == 0)  # the line's first shared word
+        .withColumn("held", F.concat("own", last, F.slice("after", F.lit(1), F.col("length"))))
     )
     shared = F.size(F.array_intersect("held", "words"))
     return candidates.where(shared >= F.col("needed")).select(

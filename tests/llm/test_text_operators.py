@@ -71,6 +71,23 @@ def test_license_places_and_labels(docs):
     assert {r.doc_id: r.labels for r in found.where("labels <> ''").collect()} == {10: "mit", 11: "cc-by-nc"}
 
 
+def test_wrapped_license_notices(spark):
+    texts = {
+        "bsd": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:""",
+        "isc": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that""",
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a
+copy of this software and associated documentation files""",
+        "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU""",
+        "": "Redistribution of income in binary forms\n" + "\n".join(prose(k, 12) for k in range(9)) + "\nuse and source, with or without modification, are permitted",
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame(list(texts.items()), "label string, text string"))
+    assert {r.label: r.labels for r in found.collect()} == {label: label for label in texts}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 22, 300])
 def test_leaks_match_brute_force(spark, docs, block_bytes):
     items = [(1, prose(99, 25)), (2, "two words"), (3, ""), (4, None), (5, prose(77, 30)), (1, prose(99, 25))]

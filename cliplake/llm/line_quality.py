@@ -32,7 +32,9 @@ BOILERPLATE = (
     "terms of use",
 )
 PHRASES = "(?i)" + "|".join(BOILERPLATE)
-JUNK = r"[#*$%&<>|]|!!"
+# Marks between the entries of a menu or breadcrumb; within words and at a line's ends they mean other things.
+BETWEEN = r"(?<=[^\x20\x09-\x0D])[\x20\x09]+[>/\x{B7}\x{2022}\x{203A}\x{BB}\x{2192}][\x20\x09]+(?=[^\x20\x09-\x0D])"
+JUNK = r"[#*$%&<>|]|!!|[\x20\x09][/\x{B7}\x{2022}\x{203A}\x{BB}\x{2192}][\x20\x09]"
 WINDOW = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
@@ -71,19 +73,25 @@ def line_fails(line: Column) -> Column:
     words = _count(line, " ") + 1
     symbols = F.regexp_count(line, F.lit(r"[#*$%&<>]{3}"))
     phrases = F.regexp_count(line, F.lit(PHRASES))
+    # A closing quotation mark is no separator.
+    between = F.regexp_count(line, F.lit(BETWEEN)) - _count(line, "\u00ab") - _count(line, "\u2039")
     return (
-        (symbols * 5 > words) | (_count(line, "|") * 5 > words) | (_count(line, "!!") * 5 > words) | (phrases * 12 > words)
+        (symbols * 5 > words)
+        | (_count(line, "|") * 5 > words)
+        | (between * 5 > words)
+        | (_count(line, "!!") * 5 > words)
+        | (phrases * 12 > words)
     )
 
 
 def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) -> DataFrame:
     """``docs`` with the measures of each text, ``clean_text`` and ``kept``.
 
-    ``clean_text`` is the text without its failed lines; a text without such
-    lines is unchanged. ``kept`` is false if the document has fewer than 10
+    ``clean_text`` is the text without its failed lines and without later copies
+    of a line; a text without either is unchanged. ``kept`` is false if the document has fewer than 10
     words, if over 20 % of its words stand in repeated five-word windows, if a
     fifth of its words stutter (equal the next two), or if over ``most_lost``
-    of its characters are in failed lines. NULL and empty texts have no words
+    of its characters are in removed lines. NULL and empty texts have no words
     and are rejected; repeated rows are judged alike. Input columns named like
     a result are replaced.
     """
@@ -102,6 +110,7 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
     measured = words.select(
         "row",
         "source",
+        "lines",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -111,7 +120,9 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
         ).alias("stutters"),
         _windows(F.col("words")).alias("windows"),
     )
-    lost = F.aggregate("failed", F.lit(0), lambda total, line: total + F.length(line))
+    changed = (F.size("failed") > 0) | (F.col("n_dup_lines") > 0)
+    length = lambda lines: F.length(F.array_join(lines, ""))
+    lost = F.when(changed, length("lines") - length(F.array_except("lines", "failed"))).otherwise(0)
     judged = measured.select(
         "*",
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
@@ -122,7 +133,13 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
     )
     base_failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
     good = (F.col("lost") <= F.length("source") * most_lost) & (F.col("stutters") * 5 <= F.col("n_words"))
-    clean = F.array_join(F.filter(F.split("source", "\n"), lambda line: ~F.array_contains("failed", line)), "\n")
+    # Blank lines carry their number while copies are dropped, so all of them stay.
+    marked = F.transform(
+        F.split("source", "\n"),
+        lambda line, i: F.when(F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")), line).otherwise(F.concat(i.cast("string"), F.lit("\n"), line)),
+    )
+    left = F.filter(F.array_distinct(marked), lambda line: ~F.array_contains("failed", line))
+    clean = F.array_join(F.transform(left, lambda line: F.substring_index(line, "\n", -1)), "\n")
     results = F.struct(
         "n_words",
         "word_chars",
@@ -131,7 +148,7 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
         "n_repeat_words",
         base_failed.alias("base_failed"),
         (~base_failed & good).alias("kept"),
-        F.when(F.size("failed") == 0, F.col("source")).otherwise(clean).alias("clean_text"),
+        F.when(changed, clean).otherwise(F.col("source")).alias("clean_text"),
     )
     # Results come out of a generator: a caller's filter on them can't be moved
     # below it, where the optimizer would copy the arrays into every lambda.

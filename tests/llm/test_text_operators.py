@@ -256,6 +256,16 @@ def test_quality_measures_match_brute_force(docs):
     assert clean[17] == prose(5, 80) and clean[0] == prose(1, 120)
 
 
+def test_repeated_and_navigation_lines_are_removed(spark):
+    first, second = prose(11, 8), prose(12, 80)
+    quoted = "\u00ab Bonjour \u00bb dit-il"
+    menus = ["Home > Shoes > Boots", "News / Sport / Weather", "About \u00b7 Help \u00b7 Contact"]
+    text = "\n".join([first, "", *menus, second, "", first, quoted])
+    row = line_quality.judge_lines(spark.createDataFrame([(text,)], "text string")).first()
+    assert row.clean_text == "\n".join([first, "", second, "", quoted])
+    assert row.kept and row.n_dup_lines == 1
+
+
 def test_repeats_match_brute_force(docs):
     last, seen, expected = 10**6, {}, []
     rows = sorted(((last if i is None else i), i, (t or "").encode()) for i, t, *_ in documents())

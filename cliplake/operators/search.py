@@ -19,6 +19,7 @@ broadcast. Top-n runs as a per-partition top-n and a merge.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -269,12 +270,14 @@ def search(
     n_tokens: int,
     q: str | None,
     n: int | None = DEFAULT_LIMIT,
+    holding: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
     """(rank, id, score, match_mode) for one query.
 
     Empty query: the newest rows ('recent'). Plain words with ranked hits:
     BM25 order ('ranked'). Otherwise: substring hits in id order
-    ('substring'), with the words joined by single spaces."""
+    ('substring'), with the words joined by single spaces. ``holding`` may
+    give the history rows that can hold a text; without it, all are tested."""
     words = split_words(q)
     if not words:
         return _result(recent(history, n), RECENT, False)
@@ -286,7 +289,8 @@ def search(
             best = materialize(_result(top_ranked(scores, n), RANKED, True))
             if not best.isEmpty():
                 return best
-    return _result(like_limit(history, " ".join(words), n), SUBSTRING, False)
+    text = " ".join(words)
+    return _result(like_limit(holding(text) if holding else history, text, n), SUBSTRING, False)
 
 
 def hits_join(history: DataFrame, hits: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def shared_index(spark: SparkSession, folder: str) -> HistoryStore:
 
 def _drop_tables(store: HistoryStore) -> None:
     """Delete the tables that this run wrote for a store."""
-    for table in ("postings", "terms", "clips", "blobs", "stats"):
+    for table in ("postings", "terms", "grams", "gram_counts", "clips", "blobs", "stats"):
         p = store.path(table)
         if p in store.made:
             store.drop_own(p)
@@ -452,7 +452,8 @@ def search_store(store: HistoryStore, q: str | None, n: int | None = 40) -> Data
     st = store.stats()
     if st is None:
         raise ValueError(f"{store.root} has no index; run rebuild_index first")
-    return SE.search(store.spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], q, n)
+    holding = lambda text: jobs.rows_that_may_hold(store, text)
+    return SE.search(store.spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], q, n, holding)
 
 
 def search(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY, n: int | None = 40) -> DataFrame:
@@ -492,14 +493,20 @@ def recent(spark: SparkSession, folder: str, n: int | None = 40) -> DataFrame:
     return SE.recent(_history(spark, folder), n)
 
 
+def _substring_index(spark: SparkSession, folder: str) -> HistoryStore:
+    store = shared_index(spark, folder)
+    jobs.ensure_grams(store)
+    return store
+
+
 def search_like(spark: SparkSession, folder: str, q: str = DEFAULT_LIKE) -> DataFrame:
     """Rows whose text, caption or URL contains q (SQL wildcards kept)."""
-    return SE.search_like(_history(spark, folder), q)
+    return SE.search_like(jobs.rows_that_may_hold(_substring_index(spark, folder), q), q)
 
 
 def like_limit(spark: SparkSession, folder: str, q: str = DEFAULT_LIKE, n: int | None = 40) -> DataFrame:
     """The first n substring hits in id order."""
-    return SE.like_limit(_history(spark, folder), q, n)
+    return SE.like_limit(jobs.rows_that_may_hold(_substring_index(spark, folder), q), q, n)
 
 
 def _postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,7 +572,7 @@ def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
     store = shared_index(spark, folder)
     jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "deleted")
     stores = [store, *[s for k, s in _SHARED.items() if k[2] == folder]]
-    names = {"clips": "history", "postings": "postings", "blobs": "blobs"}
+    names = {"clips": "history", "postings": "postings", "blobs": "blobs", "grams": "grams", "gram_counts": "grams"}
     found = {path: name for s in stores for table, name in names.items() for path in s.present(table)}
     found |= {s.path("terms"): "terms" for s in stores if fs.exists(spark, s.path("terms"))}
     return spark.createDataFrame([(n, p) for p, n in found.items()], "table_name string, location string")
@@ -666,7 +673,8 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every logged search query; one row per (query, result row)."""
     from cliplake.plans.batch_search import batch_search as answer_all
 
-    store = shared_index(spark, folder)
+    store = _substring_index(spark, folder)
     st = store.stats()
+    grams = store.read("grams"), store.read("gram_counts")
     queries = tables.search_queries(spark, tables.in_folder(folder, "search_queries"))
-    return answer_all(spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], queries)
+    return answer_all(spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], queries, grams)

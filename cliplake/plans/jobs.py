@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from cliplake import schema as S
 from cliplake.operators import audit as AU
 from cliplake.operators import edits as ED
+from cliplake.operators import grams as GR
 from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
+from cliplake.operators.restore import rows_of
 from cliplake.operators.skew import BROADCAST_KEYS, anti_join_small
 from cliplake.sources import fs, imports
 from cliplake.sources.fs import Scratch, materialize
@@ -40,10 +42,41 @@ def rebuild_index(store: HistoryStore) -> dict[str, int]:
     postings.write.mode("overwrite").parquet(store.path("postings"))
     st = IX.corpus_stats(history, store.postings())
     max_id = max(st["max_id"], old.get("max_id", 0))
+    if store.present("grams"):
+        _replace_grams(store)
     store.put_stats(st["n_docs"], st["n_tokens"], max_id, st["max_id"])
     return store.stats()
 
 
+def _replace_grams(store: HistoryStore) -> None:
+    store._mark("grams")
+    GR.gram_layout(GR.gram_build(store.clips())).write.mode("overwrite").parquet(store.path("grams"))
+    _count_grams(store)
+
+
+def _count_grams(store: HistoryStore) -> None:
+    store._mark("gram_counts")
+    GR.gram_counts(store.read("grams")).sortWithinPartitions("gram").write.mode("overwrite").parquet(store.path("gram_counts"))
+
+
+def ensure_grams(store: HistoryStore) -> None:
+    """Index the store for substring search, if it isn't yet. From then on,
+    ingest, edits and purges keep that index up to date."""
+    ensure_index(store)
+    if not (store.present("grams") and store.present("gram_counts")):
+        _replace_grams(store)
+
+
+def rows_that_may_hold(store: HistoryStore, pattern: str) -> DataFrame:
+    """The history rows to test for a substring ``pattern``: with an index for
+    substring search only those that may match, otherwise all."""
+    history = store.clips()
+    if not store.present("gram_counts"):
+        return history
+    ids = GR.may_match(store.read("grams"), store.read("gram_counts"), pattern, store.stats()["n_docs"])
+    return history if ids is None else rows_of(history, materialize(ids))
+
+
 def ensure_index(store: HistoryStore) -> dict[str, int]:
     """The store's statistics, building the index first if it has none."""
     st = store.stats()
@@ -61,6 +94,12 @@ def index_new_rows(store: HistoryStore) -> DataFrame:
     posting = ["term", "id", "field"]
     written = store.postings().where(F.col("id") > mark).select(posting)
     store.append("postings", IX.index_layout(postings.join(written, posting, "left_anti")))
+    if store.present("grams"):
+        grams = GR.gram_build(fresh)
+        # Counted first: a run cut off in between leaves counts too high, which only makes a gram look less rare.
+        store.append("gram_counts", GR.gram_counts(grams))
+        key = ["gram", "field", "id"]
+        store.append("grams", GR.gram_layout(grams.join(store.read("grams").where(F.col("id") > mark), key, "left_anti")))
     added = store.postings().where(F.col("id") > mark)
     docs = fresh.agg(F.count(F.lit(1)), F.max("id")).first()
     toks = added.agg(F.sum("tf")).first()[0] or 0
@@ -151,6 +190,9 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
     out.write_new("blobs", PG.surviving_blobs(store.blobs(), removed))
     old_postings = store.postings()
     out.write_new("postings", IX.index_delete(old_postings, gone_ids))
+    if store.present("grams"):
+        out.write_new("grams", store.read("grams").join(gone_ids, "id", "left_anti"))
+        _count_grams(out)
     toks = old_postings.join(gone_ids, "id", "left_semi").agg(F.sum("tf")).first()[0] or 0
     out.put_stats(st["n_docs"] - n_gone, st["n_tokens"] - int(toks), st["max_id"], st["indexed_id"])
     out.write_new("rejects", store.rejects())
@@ -181,6 +223,10 @@ def apply_edits(store: HistoryStore, edits: DataFrame, name: str = "edited") ->
     out.write_new("clips", ED.apply_values(store.clips(), values).sortWithinPartitions("id"))
     changed = out.clips().join(values.select("id"), "id", "left_semi")
     out.write_new("postings", IX.index_layout(IX.index_update(store.postings(), changed)))
+    if store.present("grams"):
+        kept = store.read("grams").join(changed.select("id"), "id", "left_anti")
+        out.write_new("grams", GR.gram_layout(kept.unionByName(GR.gram_build(changed))))
+        _count_grams(out)
     new = IX.corpus_stats(out.clips(), out.postings())
     out.put_stats(new["n_docs"], new["n_tokens"], max(st["max_id"], new["max_id"]), st["indexed_id"])
     return out
@@ -227,7 +273,10 @@ def compact(store: HistoryStore, name: str = "compacted") -> HistoryStore:
     input store is left whole and in use until readers move on."""
     st = ensure_index(store)
     out = new_store(store.spark, name, {"rejects": store.present("rejects")})
-    for table, order in {"clips": ["id"], "blobs": ["blob_hash"], "postings": ["term", "id", "field"]}.items():
+    orders = {"clips": ["id"], "blobs": ["blob_hash"], "postings": ["term", "id", "field"]}
+    if store.present("grams"):
+        orders |= {"grams": ["gram", "field", "id"], "gram_counts": ["gram"]}
+    for table, order in orders.items():
         sizes = store.files(table)
         files = max(1, min(len(sizes), -(-sum(sizes) // FILE_BYTES)))
         out.write_new(table, store.read(table).repartitionByRange(files, *order).sortWithinPartitions(*order))

@@ -113,6 +113,12 @@ TERMS = T.StructType(
     ]
 )
 
+# Which fields of which rows hold a string of three characters, and how many do.
+GRAMS = T.StructType(
+    [T.StructField("gram", T.StringType()), T.StructField("field", T.StringType()), T.StructField("id", T.LongType())]
+)
+GRAM_COUNTS = T.StructType([T.StructField("gram", T.StringType()), T.StructField("n", T.LongType())])
+
 SEARCH_QUERIES = T.StructType(
     [
         T.StructField("query_id", T.LongType()),

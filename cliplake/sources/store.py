@@ -5,6 +5,8 @@
     <root>/postings  inverted index, files sorted by term
     <root>/stats     n_docs, n_tokens, max_id, indexed_id; one row per update, the highest version counts
     <root>/terms     distinct index terms with their document counts, per version of the statistics
+    <root>/grams     fields by the three-character strings they hold, files sorted by string (optional)
+    <root>/gram_counts  rows per such string
     <root>/rejects   quarantined offers with no usable format
     <root>/bad_lines lines of an import that are no history rows
 
@@ -29,6 +31,8 @@ _SCHEMAS: dict[str, T.StructType] = {
     "clips": S.CLIPS,
     "blobs": S.BLOBS,
     "postings": S.POSTINGS,
+    "grams": S.GRAMS,
+    "gram_counts": S.GRAM_COUNTS,
     "stats": T.StructType([*S.STATS.fields, T.StructField("version", T.LongType())]),
     "rejects": S.REJECTS,
     "bad_lines": T.StructType([T.StructField("line", T.StringType())]),

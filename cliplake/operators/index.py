@@ -77,6 +77,14 @@ def index_update(postings: DataFrame, changed: DataFrame) -> DataFrame:
     return kept.unionByName(index_build(changed))
 
 
+def without_terms(terms: DataFrame, removed: DataFrame) -> DataFrame:
+    """``terms`` after the postings ``removed`` of whole rows are gone."""
+    less = term_dictionary(removed)
+    counts = [c for c in terms.columns if c != "term"]
+    both = terms.unionByName(less.select("term", *[(-F.col(c)).alias(c) for c in counts]))
+    return both.groupBy("term").agg(*[F.sum(c).alias(c) for c in counts]).where("docs > 0")
+
+
 def term_dictionary(postings: DataFrame) -> DataFrame:
     """Every term with the number of rows that hold it, in any field (``docs``)
     and in each one. Both groupings combine map-side, so a term that most rows

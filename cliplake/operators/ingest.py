@@ -14,6 +14,8 @@ landing in one task. The history is read through its ``hash`` column only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,14 +93,26 @@ def drop_stored(
     return anti_join_small(candidates, keys, on, candidate_rows)
 
 
-def insert_if_absent(fingerprinted: DataFrame, history: DataFrame, identity: str = COMPAT) -> DataFrame:
+def insert_if_absent(
+    fingerprinted: DataFrame,
+    history: DataFrame,
+    identity: str = COMPAT,
+    stored: Callable[[list[str]], DataFrame] | None = None,
+    few: int = 0,
+) -> DataFrame:
     """First capture of each identity that the history does not hold yet.
 
+    ``stored`` may look up the history rows with one of up to ``few``
+    fingerprints. A small batch then reads only the files that may hold one.
+
     The first copies are materialized and counted, so the history check can
     broadcast them when they are few (the usual incremental ingest)."""
     carry = FIELDS + ["blob_hash", "blob_path"]
     firsts = materialize(first_per_hash(fingerprinted, carry))
-    return drop_stored(firsts, history, identity, firsts.count())
+    count = firsts.count()
+    if stored is not None and identity == COMPAT and count <= few:
+        history = stored([r["hash"] for r in firsts.select("hash").collect()])
+    return drop_stored(firsts, history, identity, count)
 
 
 def next_id(history: DataFrame, issued: int | None = None) -> int:
@@ -137,11 +151,13 @@ def new_blobs(fingerprinted: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct image contents not yet in the blob store, keyed by blob_hash.
 
     Every accepted image counts, including captures that duplicate another
-    capture or a stored row. The pooled images that recur are combined
-    map-side before the shuffle."""
+    capture or a stored row. Only hashes are compared and kept in between; the
+    bytes are read once it is clear which are new, and pooled images that recur
+    are combined map-side before the shuffle."""
     images = fingerprinted.where(F.col("blob").isNotNull()).select("blob_hash", F.col("blob").alias("content"))
-    distinct = materialize(images.groupBy("blob_hash").agg(F.first("content").alias("content")))
-    return anti_join_small(distinct, stored.select("blob_hash"), ["blob_hash"], distinct.count())
+    hashes = materialize(images.select("blob_hash").distinct())
+    fresh = materialize(anti_join_small(hashes, stored.select("blob_hash"), ["blob_hash"], hashes.count()))
+    return images.join(fresh, "blob_hash", "left_semi").groupBy("blob_hash").agg(F.first("content").alias("content"))
 
 
 def resolve(

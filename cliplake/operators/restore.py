@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliplake.operators.skew import join_lookup
+from cliplake.operators.skew import join_salted
 
 # Up to this many hit ids are pushed into the history scan as an IN filter.
 PUSHED_IDS = 10_000
+# Up to this many image hashes are pushed into the scan of the blob store.
+PUSHED_BLOBS = 1_000
 
 
 def rows_of(history: DataFrame, hits: DataFrame) -> DataFrame:
@@ -33,11 +35,6 @@ def get_by_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
     return rows_of(history, ids.select("id").where(F.col("id").isNotNull()))
 
 
-def get_by_hash(history: DataFrame, h: str) -> DataFrame:
-    """The row with fingerprint ``h`` (exact text), or no row."""
-    return history.where(F.col("hash") == F.lit(h))
-
-
 def payload_restore(history: DataFrame, blobs: DataFrame) -> DataFrame:
     """(id, mime, payload, missing_blob): image bytes from the blob store for
     rows with a blob path, otherwise the bytes of the text."""
@@ -46,8 +43,12 @@ def payload_restore(history: DataFrame, blobs: DataFrame) -> DataFrame:
     texts = history.where(~has_path).select(
         "id", "mime", F.col("text").cast("binary").alias("payload"), F.lit(False).alias("missing_blob")
     )
-    # Many rows may share one image; its bytes are fetched once per task.
-    found = join_lookup(images, blobs.select("blob_hash", "content"), "blob_hash", "left").select(
+    stored = blobs.select("blob_hash", "content")
+    few = images.select("blob_hash").distinct().limit(PUSHED_BLOBS + 1).collect()
+    if len(few) <= PUSHED_BLOBS:
+        stored = stored.where(F.col("blob_hash").isin([r[0] for r in few]))
+    # Many rows may share one image, which may be large.
+    found = join_salted(images, stored, "blob_hash", "id").select(
         "id", "mime", F.col("content").alias("payload"), F.col("content").isNull().alias("missing_blob")
     )
     return texts.unionByName(found)

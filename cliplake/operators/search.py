@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cliplake.functions.text import ascii_lower, like_pattern, tokens
-from cliplake.operators.ordering import top_n
+from cliplake.operators.ordering import TOP_N_IN_MEMORY, top_n
 from cliplake.operators.restore import rows_of
 from cliplake.schema import DEFAULT_LIMIT
 from cliplake.sources.fs import materialize
@@ -46,6 +46,8 @@ K1 = 1.2
 B = 0.75
 IDF_FLOOR = 1e-6
 NEAR_DEFAULT = 10
+# The newest rows are first sought among so many ids per row wanted.
+LOOKED_BACK = 10
 
 RANKED = "ranked"
 SUBSTRING = "substring"
@@ -252,8 +254,18 @@ def like_limit(history: DataFrame, q: str, n: int | None = DEFAULT_LIMIT) -> Dat
     return top_n(search_like(history, q), [F.col("id").asc()], n).select("rank", "id")
 
 
-def recent(history: DataFrame, n: int | None = DEFAULT_LIMIT) -> DataFrame:
-    """(rank, id, time): the n newest rows, equal times broken by larger id."""
+def recent(history: DataFrame, n: int | None = DEFAULT_LIMIT, last_id: int | None = None) -> DataFrame:
+    """(rank, id, time): the n newest rows, equal times broken by larger id.
+
+    With the largest id known, the latest rows are looked at first: none of the n
+    newest rows is older than the n-th newest of them, and that bound lets the
+    scan skip older files."""
+    size = DEFAULT_LIMIT if n is None else n
+    if last_id is not None and 0 < size <= TOP_N_IN_MEMORY:
+        latest = history.where(F.col("id") > last_id - LOOKED_BACK * size).select("time")
+        times = latest.orderBy(F.col("time").desc()).limit(size).collect()
+        if len(times) == size and times[-1][0] is not None:
+            history = history.where(F.col("time") >= F.lit(times[-1][0]))
     return top_n(history, [F.col("time").desc(), F.col("id").desc()], n).select("rank", "id", "time")
 
 
@@ -271,16 +283,18 @@ def search(
     q: str | None,
     n: int | None = DEFAULT_LIMIT,
     holding: Callable[[str], DataFrame] | None = None,
+    last_id: int | None = None,
 ) -> DataFrame:
     """(rank, id, score, match_mode) for one query.
 
     Empty query: the newest rows ('recent'). Plain words with ranked hits:
     BM25 order ('ranked'). Otherwise: substring hits in id order
     ('substring'), with the words joined by single spaces. ``holding`` may
-    give the history rows that can hold a text; without it, all are tested."""
+    give the history rows that can hold a text; without it, all are tested.
+    ``last_id`` is the largest id, if known."""
     words = split_words(q)
     if not words:
-        return _result(recent(history, n), RECENT, False)
+        return _result(recent(history, n, last_id), RECENT, False)
     if is_plain(words):
         folded = fold_words(spark, words)
         if all(folded):

@@ -42,6 +42,19 @@ def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
     return hot_rows.unionByName(cold_rows)
 
 
+def join_salted(big: DataFrame, lookup: DataFrame, key: str, spread: str, share: float = HOT_SHARE, salts: int = 32) -> DataFrame:
+    """``big.join(lookup, key, "left")`` for a ``lookup`` unique on ``key`` whose
+    rows may be too large to broadcast. Rows of hot keys are dealt over ``salts``
+    groups by the column ``spread``, and their lookup rows are copied to each."""
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(lookup, key, "left")
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted = big.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")).otherwise(0))
+    copies = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    return salted.join(lookup.withColumn("_salt", copies), [key, "_salt"], "left").drop("_salt")
+
+
 # Largest number of keys broadcast to probe a big table map-side.
 BROADCAST_KEYS = 2_000_000
 

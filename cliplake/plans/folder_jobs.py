@@ -373,7 +373,7 @@ def get_by_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def get_by_hash(spark: SparkSession, folder: str, h: str = "a7d127349cc39f09") -> DataFrame:
     """The history row with fingerprint h, if any."""
-    return RS.get_by_hash(_history(spark, folder), h)
+    return tables.history_with(spark, tables.in_folder(folder, "clips"), "hash", [h])
 
 
 def payload_restore(spark: SparkSession, folder: str) -> DataFrame:
@@ -428,7 +428,7 @@ def sync_search(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY,
 
 def term_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct index terms with the number of rows that hold them."""
-    return jobs.write_terms(shared_index(spark, folder))
+    return jobs.term_dictionary(shared_index(spark, folder))
 
 
 def store_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,7 +453,7 @@ def search_store(store: HistoryStore, q: str | None, n: int | None = 40) -> Data
     if st is None:
         raise ValueError(f"{store.root} has no index; run rebuild_index first")
     holding = lambda text: jobs.rows_that_may_hold(store, text)
-    return SE.search(store.spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], q, n, holding)
+    return SE.search(store.spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], q, n, holding, st["max_id"])
 
 
 def search(spark: SparkSession, folder: str, q: str | None = DEFAULT_QUERY, n: int | None = 40) -> DataFrame:
@@ -574,7 +574,7 @@ def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
     stores = [store, *[s for k, s in _SHARED.items() if k[2] == folder]]
     names = {"clips": "history", "postings": "postings", "blobs": "blobs", "grams": "grams", "gram_counts": "grams"}
     found = {path: name for s in stores for table, name in names.items() for path in s.present(table)}
-    found |= {s.path("terms"): "terms" for s in stores if fs.exists(spark, s.path("terms"))}
+    found |= {f"{s.path('terms')}/{part}": "terms" for s in stores for part in fs.children(spark, s.path("terms"))}
     return spark.createDataFrame([(n, p) for p, n in found.items()], "table_name string, location string")
 
 
@@ -677,4 +677,4 @@ def batch_search(spark: SparkSession, folder: str) -> DataFrame:
     st = store.stats()
     grams = store.read("grams"), store.read("gram_counts")
     queries = tables.search_queries(spark, tables.in_folder(folder, "search_queries"))
-    return answer_all(spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], queries, grams)
+    return answer_all(spark, store.clips(), store.postings(), st["n_docs"], st["n_tokens"], queries, grams, store.terms())

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cliplake import schema as S
 from cliplake.operators import audit as AU
 from cliplake.operators import edits as ED
 from cliplake.operators import grams as GR
@@ -22,11 +21,11 @@ from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
-from cliplake.operators.restore import rows_of
+from cliplake.operators import restore as RS
 from cliplake.operators.skew import BROADCAST_KEYS, anti_join_small
-from cliplake.sources import fs, imports
+from cliplake.sources import imports
 from cliplake.sources.fs import Scratch, materialize
-from cliplake.sources.store import HistoryStore, new_store
+from cliplake.sources.store import FEW_VALUES, HistoryStore, new_store
 
 # Merged files hold about this many bytes.
 FILE_BYTES = 128 << 20
@@ -42,6 +41,7 @@ def rebuild_index(store: HistoryStore) -> dict[str, int]:
     postings.write.mode("overwrite").parquet(store.path("postings"))
     st = IX.corpus_stats(history, store.postings())
     max_id = max(st["max_id"], old.get("max_id", 0))
+    store.put_terms(IX.term_dictionary(store.postings()), whole=True)
     if store.present("grams"):
         _replace_grams(store)
     store.put_stats(st["n_docs"], st["n_tokens"], max_id, st["max_id"])
@@ -74,7 +74,7 @@ def rows_that_may_hold(store: HistoryStore, pattern: str) -> DataFrame:
     if not store.present("gram_counts"):
         return history
     ids = GR.may_match(store.read("grams"), store.read("gram_counts"), pattern, store.stats()["n_docs"])
-    return history if ids is None else rows_of(history, materialize(ids))
+    return history if ids is None else RS.rows_of(history, materialize(ids))
 
 
 def ensure_index(store: HistoryStore) -> dict[str, int]:
@@ -101,6 +101,8 @@ def index_new_rows(store: HistoryStore) -> DataFrame:
         key = ["gram", "field", "id"]
         store.append("grams", GR.gram_layout(grams.join(store.read("grams").where(F.col("id") > mark), key, "left_anti")))
     added = store.postings().where(F.col("id") > mark)
+    known = store.terms() is not None
+    store.put_terms(IX.term_dictionary(added if known else store.postings()), whole=not known)
     docs = fresh.agg(F.count(F.lit(1)), F.max("id")).first()
     toks = added.agg(F.sum("tf")).first()[0] or 0
     top = int(docs[1] or mark)
@@ -146,7 +148,8 @@ def ingest_captures(
 
     history = store.clips()
     start = IN.next_id(history, st["max_id"])
-    numbered = IN.assign_ids(IN.insert_if_absent(staged, history, identity), start)
+    stored = lambda hashes: store.clips_with("hash", hashes)
+    numbered = IN.assign_ids(IN.insert_if_absent(staged, history, identity, stored, FEW_VALUES), start)
     store.append("clips", IN.as_history_rows(numbered).sortWithinPartitions("id"))
     index_new_rows(store)
     store.drop_own(scratch)
@@ -158,6 +161,12 @@ def ingest_parts(store: HistoryStore, parts: DataFrame, identity: str = IN.COMPA
     return ingest_captures(store, OF.normalize_parts(parts), OF.offer_reject(parts), identity)
 
 
+def restore_payloads(store: HistoryStore, ids: list[int]) -> DataFrame:
+    """The original payloads of a few history rows. Files without one of the rows
+    or of their images are skipped."""
+    return RS.payload_restore(store.clips_with("id", ids), store.blobs())
+
+
 @dataclass
 class PurgeResult:
     """A purge's outcome: the new store, the number and ids of deleted rows,
@@ -193,7 +202,9 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
     if store.present("grams"):
         out.write_new("grams", store.read("grams").join(gone_ids, "id", "left_anti"))
         _count_grams(out)
-    toks = old_postings.join(gone_ids, "id", "left_semi").agg(F.sum("tf")).first()[0] or 0
+    removed_postings = old_postings.join(gone_ids, "id", "left_semi")
+    out.put_terms(IX.without_terms(term_dictionary(store), removed_postings), whole=True)
+    toks = removed_postings.agg(F.sum("tf")).first()[0] or 0
     out.put_stats(st["n_docs"] - n_gone, st["n_tokens"] - int(toks), st["max_id"], st["indexed_id"])
     out.write_new("rejects", store.rejects())
     return PurgeResult(out, n_gone, gone.select("id"), removed)
@@ -207,6 +218,7 @@ def wipe(store: HistoryStore, name: str = "wiped") -> tuple[HistoryStore, int]:
     out = new_store(store.spark, name)
     for table in ("clips", "blobs", "postings", "rejects"):
         out.write_empty(table)
+    out.put_terms(IX.term_dictionary(out.postings()), whole=True)
     out.put_stats(0, 0, top, top)
     return out, count
 
@@ -227,20 +239,18 @@ def apply_edits(store: HistoryStore, edits: DataFrame, name: str = "edited") ->
         kept = store.read("grams").join(changed.select("id"), "id", "left_anti")
         out.write_new("grams", GR.gram_layout(kept.unionByName(GR.gram_build(changed))))
         _count_grams(out)
+    out.put_terms(IX.term_dictionary(out.postings()), whole=True)
     new = IX.corpus_stats(out.clips(), out.postings())
     out.put_stats(new["n_docs"], new["n_tokens"], max(st["max_id"], new["max_id"]), st["indexed_id"])
     return out
 
 
-def write_terms(store: HistoryStore) -> DataFrame:
-    """The dictionary of a store's index, written beside its postings if the
-    current index has none yet. Every change of the index adds statistics, and
-    the dictionary's folder carries their version, so an older one is never read."""
-    path = store.terms_path()
-    if not fs.has_parquet(store.spark, path):
-        store._mark("terms")
-        IX.term_dictionary(store.postings()).sortWithinPartitions("term").write.parquet(path)
-    return store.spark.read.schema(S.TERMS).parquet(path)
+def term_dictionary(store: HistoryStore) -> DataFrame:
+    """The distinct terms of a store's index with their document counts. They
+    are kept beside the postings and follow every change of them."""
+    ensure_index(store)
+    terms = store.terms()
+    return IX.term_dictionary(store.postings()) if terms is None else terms
 
 
 def audit(store: HistoryStore) -> DataFrame:
@@ -280,5 +290,6 @@ def compact(store: HistoryStore, name: str = "compacted") -> HistoryStore:
         sizes = store.files(table)
         files = max(1, min(len(sizes), -(-sum(sizes) // FILE_BYTES)))
         out.write_new(table, store.read(table).repartitionByRange(files, *order).sortWithinPartitions(*order))
+    out.put_terms(term_dictionary(store), whole=True)
     out.put_stats(**st)
     return out

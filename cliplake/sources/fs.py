@@ -39,6 +39,12 @@ def has_parquet(spark: SparkSession, path: str) -> bool:
     )
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.isFile(p))

@@ -4,7 +4,7 @@
     <root>/blobs     image bytes, one row per blob_hash
     <root>/postings  inverted index, files sorted by term
     <root>/stats     n_docs, n_tokens, max_id, indexed_id; one row per update, the highest version counts
-    <root>/terms     distinct index terms with their document counts, per version of the statistics
+    <root>/terms     distinct index terms with their document counts, in parts that add up
     <root>/grams     fields by the three-character strings they hold, files sorted by string (optional)
     <root>/gram_counts  rows per such string
     <root>/rejects   quarantined offers with no usable format
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,21 @@ _SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Columns that rows are looked up by. Each file keeps a Bloom filter of them, sized
+# from its number of rows, so a lookup of a few values skips files without any.
+_LOOKED_UP = {"clips": ("id", "hash"), "blobs": ("blob_hash",)}
+_FALSE_HITS = "0.0001"
+# Up to so many values are looked up that way; among more, every file has a false hit.
+FEW_VALUES = 2_000
+
+
+def _with_filters(writer: DataFrameWriter, table: str) -> DataFrameWriter:
+    for column in _LOOKED_UP.get(table, ()):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+        writer = writer.option(f"parquet.bloom.filter.fpp#{column}", _FALSE_HITS)
+    return writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+
+
 @dataclass
 class HistoryStore:
     spark: SparkSession
@@ -68,6 +83,10 @@ class HistoryStore:
         """The history in history_scan form."""
         return tables.clean_history(self.read("clips"))
 
+    def clips_with(self, column: str, values: list) -> DataFrame:
+        """The history rows whose ``column`` is one of a few ``values``."""
+        return tables.history_with(self.spark, self.paths("clips"), column, values)
+
     def blobs(self) -> DataFrame:
         return self.read("blobs")
 
@@ -84,18 +103,36 @@ class HistoryStore:
         row = self._latest_stats()
         return None if row is None else {k: int(row[k] or 0) for k in S.STATS.fieldNames()}
 
-    def terms_path(self) -> str:
-        """Where the term dictionary of the current index belongs."""
-        return f"{self.path('terms')}/version={self._latest_stats()['version']}"
+    def put_terms(self, counts: DataFrame, whole: bool) -> None:
+        """Write term counts that hold from the next statistics on: ``whole`` ones
+        replace all earlier counts, others are added to them. Until then, a
+        repeated run writes the same place again."""
+        latest = self._latest_stats()
+        version = 1 + (0 if latest is None else int(latest["version"] or 0))
+        self._mark("terms")
+        path = f"{self.path('terms')}/{version:09d}-{'whole' if whole else 'more'}"
+        counts.select(*S.TERMS.fieldNames()).sortWithinPartitions("term").write.mode("overwrite").parquet(path)
+
+    def terms(self) -> DataFrame | None:
+        """The index terms with their document counts, or None if the store has
+        no dictionary."""
+        latest = self._latest_stats()
+        names = sorted(n for n in fs.children(self.spark, self.path("terms")) if latest and int(n[:9]) <= latest["version"])
+        start = max((i for i, n in enumerate(names) if n.endswith("-whole")), default=None)
+        if start is None:
+            return None
+        parts = tables.read(self.spark, [f"{self.path('terms')}/{n}" for n in names[start:]], S.TERMS)
+        sums = [F.sum(c).alias(c) for c in S.TERMS.fieldNames()[1:]]
+        return parts.groupBy("term").agg(*sums).where("docs > 0")
 
     def append(self, table: str, df: DataFrame) -> None:
         self._mark(table)
-        df.select(*_SCHEMAS[table].fieldNames()).write.mode("append").parquet(self.path(table))
+        _with_filters(df.select(*_SCHEMAS[table].fieldNames()).write, table).mode("append").parquet(self.path(table))
 
     def write_new(self, table: str, df: DataFrame) -> None:
         """Write a table of a fresh store (fails if it already has data)."""
         self._mark(table)
-        df.select(*_SCHEMAS[table].fieldNames()).write.mode("errorifexists").parquet(self.path(table))
+        _with_filters(df.select(*_SCHEMAS[table].fieldNames()).write, table).mode("errorifexists").parquet(self.path(table))
 
     def write_empty(self, table: str) -> None:
         self.write_new(table, self.spark.createDataFrame([], _SCHEMAS[table]))

@@ -48,6 +48,15 @@ def history_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return clean_history(read(spark, paths, S.CLIPS))
 
 
+def history_with(spark: SparkSession, paths: str | Sequence[str], column: str, values: Sequence) -> DataFrame:
+    """The history rows whose ``column`` is one of a few ``values``. Defaults are
+    filled after the filter, so it reaches the Parquet scan."""
+    rows = read(spark, paths, S.CLIPS)
+    wanted = F.col(column).isin(list(values))
+    # A missing value reads as the empty string.
+    return clean_history(rows.where(wanted | F.col(column).isNull() if "" in values else wanted))
+
+
 def offer_parts(spark: SparkSession, path: str) -> DataFrame:
     return read(spark, path, S.OFFER_PARTS)
 

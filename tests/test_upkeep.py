@@ -59,9 +59,9 @@ def test_dictionary_counts_rows_and_follows_the_index(spark, folder):
     }
     assert {tuple(r) for r in FJ.term_dictionary(spark, folder).collect()} == expected
     store = FJ.indexed_store(spark, folder)
-    jobs.write_terms(store)
+    jobs.term_dictionary(store)
     jobs.ingest_parts(store, FJ._parts(spark, folder))
-    assert same(jobs.write_terms(store), IX.term_dictionary(store.postings()))
+    assert same(jobs.term_dictionary(store), IX.term_dictionary(store.postings()))
 
 
 def test_audit_names_each_fault(spark):
@@ -123,3 +123,18 @@ def test_import_sets_bad_lines_aside(spark):
         assert tuple(row) == (7, 1767315845123456, "ff", "a<b", "", "", "", "blob/f", "f" * 16)
         assert sorted(r.line for r in store.read("bad_lines").collect()) == sorted(bad)
     assert store.stats()["n_docs"] == 1
+
+
+def test_nothing_deleted_is_left_outside_the_listed_places(spark, folder, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        listed = {r.location for r in FJ.stale_locations(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
+    gone = {r.id for r in FJ.history_scan(spark, folder).collect()} - {r.id for r in FJ.delete_ids(spark, folder).collect()}
+    places = [p for name in ("clips", "postings", "grams") for p in tmp_path.glob(f"cliplake/*/{name}")]
+    kept = [p for p in places if str(p) not in listed]
+    assert gone and len(kept) >= 2 and len(kept) < len(places)
+    for place in kept:
+        assert not gone & {r.id for r in spark.read.parquet(str(place)).select("id").collect()}

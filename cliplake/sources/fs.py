@@ -127,6 +127,11 @@ class Scratch:
         remove_own(self.spark, path, self.made)
         self.made.discard(path)
 
+    def keep_only(self, *names: str) -> None:
+        """Delete all tables but ``names``, once nothing reads them any more."""
+        for path in self.made - {f"{self.root}/{name}" for name in names}:
+            self.drop(path.removeprefix(f"{self.root}/"))
+
 
 def single_file_glob(path: str) -> str:
     """A glob that matches exactly ``path``. The file stream source lists a

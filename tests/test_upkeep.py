@@ -1,5 +1,7 @@
 """Edits, audit, term dictionary, capture counts and replaced copies of a store."""
 
+from pathlib import Path
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -125,16 +127,14 @@ def test_import_sets_bad_lines_aside(spark):
     assert store.stats()["n_docs"] == 1
 
 
-def test_nothing_deleted_is_left_outside_the_listed_places(spark, folder, tmp_path):
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        listed = {r.location for r in FJ.stale_locations(spark, folder).collect()}
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
+def test_nothing_deleted_is_left_outside_the_listed_places(spark, folder):
+    root = Path(spark.conf.get("spark.checkpoint.dir")) / "cliplake"
+    places = lambda: {p for name in ("clips", "postings", "grams") for p in root.glob(f"*/{name}")}
+    FJ.shared_index(spark, folder)
+    before = places()
+    listed = {r.location for r in FJ.stale_locations(spark, folder).collect()}
+    new = places() - before
     gone = {r.id for r in FJ.history_scan(spark, folder).collect()} - {r.id for r in FJ.delete_ids(spark, folder).collect()}
-    places = [p for name in ("clips", "postings", "grams") for p in tmp_path.glob(f"cliplake/*/{name}")]
-    kept = [p for p in places if str(p) not in listed]
-    assert gone and len(kept) >= 2 and len(kept) < len(places)
-    for place in kept:
+    assert gone and len(new) >= 2 and not {str(p) for p in new} & listed
+    for place in new:
         assert not gone & {r.id for r in spark.read.parquet(str(place)).select("id").collect()}

@@ -25,3 +25,13 @@ def text_of(docs: DataFrame, column: str = "text") -> Column:
 def replacing(docs: DataFrame, *added: str) -> DataFrame:
     """``docs`` without columns that results named ``added`` would clash with."""
     return docs.drop(*added)
+
+
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores in front until ``docs`` has no such column."""
+    taken, out = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        out.append(name)
+    return out

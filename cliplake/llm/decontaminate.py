@@ -164,19 +164,11 @@ def find_leaks(
 
 def remove_leaks(found: DataFrame, text: str = "text") -> DataFrame:
     """The documents of ``find_leaks`` with the hit stretches cut out of their text."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(text).to_pylist()
-            for row, spans in enumerate(batch.column("hit_spans").to_pylist()):
-                if spans:
-                    raw = texts[row].encode()
-                    edges = [0, *(x for s in spans for x in (s["begin"], s["end"])), len(raw)]
-                    texts[row] = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-            columns = [pa.array(texts, pa.string()) if n == text else batch.column(n) for n in batch.schema.names]
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
-
-    return found.mapInArrow(run, found.schema)
+    zero = F.array(F.lit(0)).cast("array<int>")
+    begins = F.concat(zero, F.transform("hit_spans", lambda s: s["end"].cast("int")))
+    ends = F.concat(F.transform("hit_spans", lambda s: s["begin"].cast("int")), F.array(F.octet_length(text)))
+    left = F.zip_with(begins, ends, lambda a, b: F.substring(F.col(text).cast("binary"), a + 1, b - a).cast("string"))
+    return found.withColumn(text, F.when(F.size("hit_spans") > 0, F.array_join(left, "")).otherwise(F.col(text)))
 
 
 def document_leaks(spark, folder: str) -> DataFrame:

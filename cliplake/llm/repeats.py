@@ -29,10 +29,12 @@ from pyspark.sql.types import StructType
 
 from cliplake.llm import bitmap
 from cliplake.llm import tokens as T
+from cliplake.llm.columns import unused
 from cliplake.sources import fs
 
 LENGTH = 100
 ANCHOR = 32
+RESULTS = "n_bytes long, removed array<struct<begin:int,end:int>>, kept_bytes binary"
 
 
 @dataclass
@@ -168,8 +170,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     same place, so equal ones don't remove each other; rows without an id come
     after all others. Input columns named like a result are replaced.
     """
-    results = ("n_bytes", "removed", "kept_bytes")
-    docs = docs.drop(*results)
+    docs = docs.drop(*StructType.fromDDL(RESULTS).names)
     own = F.coalesce(F.col(text), F.lit(""))
     low, high, most = docs.agg(F.min(doc_id), F.max(doc_id), F.max(F.octet_length(text))).first()
     low, high, bits = low or 0, high or 0, max(1, int(most or 0).bit_length())
@@ -177,35 +178,39 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         raise ValueError("document ids span too wide a range; number the documents consecutively first")
     base = (F.coalesce(F.col(doc_id), F.lit(high + 1)) - low) * (1 << bits)
     placed = docs.select(base.cast("long").alias("base"), own.alias("text"))
-    stretches = find_repeats(placed, length).groupBy("base").agg(
-        F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("_stretches")
-    )
-    stretches = fs.Scratch(docs.sparkSession, "stretches").write(stretches, "stretches")
+    base_name, hash_name, spans_name = unused(docs, "base", "hashed", "stretches")
+    stretches = find_repeats(placed, length).groupBy("base").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias(spans_name))
+    stretches = fs.Scratch(docs.sparkSession, "stretches").write(stretches.withColumnRenamed("base", base_name), "stretches")
     # Only texts that lose something need to meet their stretches.
-    hashed = F.xxhash64("base")
-    touched = bitmap.of(stretches.select(hashed.alias("h")), "h")
-    rows = docs.withColumns({"base": base.cast("long"), "_h": F.xxhash64(base.cast("long"))})
+    touched = bitmap.of(stretches.select(F.xxhash64(base_name).alias("h")), "h")
+    rows = docs.withColumns({base_name: base.cast("long"), hash_name: F.xxhash64(base.cast("long"))})
 
     def side(wanted: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(bitmap.has(touched.value, batch.column("_h").to_numpy()) == wanted))
+                yield batch.filter(pa.array(bitmap.has(touched.value, batch.column(hash_name).to_numpy()) == wanted))
 
         return rows.mapInArrow(run, rows.schema)
 
-    none = F.lit(None).cast(stretches.schema["_stretches"].dataType)
-    both = side(True).join(stretches, "base", "left").unionByName(side(False).withColumn("_stretches", none))
-    return _cut(both.drop("base", "_h"), text)
+    # A shuffle between the two Python steps: a task then never needs two Python workers at once.
+    losing = side(True).join(stretches.hint("merge"), base_name, "left").drop(base_name, hash_name)
+    own = F.coalesce(F.col(text), F.lit(""))
+    added = StructType.fromDDL(RESULTS)
+    whole = [F.octet_length(own), F.array(), own.cast("binary")]
+    others = side(False).drop(base_name, hash_name)
+    others = others.select("*", *[c.cast(f.dataType).alias(f.name) for c, f in zip(whole, added.fields)])
+    return _cut(losing, text, spans_name).unionByName(others)
 
 
-def _cut(rows: DataFrame, text: str) -> DataFrame:
+def _cut(rows: DataFrame, text: str, spans_name: str) -> DataFrame:
+    """``rows`` without ``spans_name``, whose stretches are cut out of the text, and with the results."""
     span = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in T.slices(batch, text):
                 sizes, removed, kept = [], [], []
-                for value, stretches in zip(part.column(text).to_pylist(), part.column("_stretches").to_pylist()):
+                for value, stretches in zip(part.column(text).to_pylist(), part.column(spans_name).to_pylist()):
                     raw, merged = (value or "").encode(), []
                     for s in stretches or ():
                         if merged and s["begin"] <= merged[-1]["end"]:
@@ -216,15 +221,13 @@ def _cut(rows: DataFrame, text: str) -> DataFrame:
                     sizes.append(len(raw))
                     removed.append(merged)
                     kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                columns = [c for c, n in zip(part.columns, part.schema.names) if n != "_stretches"]
-                names = [n for n in part.schema.names if n != "_stretches"]
+                names = [n for n in part.schema.names if n != spans_name]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
+                    [*(part.column(n) for n in names), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())],
                     [*names, "n_bytes", "removed", "kept_bytes"],
                 )
 
-    added = StructType.fromDDL("n_bytes long, removed array<struct<begin:int,end:int>>, kept_bytes binary")
-    return rows.mapInArrow(run, StructType([*rows.drop("_stretches").schema.fields, *added.fields]))
+    return rows.mapInArrow(run, StructType([*rows.drop(spans_name).schema.fields, *StructType.fromDDL(RESULTS).fields]))
 
 
 def document_repeats(spark, folder: str) -> DataFrame:

@@ -194,7 +194,8 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     share an id count as one document with several texts.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    stored = fs.Scratch(docs.sparkSession, "near-copies").write
+    scratch = fs.Scratch(docs.sparkSession, "near-copies")
+    stored = scratch.write
     signed = docs.mapInArrow(
         _signatures, "doc_id long, spot long, n_shingles long, set_a long, set_b long, signature array<long>, keys array<long>"
     )
@@ -247,6 +248,7 @@ def link_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     # Rows of one class are linked through its member, and rows of one id through the id.
     same = filled.join(classes, ["set_a", "set_b"]).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = graph.components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(same))
+    scratch.keep_only("signatures")
     joined = signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return joined.select(

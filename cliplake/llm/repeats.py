@@ -115,9 +115,10 @@ def _later(df: DataFrame, key: str, stored) -> DataFrame:
     return df.join(stored(first, f"first-{key}"), key).where("at > first").drop("first")
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Stretches of repeated text (``base``, ``begin``, ``end``), for ``docs`` with ``base``, ``text``."""
-    stored = fs.Scratch(docs.sparkSession, "repeats").write
+def find_repeats(docs: DataFrame, scratch: fs.Scratch, length: int = LENGTH) -> DataFrame:
+    """Stretches of repeated text (``base``, ``begin``, ``end``), for ``docs`` with
+    ``base``, ``text``. The result reads tables in ``scratch``."""
+    stored = scratch.write
     bits = docs.select(F.max(F.octet_length("text"))).first()[0] or 0
     position = F.lit((1 << max(1, int(bits).bit_length())) - 1)
 
@@ -179,8 +180,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     base = (F.coalesce(F.col(doc_id), F.lit(high + 1)) - low) * (1 << bits)
     placed = docs.select(base.cast("long").alias("base"), own.alias("text"))
     base_name, hash_name, spans_name = unused(docs, "base", "hashed", "stretches")
-    stretches = find_repeats(placed, length).groupBy("base").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias(spans_name))
-    stretches = fs.Scratch(docs.sparkSession, "stretches").write(stretches.withColumnRenamed("base", base_name), "stretches")
+    scratch = fs.Scratch(docs.sparkSession, "repeats")
+    stretches = find_repeats(placed, scratch, length).groupBy("base").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias(spans_name))
+    stretches = scratch.write(stretches.withColumnRenamed("base", base_name), "stretches")
+    scratch.keep_only("stretches")
     # Only texts that lose something need to meet their stretches.
     touched = bitmap.of(stretches.select(F.xxhash64(base_name).alias("h")), "h")
     rows = docs.withColumns({base_name: base.cast("long"), hash_name: F.xxhash64(base.cast("long"))})

@@ -1,8 +1,8 @@
 """Line-first quality rules.
 
 Every line of a text is judged by itself: symbols, navigation separators,
-shouting, boilerplate phrases and repetition of an earlier line. Failed lines
-are removed. A document that loses too much of its text this way, or that is
+shouting, boilerplate phrases, an end that is cut off, and, for long lines of
+prose, repetition of an earlier line. Failed lines are removed. A document that loses too much of its text this way, or that is
 very short or repeats itself, is rejected as a whole.
 
 All of it is column expressions: one pass over the table, no shuffle.
@@ -34,7 +34,12 @@ BOILERPLATE = (
 PHRASES = "(?i)" + "|".join(BOILERPLATE)
 # Marks between the entries of a menu or breadcrumb; within words and at a line's ends they mean other things.
 BETWEEN = r"(?<=[^\x20\x09-\x0D])[\x20\x09]+[>/\x{B7}\x{2022}\x{203A}\x{BB}\x{2192}][\x20\x09]+(?=[^\x20\x09-\x0D])"
-JUNK = r"[#*$%&<>|]|!!|[\x20\x09][/\x{B7}\x{2022}\x{203A}\x{BB}\x{2192}][\x20\x09]"
+JUNK = r"[#*$%&<>|]|!!|\.\.\.|\x{2026}|[\x20\x09][/\x{B7}\x{2022}\x{203A}\x{BB}\x{2192}][\x20\x09]"
+# Teasers of other pages break off. A text's own line may do so too, but is longer.
+CUT_OFF = r"(?:\.\.\.|\x{2026})[\x20\x09-\x0D]*$"
+TEASER = 20
+# Only such lines are removed as copies: eight words or more and not indented. Code and verse repeat shorter ones.
+PROSE = r"^[^\x20\x09-\x0D]+(?:[\x20\x09]+[^\x20\x09-\x0D]+){7}"
 WINDOW = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
@@ -69,7 +74,7 @@ def _count(text: Column, part: str) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """True for a line that reads as symbols, navigation, shouting or boilerplate."""
+    """True for a line that reads as symbols, navigation, shouting, boilerplate or a teaser."""
     words = _count(line, " ") + 1
     symbols = F.regexp_count(line, F.lit(r"[#*$%&<>]{3}"))
     phrases = F.regexp_count(line, F.lit(PHRASES))
@@ -81,6 +86,7 @@ def line_fails(line: Column) -> Column:
         | (between * 5 > words)
         | (_count(line, "!!") * 5 > words)
         | (phrases * 12 > words)
+        | ((words < TEASER) & F.rlike(line, F.lit(CUT_OFF)))
     )
 
 
@@ -88,7 +94,7 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
     """``docs`` with the measures of each text, ``clean_text`` and ``kept``.
 
     ``clean_text`` is the text without its failed lines and without later copies
-    of a line; a text without either is unchanged. ``kept`` is false if the document has fewer than 10
+    of a long line that isn't indented; a text without either is unchanged. ``kept`` is false if the document has fewer than 10
     words, if over 20 % of its words stand in repeated five-word windows, if a
     fifth of its words stutter (equal the next two), or if over ``most_lost``
     of its characters are in removed lines. NULL and empty texts have no words
@@ -120,26 +126,24 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
         ).alias("stutters"),
         _windows(F.col("words")).alias("windows"),
     )
+    # Lines that may repeat carry their number while copies are dropped, so all of them stay.
+    marked = F.transform(
+        F.split("source", "\n"), lambda line, i: F.when(F.rlike(line, F.lit(PROSE)), line).otherwise(F.concat(i.cast("string"), F.lit("\n"), line))
+    )
+    own = F.transform(F.array_distinct(marked), lambda line: F.substring_index(line, "\n", -1))
+    clean = F.array_join(F.filter(own, lambda line: ~F.array_contains("failed", line)), "\n")
     changed = (F.size("failed") > 0) | (F.col("n_dup_lines") > 0)
-    length = lambda lines: F.length(F.array_join(lines, ""))
-    lost = F.when(changed, length("lines") - length(F.array_except("lines", "failed"))).otherwise(0)
     judged = measured.select(
         "*",
         F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0)
         .otherwise(_covered(F.col("windows")))
         .cast("long")
         .alias("n_repeat_words"),
-        lost.alias("lost"),
+        F.when(changed, clean).otherwise(F.col("source")).alias("clean_text"),
     )
     base_failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
-    good = (F.col("lost") <= F.length("source") * most_lost) & (F.col("stutters") * 5 <= F.col("n_words"))
-    # Blank lines carry their number while copies are dropped, so all of them stay.
-    marked = F.transform(
-        F.split("source", "\n"),
-        lambda line, i: F.when(F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")), line).otherwise(F.concat(i.cast("string"), F.lit("\n"), line)),
-    )
-    left = F.filter(F.array_distinct(marked), lambda line: ~F.array_contains("failed", line))
-    clean = F.array_join(F.transform(left, lambda line: F.substring_index(line, "\n", -1)), "\n")
+    lost = F.length("source") - F.length("clean_text")
+    good = (lost <= F.length("source") * most_lost) & (F.col("stutters") * 5 <= F.col("n_words"))
     results = F.struct(
         "n_words",
         "word_chars",
@@ -148,7 +152,7 @@ def judge_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
         "n_repeat_words",
         base_failed.alias("base_failed"),
         (~base_failed & good).alias("kept"),
-        F.when(changed, clean).otherwise(F.col("source")).alias("clean_text"),
+        "clean_text",
     )
     # Results come out of a generator: a caller's filter on them can't be moved
     # below it, where the optimizer would copy the arrays into every lambda.

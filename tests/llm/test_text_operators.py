@@ -266,6 +266,16 @@ def test_repeated_and_navigation_lines_are_removed(spark):
     assert row.kept and row.n_dup_lines == 1
 
 
+def test_code_and_verse_keep_their_repeated_lines(spark):
+    code = "def sign(x):\n    if x < 0:\n        return None\n    if not x:\n        return None\n    y = one two three four five six seven eight\n"
+    code += "    y = one two three four five six seven eight\n    return x and the sign of x"
+    verse = "\n".join(["Yes", prose(21, 6), "Yes", prose(22, 7), "Yes", "and so it went on ..."[:-4]])
+    teaser = f"{prose(23, 30)}\nThe ten best shoes of \u2026\n{prose(24, 30)} ..."
+    texts = spark.createDataFrame([(code,), (verse,), (teaser,)], "text string")
+    clean = [r.clean_text for r in line_quality.judge_lines(texts).collect()]
+    assert clean == [code, verse, teaser.replace("The ten best shoes of \u2026\n", "")]
+
+
 def test_repeats_match_brute_force(docs):
     last, seen, expected = 10**6, {}, []
     rows = sorted(((last if i is None else i), i, (t or "").encode()) for i, t, *_ in documents())

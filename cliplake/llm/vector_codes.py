@@ -23,7 +23,7 @@ from cliplake.sources.fs import Scratch, dropping_shuffles
 PARTS = 4
 SCALE = 1024
 MOST = 1 << 27  # of a scaled component's size, so that squared distances fit 64 bits
-LEAVES = 2048  # parts whose distances are held at once
+LEAVES = 512  # parts whose distances are held at once; they fit a processor's cache
 
 
 def _scaled(column: pa.Array, dims: int) -> np.ndarray:
@@ -51,7 +51,7 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
     """
     count, width = parts.shape
     largest = max(np.abs(parts).max(initial=0), np.abs(entries).max(initial=0))
-    kind = np.float64 if 4 * float(largest) ** 2 * width < 2**53 else np.int64  # both exact; floats are faster
+    kind = np.int32 if 4 * int(largest) ** 2 * width < 2**31 else np.int64
     parts, entries = parts.astype(kind), entries.astype(kind)
     differs = np.ones((count, width), bool)
     differs[1:] = np.logical_or.accumulate(parts[1:] != parts[:-1], axis=1)
@@ -71,7 +71,7 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
             path[depth] = sums[-1]
         leaf = sums.argmin(axis=1)
         best[start : start + LEAVES] = leaf[parent]
-        distance[start : start + LEAVES] = sums[np.arange(len(sums)), leaf][parent].astype(np.int64)
+        distance[start : start + LEAVES] = sums[np.arange(len(sums)), leaf][parent]
     return best, distance
 
 

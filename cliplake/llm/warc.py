@@ -20,6 +20,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cliplake.operators.skew import join_lookup
 from cliplake.sources import fs
 
 SHARD_BYTES = 32 << 20
@@ -30,9 +31,10 @@ MANIFEST = "file string, records long, bytes long"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def record_id(page_id: int | None) -> str:
-    """A record's URN: a version 8 UUID that holds the page's id."""
-    value = 0 if page_id is None else (1 << 70) | (page_id % 2**64)
+def record_id(page_id: int | None, serial: int = 0) -> str:
+    """A record's URN: a version 8 UUID that holds the page's id, or for a page
+    without one its ``serial`` number."""
+    value = serial if page_id is None else (1 << 70) | (page_id % 2**64)
     high, low = value >> 62, value & (2**62 - 1)
     return f"<urn:uuid:{uuid.UUID(int=(high >> 12) << 80 | 8 << 76 | (high & 0xFFF) << 64 | 2 << 62 | low)}>"
 
@@ -44,10 +46,12 @@ def page_of(urn: str) -> int | None:
     return None if not value >> 70 else page_id - (page_id >> 63 << 64)
 
 
-def _record(page: dict, date: str) -> bytes:
-    """One record with headers and digests made anew from the page."""
-    payload = (page["payload"] or "").encode()
-    revisit = page["refers_to"] is not None
+def _record(page: dict, notes: dict[tuple, int], serial: int, date: str) -> bytes:
+    """One record with headers and digests made anew from the page. ``notes``
+    holds the page that a page id and payload digest refer to, if any."""
+    payload = page["payload"].encode()
+    refers_to = notes.get((page["page_id"], hashlib.sha1(payload).digest()))
+    revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     digest = lambda data: "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -55,12 +59,12 @@ def _record(page: dict, date: str) -> bytes:
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: {record_id(page['page_id'])}",
+        f"WARC-Record-ID: {record_id(page['page_id'], serial)}",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {url}",
         f"WARC-Payload-Digest: {digest(payload)}",
         f"WARC-Block-Digest: {digest(block)}",
-        *([f"WARC-Refers-To: {record_id(page['refers_to'])}", f"WARC-Profile: {IDENTICAL}"] if revisit else []),
+        *([f"WARC-Refers-To: {record_id(refers_to)}", f"WARC-Profile: {IDENTICAL}"] if revisit else []),
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
@@ -93,25 +97,42 @@ class _Roller:
             yield {"file": self.name, "records": self.records, "bytes": self.size}
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> tuple[int, int, list[int]]:
-    """(smallest id, ids per bucket, first bucket of each further shard), from a
-    histogram of page bytes over ids with a fixed number of buckets."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
+def _shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
+    """The first page id of every shard but the first, for ``sizes`` (``page_id``,
+    ``size``). Ids are counted in ranges; a range too large for a shard is
+    counted again in finer ones, so outlying ids don't matter."""
+    low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("size")).first()
     if low is None:
-        return 0, 1, []
-    width = (high - low) // BUCKETS + 1
-    sizes = (
-        pages.where("page_id IS NOT NULL")
-        .groupBy(F.floor((F.col("page_id") - low) / width).alias("bucket"))
-        .agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + 500).alias("bytes"))
-    )
+        return []
+    most = max(shard_bytes, total // BUCKETS)
+
+    def ranges(low: int, high: int) -> Iterator[tuple[int, int]]:
+        width = (high - low) // BUCKETS + 1
+        bucket = F.expr(f"(cast(page_id as decimal(20, 0)) - ({low})) div {width}").alias("bucket")
+        held = sizes.where(F.col("page_id").between(low, high)).groupBy(bucket).agg(F.sum("size")).collect()
+        for number, size in sorted(map(tuple, held)):
+            first = low + number * width
+            if size > most and width > 1:
+                yield from ranges(first, min(high, first + width - 1))
+            else:
+                yield first, size
+
     starts, filled = [], 0
-    for bucket, size in sorted(map(tuple, sizes.collect())):
+    for first, size in ranges(low, high):
         if filled and filled + size > shard_bytes:
-            starts.append(bucket)
+            starts.append(first)
             filled = 0
         filled += size
-    return low, width, starts
+    return starts
+
+
+def _revisits(keys: DataFrame) -> DataFrame:
+    """(page_id, digest, refers_to) of pages whose payload a page with a smaller
+    id has too. Only ids and digests are shuffled, and a payload that many
+    pages have does not meet in one task."""
+    first = keys.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
+    first = first.where("refers_to < last").drop("last")
+    return join_lookup(keys, first, "digest", "inner").where("refers_to < page_id").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archive(
@@ -126,34 +147,31 @@ def write_archive(
 
     Of pages with equal payloads, the one with the smallest id is stored and
     the others refer to it (rows that share that id are all stored). A NULL
-    payload is empty. Pages without an id are stored whole, in the first shard.
+    payload is empty. Pages without an id are stored whole, spread over all
+    shards. Very long pages and repeated rows are records like any other; no
+    pages make an archive without files. Other columns are ignored.
     """
-    pages = pages.select("page_id", "url", F.coalesce("payload", F.lit("")).alias("payload"))
-    low, width, starts = _shards(pages, shard_bytes)
-    keyed = pages.withColumn("digest", F.unhex(F.sha1("payload")))
-    repeated = (
-        keyed.where("page_id IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("stored"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    bucket = F.floor((F.col("page_id") - low) / width)
-    shard = F.when(F.col("page_id").isNull(), 0).otherwise(
-        F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda start: start <= bucket))
-    )
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("payload", F.lit("")).alias("payload"))
+    scratch = fs.Scratch(pages.sparkSession, "warc-keys")
+    keys = pages.select("page_id", F.unhex(F.sha1("payload")).alias("digest"), (F.octet_length("payload") + 500).cast("long").alias("size"))
+    keys = scratch.write(keys.where("page_id IS NOT NULL"), "keys")
+    starts = _shard_starts(keys, shard_bytes)
+    revisits = scratch.write(_revisits(keys.drop("size")), "revisits")
+    before = F.size(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda start: start <= F.col("page_id")))
+    anywhere = F.pmod(F.xxhash64("payload", "url"), F.lit(len(starts) + 1)).cast("int")
+    # What a page refers to travels to its shard as a row of its own, so payloads are shuffled once.
+    notes = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("payload"), "digest", "refers_to")
+    both = notes.unionByName(pages, allowMissingColumns=True)
     sharded = (
-        keyed.join(repeated, "digest", "left")
-        .withColumn("refers_to", F.when(F.col("stored") < F.col("page_id"), F.col("stored")))
-        .select("page_id", "url", "payload", "refers_to", shard.alias("shard"))
+        both.withColumn("shard", F.when(F.col("page_id").isNull(), anywhere).otherwise(before))
         .repartitionById(len(starts) + 1, F.col("shard"))
-        .sortWithinPartitions("shard", "page_id", "url", "payload")
+        .sortWithinPartitions("shard", "page_id", F.col("refers_to").desc_nulls_last(), "url", "payload")
     )
     store, folder = arrow_fs.FileSystem.from_uri(root)
     store.create_dir(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roller, schema = None, pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())])
+        roller, notes, unnamed, schema = None, {}, 0, pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())])
         for batch in batches:
             for row in range(batch.num_rows):
                 page = {name: batch.column(i)[row].as_py() for i, name in enumerate(batch.schema.names)}
@@ -161,7 +179,13 @@ def write_archive(
                     if roller and (done := list(roller.close())):
                         yield pa.RecordBatch.from_pylist(done, schema)
                     roller = _Roller(root, page["shard"], file_bytes)
-                if done := list(roller.add(_record(page, date))):
+                if page["refers_to"] is not None:
+                    notes = {key: to for key, to in notes.items() if key[0] == page["page_id"]}
+                    notes[page["page_id"], page["digest"]] = page["refers_to"]
+                    continue
+                unnamed += page["page_id"] is None
+                serial = page["shard"] << 40 | unnamed
+                if done := list(roller.add(_record(page, notes, serial, date))):
                     yield pa.RecordBatch.from_pylist(done, schema)
         if roller and (done := list(roller.close())):
             yield pa.RecordBatch.from_pylist(done, schema)

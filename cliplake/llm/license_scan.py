@@ -1,12 +1,13 @@
 """Licence notices in text blocks.
 
-A block matches a notice when it contains enough of the notice's distinct words.
-It is a line of text with as many words before and after it as the notice has,
-so a notice wrapped over several lines is found too. The search is an exact set-similarity join: the
+A block is a run of words as long as a notice, with some room for words put in
+between, so line breaks don't matter. It matches the notice when it contains
+enough of its distinct words. The search is an exact set-similarity join: the
 notices' words are ordered by how many documents of the corpus hold them,
 rarest first, and a block that contains a share ``c`` of a notice of ``n``
-words must hold one of its ``n - ceil(c * n) + 1`` rarest. Only lines that do
-are paired with that notice, and only their neighbours are read.
+words must hold one of its ``n - ceil(c * n) + 1`` rarest (prefix). Only the
+surroundings of such words, as long as the notice (length), are compared, and
+words further away don't count (position).
 
 Everything is DataFrame operations; only rare notice words are ever exploded.
 """
@@ -19,17 +20,32 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cliplake.llm.columns import let
+
 # Phrases that name a licence, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# Terms that restrict a Creative Commons licence, as written in its name.
+CC_TERMS = {"nc": ("NonCommercial", "Non-Commercial"), "sa": ("ShareAlike", "Share-Alike"), "nd": ("NoDerivatives", "No-Derivatives")}
+
+
+def _cc_notices() -> tuple[tuple[str, str], ...]:
+    """Long and short names of the licences; those with terms also without a version."""
+    out = []
+    for terms in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        label = "-".join(("cc-by", *terms))
+        names = [" ".join(("Creative Commons Attribution", *(CC_TERMS[t][k] for t in terms))) for k in range(2 if terms else 1)]
+        names += [f"{label} 4.0", f"{label} 3.0", *([label] if terms else [])]
+        out += [(label, name) for name in names]
+    return tuple(out)
+
+
 # Wording of common public licence notices, and their labels.
 NOTICES = (
     ("apache", "Licensed under the Apache License, Version 2.0"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    *_cc_notices(),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
@@ -40,6 +56,7 @@ NOTICES = (
 
 # Everything but 0-9, letters and non-ASCII characters separates words. Texts
 # keep their case; ASCII letters are compared without it.
+BEYOND = 4  # words after a block in which a more specific name may go on
 LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -57,7 +74,7 @@ def _word_set(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(F.regexp_replace(text, SEPARATORS, " ")), " "))
 
 
-def _words(lines: str) -> Column:
+def _words(lines: Column) -> Column:
     """Lower-case words of some lines, in order."""
     return F.array_remove(F.split(F.lower(F.regexp_replace(F.array_join(lines, " "), SEPARATORS, " ")), " "), "")
 
@@ -103,52 +120,86 @@ def rarest_first(docs: DataFrame, notices, text: str = "text") -> list[list[str]
     return [sorted(_tokens(notice), key=lambda w: (counts.get(w, 0), w)) for _, notice in notices]
 
 
+def _barred(words: set[str], notices: list[set[str]]) -> list[str]:
+    """Words that turn a notice into a more specific one."""
+    return sorted(set().union(*(other - words for other in notices if words < other)))
+
+
 def matching_blocks(
     docs: DataFrame, text: str = "text", notices=NOTICES, containment: float = 0.9
 ) -> DataFrame:
-    """Every (text, block, notice) where the block holds at least ``containment``
+    """The (text, block, notice) where the block holds at least ``containment``
     of the notice's distinct words.
 
-    Texts are named by two 64-bit hashes (``text_key``), so copies of a text,
-    whatever their number, are matched alike. Columns: ``text_key``, ``block`` (its middle line), ``label``, ``containment``.
+    A notice whose words are all part of another one, as "Creative Commons
+    Attribution" is of the non-commercial licence's name, doesn't match where one
+    of the other's further words stands close by. Texts are named by two 64-bit
+    hashes (``text_key``), so copies of a text, whatever their number, are matched
+    alike. Columns: ``text_key``, ``block`` (the words around the match),
+    ``label``, ``containment``.
     """
     ordered = rarest_first(docs, notices, text)
+    sets = [set(words) for words in ordered]
     needs = [math.ceil(containment * len(words) - 1e-9) for words in ordered]
+    lengths = [math.ceil(len(re.split(SEPARATORS, notice)) / containment - 1e-9) for _, notice in notices]
     index = docs.sparkSession.createDataFrame(
         [
-            (word, place, notices[n][0], needs[n], len(words), words, len(re.split(SEPARATORS, notices[n][1])))
+            (word, notices[n][0], needs[n], words, lengths[n], _barred(sets[n], sets))
             for n, words in enumerate(ordered)
-            for place, word in enumerate(words[: len(words) - needs[n] + 1])
+            for word in words[: len(words) - needs[n] + 1]
         ],
-        "word string, place int, label string, needed int, size int, words array<string>, length int",
+        "word string, label string, needed int, words array<string>, length int, barred array<string>",
     )
-    rare = sorted({words[place] for n, words in enumerate(ordered) for place in range(len(words) - needs[n] + 1)})
+    rare = sorted({word for n, words in enumerate(ordered) for word in words[: len(words) - needs[n] + 1]})
     holds_rare = F.lit(f"(?i)(?<!{LETTER})(?:{'|'.join(rare)})(?!{LETTER})")
-    # Every line with a word takes at least one of a notice's, so no notice spans more lines than this.
-    reach = max(len(re.split(SEPARATORS, notice)) for _, notice in notices)
+    # Every line with a word takes at least one of a block's, so no block spans more lines than this.
+    reach = max(lengths) + BEYOND
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(LETTER)))
 
     def around(line: Column, i: Column) -> Column:
         before = F.slice("lines", F.greatest(i + 1 - reach, F.lit(1)), F.least(i, F.lit(reach)))
-        found = F.struct(line.alias("block"), before.alias("before"), F.slice("lines", i + 2, F.lit(reach)).alias("after"))
+        found = F.struct(F.array(line).alias("line"), before.alias("before"), F.slice("lines", i + 2, F.lit(reach)).alias("after"))
         return F.when(F.rlike(line, holds_rare), found)
 
-    blocks = (
+    def surroundings(words: Column, first: Column, last: Column) -> Column:
+        """The line's rare words (from ``first`` to ``last``), each with the words around it."""
+
+        def near(word: Column, i: Column) -> Column:
+            start = F.greatest(i - reach, F.lit(0))
+            found = F.struct(word.alias("word"), (i - start + 1).alias("at"), F.slice(words, start + 1, F.lit(2 * reach + 1)).alias("near"))
+            return F.when((i >= first) & (i < last) & word.isin(rare), found)
+
+        return F.array_compact(F.transform(words, near))
+
+    before, line, after = _words(F.col("before")), _words(F.col("line")), _words(F.col("after"))
+    places = let(
+        F.struct(F.slice(before, F.greatest(F.size(before) - reach + 1, F.lit(1)), F.lit(reach)).alias("before"), line.alias("line"), after.alias("after")),
+        lambda s: let(
+            F.concat(s["before"], s["line"], F.slice(s["after"], 1, reach)),
+            lambda words: surroundings(words, F.size(s["before"]), F.size(s["before"]) + F.size(s["line"])),
+        ),
+    )
+    start = F.greatest(F.col("at") - F.col("length") + 1, F.lit(1))
+    block = F.slice("near", start, F.col("at") + F.col("length") - start)
+    held = lambda words: F.size(F.array_intersect(words, "words"))
+    best = F.array_max(
+        F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("length") + 1, F.lit(1))),
+            lambda k: held(F.slice("block", k, F.col("length"))),
+        )
+    )
+    return (
         docs.where(F.rlike(F.col(text), holds_rare))
         .select(text_key(F.col(text)).alias("text_key"), lines.alias("lines"))
         .select("text_key", F.inline(F.array_compact(F.transform("lines", around))))
-        .select("text_key", "block", _word_set(F.col("block")).alias("own"), _words("before").alias("before"), _words("after").alias("after"))
-    )
-    last = F.slice("before", F.greatest(F.size("before") - F.col("length") + 1, F.lit(1)), F.col("length"))
-    candidates = (
-        blocks.select("*", F.explode(F.array_intersect("own", F.array(*map(F.lit, rare)))).alias("word"))
+        .select("text_key", F.inline(places))
         .join(F.broadcast(index), "word")
-        .where(F.size(F.array_intersect("own", F.slice("words", F.lit(1), F.col("place")))) == 0)  # the line's first shared word
-        .withColumn("held", F.concat("own", last, F.slice("after", F.lit(1), F.col("length"))))
-    )
-    shared = F.size(F.array_intersect("held", "words"))
-    return candidates.where(shared >= F.col("needed")).select(
-        "text_key", "block", "label", (shared / F.col("size")).alias("containment")
+        .withColumn("block", block)
+        .where(held("block") >= F.col("needed"))
+        .where(~F.arrays_overlap(F.slice("near", start, F.col("at") + F.col("length") + BEYOND - start), "barred"))
+        .withColumn("shared", best)
+        .where("shared >= needed")
+        .select("text_key", F.array_join("block", " ").alias("block"), "label", (F.col("shared") / F.size("words")).alias("containment"))
     )
 
 
@@ -166,7 +217,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", notices=NOTICES, containm
     are replaced.
     """
     results = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
-    docs = docs.drop(*(c for c in (*results, "named", "text_key", "matched", "best") if c != text))
+    named = {c: f"in_{i}" for i, c in enumerate(docs.columns) if c == text or c not in results}
+    docs = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in named.items()])
+    text = named[text]
     matches = (
         matching_blocks(docs, text, notices, containment)
         .groupBy("text_key")
@@ -178,7 +231,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", notices=NOTICES, containm
         .withColumn("text_key", text_key(F.col(text)))
         .join(matches, "text_key", "left")
         .select(
-            *docs.columns,
+            *[F.col(n).alias(c) for c, n in named.items()],
             "n_words",
             "n_base",
             "first_word",

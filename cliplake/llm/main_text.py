@@ -19,28 +19,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Comments, raw text elements, then any tag. Unclosed ones end with the page.
+# Comments, raw text elements, then any tag. Unclosed ones end with the page, so
+# nothing is read twice. A quote counts only where an attribute's value begins.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<svg\b[^>]*/>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)",
     re.S | re.I,
 )
 _INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta q s samp small span "
+    "strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
 _FURNITURE = frozenset("nav header footer aside form button menu dialog".split())
-# Words in class, id or role that name page furniture.
-_FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|masthead|menu|modal"
-    r"|nav(?:bar|igation)?|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)"
-    r"(?=$|[\s_-])",
+# Words in class, id or role that name page furniture. The first kind may also
+# stand on an element around the whole article, the second kind never does.
+_LAYOUT_NAME = re.compile(
+    r"(?:^|[_-])(?:banner|breadcrumbs?|consent|cookies?|footer|header|masthead|menu|modal|nav(?:bar|igation)?|newsletter"
+    r"|notice|popup|share|sidebar|social|subscribe)(?=$|[_-])",
     re.I,
 )
+_FOREIGN_NAME = re.compile(r"(?:^|[_-])(?:ads?|advert\w*|comments?|promo\w*|related|sponsor\w*|widget)(?=$|[_-])", re.I)
+# Names that say what a page lacks or has elsewhere, and those of an article's own heading.
+_OTHER_NAME = re.compile(
+    r"(?:no|not|has|have|with|without|hide|hidden)[_-].*|(?:article|content|entry|post|story)[_-](?:header|banner)", re.I
+)
+_LAYOUT, _FOREIGN = 1, 2
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
@@ -130,15 +138,23 @@ def train(labelled: np.ndarray = LABELLED, depth: int = 5) -> Tree:
     return Tree(leaf.label, best[1], best[2], train(labelled[low], depth - 1), train(labelled[~low], depth - 1))
 
 
+def _named(attributes: str) -> int:
+    """Which kind of page furniture an element's class, id or role names; 0 for none."""
+    names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)).split()
+    names = [name for name in names if not _OTHER_NAME.fullmatch(name)]
+    if any(map(_FOREIGN_NAME.search, names)):
+        return _FOREIGN
+    return _LAYOUT if any(map(_LAYOUT_NAME.search, names)) else 0
+
+
 def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """Flat text blocks of a page in order, and their features."""
     texts: list[str] = []
     about: list[tuple[int, float, int, int]] = []
     piece: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, furniture, article
-    links = furniture = article = 0
-    hidden = False
+    open_tags: list[tuple[str, bool, int, bool]] = []  # name, and what held before: furniture, named, article
+    links, furniture, named, article = 0, False, 0, False
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(piece)).split())
@@ -146,7 +162,7 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
             words = text.count(" ") + 1
             in_links = len(html.unescape("".join(linked)).split())
             texts.append(text)
-            about.append((words, min(1.0, in_links / words), int(furniture > 0), int(article > 0)))
+            about.append((words, min(1.0, in_links / words), int(furniture or named > 0), int(article)))
         piece.clear()
         linked.clear()
 
@@ -165,28 +181,27 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
         if name in _INLINE:
             if name == "a":
                 links = int(not tag[2])
+                linked.append(" ")
+            elif name == "br":
                 add(" ")
-            elif name in ("br", "img", "wbr"):
-                piece.append(" " if name != "wbr" else "")
             continue
         close_block()
         links = 0
         if tag[2]:
             for place in range(len(open_tags) - 1, -1, -1):
                 if open_tags[place][0] == name:
-                    for _, was_furniture, was_article in open_tags[place:]:
-                        furniture -= was_furniture
-                        article -= was_article
+                    _, furniture, named, article = open_tags[place]
                     del open_tags[place:]
                     break
         elif name not in _VOID and name not in ("p", "li", "td", "tr", "th", "option", "dd", "dt"):
-            named = " ".join(next(filter(None, m), "") for m in _NAMES.findall(tag[4] or ""))
-            own = name in _FURNITURE or bool(named and name not in ("body", "html") and _FURNITURE_NAME.search(named))
-            if name == "header" and article:  # an article's own heading
-                own = False
-            open_tags.append((name, own, name in _ARTICLE))
-            furniture += own
-            article += name in _ARTICLE
+            open_tags.append((name, furniture, named, article))
+            if name in _ARTICLE and named == _LAYOUT:  # the name was that of a frame around the article
+                named = 0
+            if name in _FURNITURE and not (name == "header" and article):  # an article has a heading of its own
+                furniture = True
+            if name not in ("body", "html"):
+                named = max(named, _named(tag[4] or ""))
+            article = article or name in _ARTICLE
     add(page[at:])
     close_block()
     if not texts:
@@ -202,8 +217,9 @@ def extract_main_text(pages: DataFrame, column: str = "html", depth: int = 5) ->
     Blocks have character references decoded and white space reduced to single
     spaces. Where a page has an ``article`` or ``main`` element, text outside of
     it is left out. A NULL or empty page, or one without an article, has an
-    empty text; repeated rows are all returned. An input column named ``text``
-    is replaced unless it holds the pages.
+    empty text; repeated rows are all returned. Pages of any length are read
+    whole, each tag once. An input column named ``text`` is replaced unless it
+    holds the pages.
     """
     tree = train(depth=depth)
     result = "text" if column != "text" else "main_text"

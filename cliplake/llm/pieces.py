@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cliplake.llm import tokens as T
 
 SPACE = "▁"
-CACHED_PARTS = 100_000
+CACHED_CHARACTERS = 1 << 20  # of all parts together, some 50 MB
 
 
 class CharacterMap:
@@ -98,6 +98,7 @@ class Encoder:
     def _forget(self) -> None:
         """Known parts: ``codes[part]`` is a part's place in ``starts``, where its ids begin."""
         self.codes: dict[str, int] = {}
+        self.characters = 0
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.int32)
         self.sizes = np.zeros(0, np.int64)  # source bytes of each id
@@ -116,6 +117,7 @@ class Encoder:
             part = int(np.searchsorted(ends, at, "right"))
             own = slice(ends[part] - counts[part], ends[part])
             sizes[at] += 1 + len(parts[part].encode()) - sizes[own].sum()
+        self.characters += sum(map(len, parts))
         self.codes.update(zip(parts, range(len(self.codes), len(self.codes) + len(parts))))
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
         self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
@@ -127,7 +129,7 @@ class Encoder:
         normal = [self.map.normalise(text) for text in texts]
         cut = [_parts(text) for text, _ in normal]
         parts = list(chain.from_iterable(cut))
-        if len(self.codes) > CACHED_PARTS:
+        if self.characters > CACHED_CHARACTERS:
             self._forget()
         if new := list(set(parts).difference(self.codes)):
             self._learn(new)

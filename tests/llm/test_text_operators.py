@@ -88,6 +88,25 @@ it under the terms of the GNU""",
     assert {r.label: r.labels for r in found.collect()} == {label: label for label in texts}
 
 
+def test_the_most_specific_license_is_named(spark):
+    """Labels by text; restrictive terms must never be read as a free licence."""
+    scattered = " ".join(f"{word} {prose(k, 12)}" for k, word in enumerate("released under the MIT terms and license".split()))
+    texts = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+        "Creative Commons Attribution-Non-Commercial-Share-Alike 3.0": "cc-by-nc-sa",
+        "Creative Commons\nAttribution-ShareAlike 4.0": "cc-by-sa",
+        "Photos: CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "CC BY 4.0": "cc-by",
+        f"Text is CC BY 4.0. {prose(1, 30)} Images are CC BY-NC 4.0": "cc-by,cc-by-nc",
+        scattered: "",
+    }
+    rows = spark.createDataFrame([(t, "own", "own") for t in texts], "text string, _spaced string, best string")
+    found = license_scan.scan_licenses(rows).collect()
+    assert {r.text: r.labels for r in found} == texts
+    assert {(r._spaced, r.best) for r in found} == {("own", "own")}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 22, 300])
 def test_leaks_match_brute_force(spark, docs, block_bytes):
     items = [(1, prose(99, 25)), (2, "two words"), (3, ""), (4, None), (5, prose(77, 30)), (1, prose(99, 25))]
@@ -170,6 +189,17 @@ def test_pieces_keep_spaces_and_offsets():
         assert ends[own][-1] == len(text.encode()), text
 
 
+def test_encoder_forgets_long_parts(monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_CHARACTERS", 1000)
+    with open(pieces.default_model(), "rb") as file:
+        encoder = pieces.Encoder(file.read())
+    for k in range(5):
+        text = chr(0x4E00 + k) * 900
+        _, ids, _ = encoder.encode([text])
+        assert ids.tolist() == [*encoder.library.encode(text), encoder.end]
+        assert encoder.characters <= 1900
+
+
 def test_character_map_takes_the_longest_prefix():
     from sentencepiece import sentencepiece_model_pb2 as proto
 
@@ -195,6 +225,43 @@ def test_main_text_leaves_the_page_around_it(spark):
     )
 
 
+def test_main_text_of_unusual_pages(spark):
+    menu = "<nav><a href=/>Home</a> <a href=/b>News</a></nav>"
+    body = f"<p>{prose(6, 40)}</p>"
+    pages = {
+        "link": (f"<article>{body}<p>See <a href=x>this</a>, and more</p></article>", f"{prose(6, 40)}\nSee this, and more"),
+        "no end of head": (f"<head><title>t</title><meta charset=utf-8><body>{menu}<article>{body}</article>", prose(6, 40)),
+        "empty drawing": (f"<article><svg class='i' />{body}<svg><text>x</text></svg></article>", prose(6, 40)),
+        "frame": (f"<div class='page no-sidebar'><div id='header-and-text' class='sidebar'><main>{body}</main></div></div>", prose(6, 40)),
+        "heading": (f"<article><div class='entry-header'><h1>A title</h1></div>{body}</article>", f"A title\n{prose(6, 40)}"),
+        "remarks": (f"<article>{body}</article><div class='comments'><article><p>{prose(8, 30)}</p></article></div>", prose(6, 40)),
+        "no elements": (f"<div><a href=a>One</a></div><div><a href=b>Two</a></div><div>{prose(6, 40)}</div><div>{prose(7, 50)}</div>", f"{prose(6, 40)}\n{prose(7, 50)}"),
+        "open quotes": ("<a href=\"x'>" * 20_001, ""),
+    }
+    rows = [(name, page, "own") for name, (page, _) in pages.items()]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "name string, html string, words string"))
+    assert {r.name: r.text for r in found.collect()} == {name: text for name, (_, text) in pages.items()}
+    assert main_text.extract_main_text(spark.createDataFrame([], "html string")).count() == 0
+
+
+def test_list_entries_keep_the_case_of_paths(spark):
+    """Brute force over entries with paths, final dots and a host with very many entries."""
+    entries = ["OK.example/Private/", "ok.example/a", "dots.example.", *(f"many.example/{k}/" for k in range(3000))]
+    urls = [
+        "http://ok.example/Private/x", "http://ok.example/private/x", "http://ok.example/a/b", "http://ok.example/ab", "http://OK.example/a",
+        "http://www.dots.example./", "http://many.example/2999/x?y", "http://many.example/3000/", "http://ok.example", "ftp:no", None,
+    ]
+    changes = spark.createDataFrame([("l", e, True) for e in entries], "list string, entry string, added boolean")
+    captures = spark.createDataFrame([(u, "own") for u in [*urls, urls[0]]], "url string, _rules string")
+    time = F.timestamp_seconds(F.lit(0))
+    found = url_filter.filter_urls(captures.withColumn("fetched_at", time), changes.withColumn("changed_at", time)).collect()
+    blocked = [urls[k] for k in (0, 0, 2, 4, 5, 6)]
+    assert sorted(r.url for r in found if r.blocked_by) == sorted(blocked)
+    assert len(found) == len(urls) + 1 and {r._rules for r in found} == {"own"}
+    nothing = url_filter.filter_urls(captures.withColumn("fetched_at", time), changes.withColumn("changed_at", time).limit(0))
+    assert {len(r.blocked_by) for r in nothing.collect()} == {0}
+
+
 def test_urls_are_judged_by_entries_valid_when_fetched(spark):
     changes = spark.sql(
         """SELECT 'l' AS list, * FROM VALUES ('bad.example', true, timestamp'2026-01-10'), ('bad.example', false, timestamp'2026-02-10'),

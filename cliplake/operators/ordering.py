@@ -62,6 +62,24 @@ def number_rows(
     return numbered.drop("_part", "_seq", "_first", "_before")
 
 
+def running_total(df: DataFrame, order: Sequence[Column | str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over a row and all before it in
+    ``order`` (a total order). As in ``number_rows``, each partition adds up its
+    own rows and starts from the sum of those before it."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    exprs = _order_exprs(order)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(df.repartitionByRange(n, *exprs).withColumn("_part", F.spark_partition_id()))
+    sums = ordered.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(*exprs).rowsBetween(Window.unboundedPreceding, 0)
+    own = ordered.withColumn("_own", F.sum(value).over(within))
+    total = (F.col("_before") + F.col("_own")).cast("long").alias(name)
+    return own.join(F.broadcast(offsets), "_part").select(*df.columns, total)
+
+
 def top_n(df: DataFrame, order: Sequence[Column | str], n: int | None, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with ``rank`` = 1..n.
 

@@ -24,10 +24,12 @@ from cliplake.functions import mime as M
 from cliplake.functions import text as TX
 from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
+from cliplake.operators import leftovers as LO
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
 from cliplake.operators import restore as RS
 from cliplake.operators import search as SE
+from cliplake.operators import timeline as TL
 from cliplake.plans import jobs
 from cliplake.sources import export as EX
 from cliplake.sources import fs, tables
@@ -46,6 +48,10 @@ _NORMALIZED = T.StructType(
     ]
 )
 
+_MATCHES = T.StructType(
+    [T.StructField("query_id", T.LongType()), T.StructField("offer_id", T.LongType()), T.StructField("ts", T.TimestampType())]
+)
+
 DEFAULT_QUERY = "sujokegi tr"
 DEFAULT_LIKE = "example.org/en"
 DEFAULT_PURGE_QUERY = "BEGIN KEY"
@@ -252,6 +258,23 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows long, files_before long, files_after long")
 
 
+def merge_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the folder's history, as that of an older machine, into a store that
+    began with offer_parts; returns the merged history with each row's old ids."""
+    store = new_store(spark, "in-use")
+    jobs.ingest_parts(store, _parts(spark, folder))
+    merged = jobs.merge(store, _history(spark, folder), _blobs(spark, folder))
+    return merged.clips().join(merged.read("old_ids"), "id")
+
+
+def trim_history(spark: SparkSession, folder: str, budget: int | None = None) -> DataFrame:
+    """Ingest offer_parts, then drop the oldest rows beyond a size budget in
+    bytes (default: half the store); returns the kept rows' sizes."""
+    store = seeded_from(spark, folder, "growing")
+    jobs.ingest_parts(store, _parts(spark, folder))
+    return jobs.trim(store, budget)[1]
+
+
 def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Batch ingest where only identical content (image bytes included) collapses."""
     return batch_ingest(spark, folder, IN.STRICT)
@@ -281,6 +304,14 @@ def history_scan(spark: SparkSession, folder: str) -> DataFrame:
     return _history(spark, folder)
 
 
+def history_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """How the history stood at every moment: each version of each row, from
+    captures, edits and deletions in the order in which they happened."""
+    history = _history(spark, folder)
+    edits = tables.clip_edits(spark, tables.in_folder(folder, "clip_edits"))
+    return TL.timeline(history, edits, _requests(spark, folder), _captures(spark, folder), IN.next_id(history))
+
+
 def _json_of(history: DataFrame) -> Column:
     return J.clip_json(*[F.col(c) for c in ("id", "time", "hash", "text", "mime", "metadata", "url", "blob_path", "blob_hash")])
 
@@ -616,11 +647,23 @@ def wipe(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(count,)], "deleted bigint")
 
 
-def purge_then_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply deletion requests, then ingest offer_parts; returns new rows."""
+def _purged_and_grown(spark: SparkSession, folder: str) -> tuple[HistoryStore, DataFrame]:
     store = shared_index(spark, folder)
     purged = jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "purged-ingest")
-    return jobs.ingest_parts(purged.store, _parts(spark, folder)).new_rows
+    return purged.store, jobs.ingest_parts(purged.store, _parts(spark, folder)).new_rows
+
+
+def purge_then_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply deletion requests, then ingest offer_parts; returns new rows."""
+    return _purged_and_grown(spark, folder)[1]
+
+
+def secret_leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply deletion requests and ingest offer_parts; returns the history rows
+    that still hold, or hold again, a text deleted as secret."""
+    store, _ = _purged_and_grown(spark, folder)
+    secrets = fs.materialize(LO.deleted_secrets(_history(spark, folder), _requests(spark, folder)))
+    return LO.holders(store.clips(), secrets)
 
 
 # ---- streaming --------------------------------------------------------------
@@ -639,7 +682,20 @@ def stream_normalize(spark: SparkSession, folder: str) -> DataFrame:
     base = fs.run_folder(spark, "stream-normalize")
     sink, ckpt = f"{base}/captures", f"{base}/_checkpoint"
     _drain(ST.start_normalize(spark, tables.in_folder(folder, "offers"), sink, ckpt, available_now=True))
-    return tables.read(spark, sink, _NORMALIZED)
+    return ST.read_batches(spark, sink, _NORMALIZED)
+
+
+def stream_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Match the offers stream against the logged queries until drained; returns
+    which captures each query found."""
+    from cliplake.streaming import offers as ST
+    from cliplake.streaming import watch as WA
+
+    base = fs.run_folder(spark, "stream-watch")
+    queries = tables.search_queries(spark, tables.in_folder(folder, "search_queries"))
+    sink, ckpt = f"{base}/matches", f"{base}/_checkpoint"
+    _drain(WA.start_watch(spark, tables.in_folder(folder, "offers"), queries, sink, ckpt, available_now=True))
+    return ST.read_batches(spark, sink, _MATCHES)
 
 
 def stream_ingest_store(spark: SparkSession, folder: str) -> tuple[HistoryStore, int]:

@@ -19,9 +19,11 @@ from cliplake.operators import edits as ED
 from cliplake.operators import grams as GR
 from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
+from cliplake.operators import merging as ME
 from cliplake.operators import offers as OF
 from cliplake.operators import purge as PG
 from cliplake.operators import restore as RS
+from cliplake.operators import retention as RT
 from cliplake.operators.skew import BROADCAST_KEYS, anti_join_small
 from cliplake.sources import imports
 from cliplake.sources.fs import Scratch, materialize
@@ -210,6 +212,38 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
     return PurgeResult(out, n_gone, gone.select("id"), removed)
 
 
+def trim(store: HistoryStore, budget: int | None = None, name: str = "trimmed") -> tuple[HistoryStore, DataFrame]:
+    """Drop the oldest rows until the others take at most ``budget`` bytes (by
+    default half of what all take), with their postings and images, into a new
+    store. Returns it and its rows' sizes (id, time, bytes, total)."""
+    sizes = materialize(RT.totals(store.clips(), store.blobs()))
+    if budget is None:
+        budget = int(sizes.agg(F.sum("bytes")).first()[0] or 0) // 2
+    fits = F.col("total") <= F.lit(budget)
+    return purge(store, sizes.where(~fits).select("id"), name).store, sizes.where(fits)
+
+
+def merge(store: HistoryStore, older: DataFrame, older_blobs: DataFrame, name: str = "merged") -> HistoryStore:
+    """A new store with an older history merged into ``store``. Rows in use keep
+    their ids, contents keep their first capture time, and ``old_ids`` tells which
+    rows of the older history each one stands for. Images and postings in use
+    are read where they are; only what is new is written and indexed."""
+    st = ensure_index(store)
+    history = store.clips()
+    kept, added = ME.merged_rows(history, older, IN.next_id(history, st["max_id"]))
+    in_use = ("blobs", "rejects", "postings", "grams", "gram_counts")
+    out = new_store(store.spark, name, {t: found for t in in_use if (found := store.present(t))})
+    rows = kept.unionByName(added)
+    out.write_new("clips", rows.sortWithinPartitions("id"))
+    out.write_new("old_ids", rows)
+    fresh = older_blobs.join(store.blobs().select("blob_hash"), "blob_hash", "left_anti")
+    out.append("blobs", fresh.groupBy("blob_hash").agg(F.first("content").alias("content")))
+    out.put_terms(term_dictionary(store), whole=True)
+    out.put_stats(**st)
+    index_new_rows(out)
+    return out
+
+
 def wipe(store: HistoryStore, name: str = "wiped") -> tuple[HistoryStore, int]:
     """An empty store with the same schemas; statistics keep the largest id
     issued. Returns the new store and the number of rows the wipe removed."""

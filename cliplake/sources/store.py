@@ -8,6 +8,7 @@
     <root>/grams     fields by the three-character strings they hold, files sorted by string (optional)
     <root>/gram_counts  rows per such string
     <root>/rejects   quarantined offers with no usable format
+    <root>/old_ids   after a merge, the ids that rows had in the older history
     <root>/bad_lines lines of an import that are no history rows
 
 A store may also name read-only ``seed`` tables (for example an existing
@@ -35,6 +36,7 @@ _SCHEMAS: dict[str, T.StructType] = {
     "gram_counts": S.GRAM_COUNTS,
     "stats": T.StructType([*S.STATS.fields, T.StructField("version", T.LongType())]),
     "rejects": S.REJECTS,
+    "old_ids": T.StructType([T.StructField("id", T.LongType()), T.StructField("old_ids", T.ArrayType(T.LongType()))]),
     "bad_lines": T.StructType([T.StructField("line", T.StringType())]),
 }
 

@@ -6,9 +6,12 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import offers as OF
+from cliplake.operators import search as SE
 from cliplake.streaming import offers as ST
+from cliplake.streaming import watch as WA
 from cliplake.sources.store import new_store
 
 CONTENT = ["hash", "text", "mime", "metadata", "url", "blob_hash"]
@@ -70,3 +73,24 @@ def test_stream_normalize_once_per_offer(spark, data_dir):
     assert out.select("offer_id").exceptAll(expected.select("offer_id")).count() == 0
     assert expected.select("offer_id").exceptAll(out.select("offer_id")).count() == 0
     assert out.where(F.col("mime").isNull()).count() == 0
+
+
+def test_watched_captures_equal_a_search_for_all_words(spark, data_dir):
+    """Offers arrive in pieces, some again after a restart."""
+    folder = f"{data_dir}/sf0.001"
+    pieces = split_offers(f"{folder}/offers.parquet", 3)
+    base, incoming = tempfile.mkdtemp(prefix="watch-"), tempfile.mkdtemp(prefix="offers-in-")
+    queries = spark.read.parquet(f"{folder}/search_queries.parquet")
+    for k, arriving in enumerate([pieces[:2], [pieces[0], pieces[2]]]):
+        arrive(incoming, arriving, 2 * k)
+        drain(WA.start_watch(spark, incoming, queries, f"{base}/out", f"{base}/ckpt", files_per_trigger=1, available_now=True))
+    got = sorted((r.query_id, r.offer_id) for r in spark.read.parquet(f"{base}/out").collect())
+
+    captures = OF.normalize(ST.once_per_offer(spark.read.parquet(f"{folder}/offers.parquet")))
+    postings = IX.index_build(captures.withColumnRenamed("offer_id", "id")).persist()
+    expected = []
+    for q in queries.collect():
+        words = [toks for toks in SE.fold_words(spark, SE.split_words(q.query)) if toks] if q.query else []
+        if words:
+            expected += [(q.query_id, r.id) for r in SE.search_all_terms(postings, SE.query_phrases(words)).collect()]
+    assert got and got == sorted(expected)

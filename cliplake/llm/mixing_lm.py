@@ -1,13 +1,13 @@
 """Language-model scores by logistic context mixing.
 
-A text is predicted bit by bit. Predictors for contexts of zero to three bytes
+A text is predicted bit by bit. Predictors for contexts of zero to four bytes
 each hold, in hashed slots, how often a bit was 0 or 1 in the training texts.
 Their predictions are mixed by weights that a gate selects from the bits of the
 current byte; the weights are learnt online, and a last table corrects the
 mixed prediction by what was seen after similar ones.
 
 Statistics cover all training texts. Since a byte's probability depends on it
-and the three bytes before it, texts are counted as four-byte strings first, and
+and the four bytes before it, texts are counted as five-byte strings first, and
 everything after works on distinct strings. A unigram word score with
 add-one smoothing serves as the baseline.
 """
@@ -26,16 +26,16 @@ from pyspark.sql import functions as F
 from cliplake.llm import tokens as T
 from cliplake.sources import fs
 
-ORDERS = 4  # contexts of 0 to 3 bytes
-SLOT_BITS = 18
+ORDERS = 5  # contexts of 0 to 4 bytes
+SLOT_BITS = (18, 21)  # slots of a predictor grow with the training texts between these powers of two
 FREQUENT_WORDS = 1 << 20
-SLICE = 4 << 20
+SLICE = 2 << 20
 LEVELS = 24
 _ODD = 0x9E3779B97F4A7C15
 
 
 def _layout(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Four-byte strings ending at each byte of each text and at a closing zero
+    """Five-byte strings ending at each byte of each text and at a closing zero
     byte (zero bytes stand before a text), and each text's first one."""
     data, offsets = T.string_buffers(column)
     rows = len(offsets) - 1
@@ -49,14 +49,22 @@ def _layout(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[places], offsets + np.arange(rows + 1)
 
 
-def _slots(grams: np.ndarray, bit: int) -> list[np.ndarray]:
-    """The slot of each order's predictor for one bit (7: the highest) of the last byte."""
+def _sizes(slot_bits: int) -> list[int]:
+    """Powers of two: the slots of each order's predictor. Short contexts are few."""
+    return [min(8 + 8 * order, slot_bits) for order in range(ORDERS)]
+
+
+def _slots(grams: np.ndarray, bit: int, slot_bits: int) -> list[np.ndarray]:
+    """The slot of each order's predictor, in one table of all, for one bit (7:
+    the highest) of the last byte."""
+    first = 0
     seen = ((grams & 0xFF) >> (bit + 1) | 1 << (7 - bit)).astype(T.U64)
     out = []
-    for order in range(ORDERS):
+    for order, size in enumerate(_sizes(slot_bits)):
         before = (grams >> 8 & (1 << (8 * order)) - 1).astype(T.U64)
         key = (before << T.U64(8) | seen) * T.U64(_ODD)
-        out.append((key ^ key >> T.U64(31)) * T.U64(_ODD) >> T.U64(64 - SLOT_BITS))
+        out.append(((key ^ key >> T.U64(31)) * T.U64(_ODD) >> T.U64(64 - size)).astype(np.int64) + first)
+        first += 1 << size
     return out
 
 
@@ -66,11 +74,12 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Mixer:
-    """``ones`` and ``totals``: seen bits by order and slot; ``weights`` by gate
+    """``ones`` and ``totals``: seen bits by slot; ``weights`` by gate
     and order; ``refined``: (ones, totals) by gate and level of the mixed prediction."""
 
     ones: np.ndarray
     totals: np.ndarray
+    slot_bits: int
     weights: np.ndarray
     refined: np.ndarray | None = None
 
@@ -78,8 +87,8 @@ class Mixer:
         """Gate and predictors' inputs; a predictor that has seen little says little."""
         gate = (grams & 0xFF) >> (bit + 1) | 1 << (7 - bit)
         columns = []
-        for order, slot in enumerate(_slots(grams, bit)):
-            ones, n = self.ones[order, slot], self.totals[order, slot]
+        for slot in _slots(grams, bit, self.slot_bits):
+            ones, n = self.ones[slot], self.totals[slot]
             columns.append(np.log((ones + 0.02) / (np.maximum(n - ones, 0) + 0.02)) * (n / (n + 0.5)))
         return gate, np.stack(columns, 1)
 
@@ -114,7 +123,7 @@ def _counted(values: np.ndarray, names: tuple[str, str]) -> pa.RecordBatch:
 
 
 def _count_texts(docs: DataFrame, what: str) -> DataFrame:
-    """Occurrences of each word (``what="words"``) or four-byte string in all texts."""
+    """Occurrences of each word (``what="words"``) or five-byte string in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,25 +164,29 @@ def _summed(grams: DataFrame, work, size: int) -> np.ndarray:
 
 
 def train_mixer(grams: DataFrame, rate: float = 0.02) -> Mixer:
-    """Learn a mixer from ``grams``, the counted four-byte strings of the training texts.
+    """Learn a mixer from ``grams``, the counted five-byte strings of the training texts.
 
-    What reaches the driver are tables of fixed size: ``ORDERS * 2**SLOT_BITS``
-    slots, 256 weight sets, and 256 gates by ``LEVELS``.
+    The predictors get as many slots as there are distinct strings, so contexts
+    don't come to share slots as the texts grow. What reaches the driver is
+    bounded: at most ``2**SLOT_BITS[1]`` slots for each order, 256 weight sets, and
+    256 gates by ``LEVELS``.
     """
-    spark, slots = grams.sparkSession, ORDERS << SLOT_BITS
+    spark = grams.sparkSession
+    slot_bits = int(np.clip(grams.count().bit_length(), *SLOT_BITS))
+    slots = sum(1 << size for size in _sizes(slot_bits))
 
     def count(blocks):
         table = np.zeros((2, slots))
         for g, n in blocks:
             for bit, is_one in _bits(g):
-                for order, slot in enumerate(_slots(g, bit)):
-                    place = slot.astype(np.int64) + (order << SLOT_BITS)
-                    table += np.stack([np.bincount(place, is_one * n, slots), np.bincount(place, n, slots)])
+                for slot in _slots(g, bit, slot_bits):
+                    np.add.at(table[0], slot, is_one * n)
+                    np.add.at(table[1], slot, n)
         used = np.flatnonzero(table[1])
         return used, *table[:, used]
 
-    ones, totals = _summed(grams, count, slots).reshape(2, ORDERS, -1).astype(np.float32)
-    start = Mixer(ones, totals, np.full((256, ORDERS), 0.3))
+    ones, totals = _summed(grams, count, slots).astype(np.float32)
+    start = Mixer(ones, totals, slot_bits, np.full((256, ORDERS), 0.3))
     shared = spark.sparkContext.broadcast(start)
 
     def learn(blocks):
@@ -195,7 +208,7 @@ def train_mixer(grams: DataFrame, rate: float = 0.02) -> Mixer:
 
     total, seen = _summed(grams, learn, 256 * ORDERS)
     weights = np.where(seen > 0, total / np.maximum(seen, 1e-9), 0.3).reshape(256, ORDERS)
-    mixed = spark.sparkContext.broadcast(Mixer(ones, totals, weights))
+    mixed = spark.sparkContext.broadcast(Mixer(ones, totals, slot_bits, weights))
 
     def refine(blocks):
         mixer, table = mixed.value, np.zeros((2, 256 * LEVELS))
@@ -207,11 +220,11 @@ def train_mixer(grams: DataFrame, rate: float = 0.02) -> Mixer:
         return np.arange(256 * LEVELS), *table
 
     refined = _summed(grams, refine, 256 * LEVELS).reshape(2, 256, LEVELS)
-    return Mixer(ones, totals, weights, refined)
+    return Mixer(ones, totals, slot_bits, weights, refined)
 
 
 class _Scorer:
-    """A mixer with a table of answers for four-byte strings."""
+    """A mixer with a table of answers for five-byte strings."""
 
     BITS = 20
 

@@ -2,9 +2,12 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -287,6 +290,26 @@ def test_mixer_predicts_unseen_text_better_than_chance(spark):
     assert {r.n_tokens for r in scored if r.doc_id is None} == {1}
 
 
+def test_word_scores_match_brute_force(docs):
+    words = {k: SPACED.findall((text or "").translate(LOWER)) + [None] for k, (_, text, *_) in enumerate(documents())}
+    ids = {k: row[0] for k, row in enumerate(documents())}
+    held_out = {k: i is not None and zlib.crc32(str(i).encode()) % 7 == 2 for k, i in ids.items()}
+    counts = Counter(w for k, own in words.items() if not held_out[k] for w in own)
+    total = sum(counts.values())
+    expected = []
+    for k, own in words.items():
+        score = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
+        expected.append((ids[k], held_out[k], len(own), sum(counts[w] > 0 for w in own), total, round(score, 5)))
+    found = mixing_lm.score_texts(docs).withColumn("base_score", F.round("base_score", 5))
+    assert by_id(found, "held_out", "n_tokens", "n_known", "train_tokens", "base_score") == sorted(expected, key=repr)
+
+
+def test_mixer_grows_with_its_strings(spark, monkeypatch):
+    monkeypatch.setattr(mixing_lm, "SLOT_BITS", (10, 14))
+    strings = lambda n: spark.range(n).selectExpr("id * 7919 AS key", "1L AS n")
+    assert [mixing_lm.train_mixer(strings(n)).slot_bits for n in (10, 3000, 40_000)] == [10, 12, 14]
+
+
 def test_archive_round_trip_and_determinism(spark, tmp_path):
     rows = [(1, "http://a/", "same"), (2, "http://b/ c", "same"), (3, None, None), (4, "http://d/", "é" * 5000), (None, "http://e/", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, payload string")

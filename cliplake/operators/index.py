@@ -20,6 +20,14 @@ from cliplake.functions.text import tokens
 from cliplake.schema import FIELDS, POSTING_COLUMNS
 
 
+def field_tokens(history: DataFrame) -> DataFrame:
+    """(id, doc_len, field, t): the tokens of each field of each history row."""
+    toks = history.select("id", *[tokens(F.col(f)).alias(f"_t_{f}") for f in FIELDS])
+    doc_len = sum((F.size(f"_t_{f}") for f in FIELDS), F.lit(0)).cast("int")
+    per_field = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_t_{f}").alias("t")) for f in FIELDS])
+    return toks.select("id", doc_len.alias("doc_len"), F.inline(per_field))
+
+
 def index_build(history: DataFrame) -> DataFrame:
     """Postings of every history row (id, text, metadata, url).
 
@@ -27,12 +35,7 @@ def index_build(history: DataFrame) -> DataFrame:
     (term, id, field). All tokens of one posting come from one row, so the
     map-side partial aggregation already completes most postings and the
     shuffle carries postings rather than tokens."""
-    toks = history.select("id", *[tokens(F.col(f)).alias(f"_t_{f}") for f in FIELDS])
-    doc_len = sum((F.size(f"_t_{f}") for f in FIELDS), F.lit(0)).cast("int")
-    per_field = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"_t_{f}").alias("t")) for f in FIELDS])
-    rows = toks.select("id", doc_len.alias("doc_len"), F.inline(per_field)).select(
-        "id", "doc_len", "field", F.posexplode("t").alias("pos", "term")
-    )
+    rows = field_tokens(history).select("id", "doc_len", "field", F.posexplode("t").alias("pos", "term"))
     postings = rows.groupBy("term", "id", "field").agg(
         F.count(F.lit(1)).cast("int").alias("tf"),
         F.sort_array(F.collect_list("pos")).alias("positions"),

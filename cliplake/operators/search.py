@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cliplake.functions.text import ascii_lower, like_pattern, tokens
 from cliplake.operators.ordering import TOP_N_IN_MEMORY, top_n
+from cliplake.operators.pairs import Pairs, cover
 from cliplake.operators.restore import rows_of
 from cliplake.schema import DEFAULT_LIMIT
 from cliplake.sources.fs import materialize
@@ -96,36 +97,34 @@ def _minus(k: int):
     return lambda x: x - F.lit(k)
 
 
-def phrase_hits(postings: DataFrame, phrase: Phrase) -> DataFrame:
-    """(id, field, occ, doc_len): occurrences of the phrase per row and field."""
-    p = postings
-    if phrase.field is not None:
-        p = p.where(F.col("field") == F.lit(phrase.field))
+def phrase_hits(postings: DataFrame, phrase: Phrase, pairs: Pairs | None = None) -> DataFrame:
+    """(id, field, occ, doc_len): occurrences of the phrase per row and field.
+    With an index of word ``pairs``, the lists of frequent words are not read."""
     k = len(phrase.tokens)
     if k == 0:
         raise ValueError("a phrase needs at least one token")
-    if k == 1:
+    sides = []
+    for start, size in cover(phrase.tokens, phrase.prefix, pairs.frequent if pairs else frozenset()):
+        is_prefix = phrase.prefix and start + size == k
+        p = pairs.postings if size > 1 else postings
+        if phrase.field is not None:
+            p = p.where(F.col("field") == F.lit(phrase.field))
+        sides.append((start, is_prefix, p.where(_term_match(" ".join(phrase.tokens[start : start + size]), is_prefix))))
+    if len(sides) == 1:
         return (
-            p.where(_term_match(phrase.tokens[0], phrase.prefix))
+            sides[0][2]
             .groupBy("id", "field")
             .agg(F.sum("tf").cast("long").alias("occ"), F.max("doc_len").alias("doc_len"))
         )
-    sides = []
-    for i, tok in enumerate(phrase.tokens):
-        is_prefix = phrase.prefix and i == k - 1
-        shifted = F.transform("positions", _minus(i))
-        rows = p.where(_term_match(tok, is_prefix)).select("id", "field", "doc_len", shifted.alias(f"_p{i}"))
+    joined, starts = None, None
+    for i, (start, is_prefix, found) in enumerate(sides):
+        rows = found.select("id", "field", "doc_len", F.transform("positions", _minus(start)).alias(f"_p{i}"))
         if is_prefix:
             rows = rows.groupBy("id", "field").agg(
                 F.max("doc_len").alias("doc_len"), F.flatten(F.collect_list(f"_p{i}")).alias(f"_p{i}")
             )
-        sides.append(rows if i == 0 else rows.drop("doc_len"))
-    joined = sides[0]
-    for side in sides[1:]:
-        joined = joined.join(side, ["id", "field"])
-    starts = F.col("_p0")
-    for i in range(1, k):
-        starts = F.array_intersect(starts, F.col(f"_p{i}"))
+        joined = rows if joined is None else joined.join(rows.drop("doc_len"), ["id", "field"])
+        starts = F.col("_p0") if starts is None else F.array_intersect(starts, F.col(f"_p{i}"))
     return joined.select("id", "field", F.size(starts).cast("long").alias("occ"), "doc_len").where(F.col("occ") > 0)
 
 
@@ -330,9 +329,9 @@ def search_all_terms(postings: DataFrame, phrases: list[Phrase]) -> DataFrame:
     return ids
 
 
-def search_phrase(postings: DataFrame, toks: list[str], prefix: bool = False) -> DataFrame:
+def search_phrase(postings: DataFrame, toks: list[str], prefix: bool = False, pairs: Pairs | None = None) -> DataFrame:
     """(id, field, occurrences) where the tokens stand at consecutive positions."""
-    hits = phrase_hits(postings, Phrase(tuple(toks), prefix))
+    hits = phrase_hits(postings, Phrase(tuple(toks), prefix), pairs)
     return hits.select("id", "field", F.col("occ").cast("int").alias("occurrences"))
 
 

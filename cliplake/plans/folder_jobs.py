@@ -80,7 +80,7 @@ def _captures(spark: SparkSession, folder: str, identity: str = IN.COMPAT) -> Da
 
 def indexed_store(spark: SparkSession, folder: str, name: str = "indexed") -> HistoryStore:
     """A new store over the folder's history with its index built and written.
-    For jobs that append to or delete from the store."""
+    For jobs that drop the index again."""
     store = seeded_from(spark, folder, name)
     jobs.ensure_index(store)
     return store
@@ -107,9 +107,15 @@ def shared_index(spark: SparkSession, folder: str) -> HistoryStore:
     return store
 
 
+def growing_store(spark: SparkSession, folder: str, name: str) -> HistoryStore:
+    """A new store that begins with the folder's history and its shared index. For
+    jobs that add rows; only what they add is written and indexed."""
+    return jobs.extend(shared_index(spark, folder), name)
+
+
 def _drop_tables(store: HistoryStore) -> None:
     """Delete the tables that this run wrote for a store."""
-    for table in ("postings", "terms", "grams", "gram_counts", "clips", "blobs", "stats"):
+    for table in ("postings", "terms", "grams", "gram_counts", "pairs", "pair_words", "clips", "blobs", "stats"):
         p = store.path(table)
         if p in store.made:
             store.drop_own(p)
@@ -243,7 +249,7 @@ def blob_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_ingest(spark: SparkSession, folder: str, identity: str = IN.COMPAT) -> DataFrame:
     """Ingest offer_parts into the history; returns the new history rows."""
-    store = seeded_from(spark, folder, "ingest")
+    store = growing_store(spark, folder, "ingest")
     return jobs.ingest_parts(store, _parts(spark, folder), identity).new_rows
 
 
@@ -270,7 +276,7 @@ def merge_history(spark: SparkSession, folder: str) -> DataFrame:
 def trim_history(spark: SparkSession, folder: str, budget: int | None = None) -> DataFrame:
     """Ingest offer_parts, then drop the oldest rows beyond a size budget in
     bytes (default: half the store); returns the kept rows' sizes."""
-    store = seeded_from(spark, folder, "growing")
+    store = growing_store(spark, folder, "growing")
     jobs.ingest_parts(store, _parts(spark, folder))
     return jobs.trim(store, budget)[1]
 
@@ -282,7 +288,7 @@ def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_append(spark: SparkSession, folder: str) -> DataFrame:
     """Postings appended for the rows a batch ingest adds."""
-    store = indexed_store(spark, folder, "append")
+    store = growing_store(spark, folder, "append")
     result = jobs.ingest_parts(store, _parts(spark, folder))
     return store.postings().where(F.col("id") > result.start_id)
 
@@ -291,7 +297,7 @@ def ingest_and_search(
     spark: SparkSession, folder: str, q: str = "brobouzea", n: int | None = 40
 ) -> DataFrame:
     """Ingest offer_parts, then answer q over the grown history."""
-    store = seeded_from(spark, folder, "ingest-search")
+    store = growing_store(spark, folder, "ingest-search")
     jobs.ingest_parts(store, _parts(spark, folder))
     return search_store(store, q, n)
 
@@ -567,7 +573,9 @@ def search_phrase(
     spark: SparkSession, folder: str, toks: list[str] | None = None, prefix: bool = True
 ) -> DataFrame:
     """Rows and fields where the tokens stand next to each other."""
-    return SE.search_phrase(_postings(spark, folder), toks or ["brobouzea", "tr"], prefix)
+    store = shared_index(spark, folder)
+    jobs.ensure_pairs(store)
+    return jobs.phrase_rows(store, toks or ["brobouzea", "tr"], prefix)
 
 
 def search_boolean(
@@ -603,7 +611,7 @@ def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
     store = shared_index(spark, folder)
     jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "deleted")
     stores = [store, *[s for k, s in _SHARED.items() if k[2] == folder]]
-    names = {"clips": "history", "postings": "postings", "blobs": "blobs", "grams": "grams", "gram_counts": "grams"}
+    names = {"clips": "history", "postings": "postings", "blobs": "blobs", "grams": "grams", "gram_counts": "grams", "pairs": "pairs", "pair_words": "pairs"}
     found = {path: name for s in stores for table, name in names.items() for path in s.present(table)}
     found |= {f"{s.path('terms')}/{part}": "terms" for s in stores for part in fs.children(spark, s.path("terms"))}
     return spark.createDataFrame([(n, p) for p, n in found.items()], "table_name string, location string")
@@ -618,7 +626,7 @@ def deleted_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def blob_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the requested rows; returns the blobs the delete removed."""
-    store = seeded_from(spark, folder, "cascade")
+    store = shared_index(spark, folder)
     result = jobs.purge(store, PG.requested_ids(_requests(spark, folder)), "cascaded")
     return result.removed_blobs
 
@@ -703,7 +711,7 @@ def stream_ingest_store(spark: SparkSession, folder: str) -> tuple[HistoryStore,
     Returns the store and the largest id issued before the stream."""
     from cliplake.streaming import offers as ST
 
-    store = indexed_store(spark, folder, "stream")
+    store = growing_store(spark, folder, "stream")
     start = store.stats()["max_id"]
     ckpt = store.path("_checkpoint")
     store.made.add(ckpt)

@@ -21,9 +21,11 @@ from cliplake.operators import index as IX
 from cliplake.operators import ingest as IN
 from cliplake.operators import merging as ME
 from cliplake.operators import offers as OF
+from cliplake.operators import pairs as PA
 from cliplake.operators import purge as PG
 from cliplake.operators import restore as RS
 from cliplake.operators import retention as RT
+from cliplake.operators import search as SE
 from cliplake.operators.skew import BROADCAST_KEYS, anti_join_small
 from cliplake.sources import imports
 from cliplake.sources.fs import Scratch, materialize
@@ -33,32 +35,37 @@ from cliplake.sources.store import FEW_VALUES, HistoryStore, new_store
 FILE_BYTES = 128 << 20
 
 
+def _replace(store: HistoryStore, table: str, rows: DataFrame) -> None:
+    """Write a table anew, in place of all its rows, also those read from elsewhere."""
+    store._mark(table)
+    rows.write.mode("overwrite").parquet(store.path(table))
+    store.seed.pop(table, None)
+
+
 def rebuild_index(store: HistoryStore) -> dict[str, int]:
     """Replace the store's postings with an index of its whole history and
     write fresh statistics. Returns the statistics."""
     old = store.stats() or {}
     history = store.clips()
-    postings = IX.index_layout(IX.index_build(history))
-    store._mark("postings")
-    postings.write.mode("overwrite").parquet(store.path("postings"))
+    _replace(store, "postings", IX.index_layout(IX.index_build(history)))
     st = IX.corpus_stats(history, store.postings())
     max_id = max(st["max_id"], old.get("max_id", 0))
     store.put_terms(IX.term_dictionary(store.postings()), whole=True)
     if store.present("grams"):
         _replace_grams(store)
+    if store.present("pair_words"):
+        _replace_pairs(store)
     store.put_stats(st["n_docs"], st["n_tokens"], max_id, st["max_id"])
     return store.stats()
 
 
 def _replace_grams(store: HistoryStore) -> None:
-    store._mark("grams")
-    GR.gram_layout(GR.gram_build(store.clips())).write.mode("overwrite").parquet(store.path("grams"))
+    _replace(store, "grams", GR.gram_layout(GR.gram_build(store.clips())))
     _count_grams(store)
 
 
 def _count_grams(store: HistoryStore) -> None:
-    store._mark("gram_counts")
-    GR.gram_counts(store.read("grams")).sortWithinPartitions("gram").write.mode("overwrite").parquet(store.path("gram_counts"))
+    _replace(store, "gram_counts", GR.gram_counts(store.read("grams")).sortWithinPartitions("gram"))
 
 
 def ensure_grams(store: HistoryStore) -> None:
@@ -69,6 +76,45 @@ def ensure_grams(store: HistoryStore) -> None:
         _replace_grams(store)
 
 
+def _replace_pairs(store: HistoryStore) -> None:
+    _replace(store, "pairs", IX.index_layout(PA.pair_build(store.clips(), store.read("pair_words"))))
+
+
+def ensure_pairs(store: HistoryStore, share: float = PA.FREQUENT) -> None:
+    """Index the store's word pairs for phrase search, if they aren't yet. From then
+    on, ingest, edits and purges keep that index up to date."""
+    st = ensure_index(store)
+    if not store.present("pair_words"):
+        store.write_new("pair_words", PA.frequent_words(term_dictionary(store), st["n_docs"], share))
+    if not store.present("pairs"):
+        _replace_pairs(store)
+
+
+def _carry_pairs(store: HistoryStore, out: HistoryStore, pairs: DataFrame) -> None:
+    """Give ``out`` the word pairs ``pairs`` and those frequent words of ``store``
+    that its rows still hold."""
+    out.write_new("pairs", IX.index_layout(pairs))
+    out.write_new("pair_words", store.read("pair_words").join(term_dictionary(out).select("term"), "term", "left_semi"))
+
+
+def phrase_rows(store: HistoryStore, toks: list[str], prefix: bool = False) -> DataFrame:
+    """(id, field, occurrences) of a phrase, by the word pairs if the store has them."""
+    pairs = None
+    if store.present("pairs") and store.present("pair_words"):
+        pairs = PA.pairs_for(store.read("pairs"), store.read("pair_words"), toks)
+    return SE.search_phrase(store.postings(), toks, prefix, pairs)
+
+
+def extend(store: HistoryStore, name: str) -> HistoryStore:
+    """A new store that begins with the rows and the index of ``store``, read where
+    they are. What it is given later goes to its own folder."""
+    st = ensure_index(store)
+    out = new_store(store.spark, name, {t: store.present(t) for t in ("clips", "blobs", "rejects", "postings")})
+    out.put_terms(term_dictionary(store), whole=True)
+    out.put_stats(**st)
+    return out
+
+
 def rows_that_may_hold(store: HistoryStore, pattern: str) -> DataFrame:
     """The history rows to test for a substring ``pattern``: with an index for
     substring search only those that may match, otherwise all."""
@@ -102,6 +148,10 @@ def index_new_rows(store: HistoryStore) -> DataFrame:
         store.append("gram_counts", GR.gram_counts(grams))
         key = ["gram", "field", "id"]
         store.append("grams", GR.gram_layout(grams.join(store.read("grams").where(F.col("id") > mark), key, "left_anti")))
+    if store.present("pairs"):
+        pairs = PA.pair_build(fresh, store.read("pair_words"))
+        written = store.read("pairs").where(F.col("id") > mark).select(posting)
+        store.append("pairs", IX.index_layout(pairs.join(written, posting, "left_anti")))
     added = store.postings().where(F.col("id") > mark)
     known = store.terms() is not None
     store.put_terms(IX.term_dictionary(added if known else store.postings()), whole=not known)
@@ -208,6 +258,8 @@ def purge(store: HistoryStore, ids: DataFrame, name: str = "purged") -> PurgeRes
     out.put_terms(IX.without_terms(term_dictionary(store), removed_postings), whole=True)
     toks = removed_postings.agg(F.sum("tf")).first()[0] or 0
     out.put_stats(st["n_docs"] - n_gone, st["n_tokens"] - int(toks), st["max_id"], st["indexed_id"])
+    if store.present("pairs"):
+        _carry_pairs(store, out, IX.index_delete(store.read("pairs"), gone_ids))
     out.write_new("rejects", store.rejects())
     return PurgeResult(out, n_gone, gone.select("id"), removed)
 
@@ -231,7 +283,7 @@ def merge(store: HistoryStore, older: DataFrame, older_blobs: DataFrame, name: s
     st = ensure_index(store)
     history = store.clips()
     kept, added = ME.merged_rows(history, older, IN.next_id(history, st["max_id"]))
-    in_use = ("blobs", "rejects", "postings", "grams", "gram_counts")
+    in_use = ("blobs", "rejects", "postings", "grams", "gram_counts", "pairs", "pair_words")
     out = new_store(store.spark, name, {t: found for t in in_use if (found := store.present(t))})
     rows = kept.unionByName(added)
     out.write_new("clips", rows.sortWithinPartitions("id"))
@@ -276,6 +328,9 @@ def apply_edits(store: HistoryStore, edits: DataFrame, name: str = "edited") ->
     out.put_terms(IX.term_dictionary(out.postings()), whole=True)
     new = IX.corpus_stats(out.clips(), out.postings())
     out.put_stats(new["n_docs"], new["n_tokens"], max(st["max_id"], new["max_id"]), st["indexed_id"])
+    if store.present("pairs"):
+        kept = IX.index_delete(store.read("pairs"), changed)
+        _carry_pairs(store, out, kept.unionByName(PA.pair_build(changed, store.read("pair_words"))))
     return out
 
 
@@ -326,4 +381,6 @@ def compact(store: HistoryStore, name: str = "compacted") -> HistoryStore:
         out.write_new(table, store.read(table).repartitionByRange(files, *order).sortWithinPartitions(*order))
     out.put_terms(term_dictionary(store), whole=True)
     out.put_stats(**st)
+    if store.present("pairs"):
+        ensure_pairs(out)
     return out

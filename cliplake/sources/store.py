@@ -7,6 +7,8 @@
     <root>/terms     distinct index terms with their document counts, in parts that add up
     <root>/grams     fields by the three-character strings they hold, files sorted by string (optional)
     <root>/gram_counts  rows per such string
+    <root>/pairs     postings of neighbouring words, for phrases with frequent words (optional)
+    <root>/pair_words  the words that count as frequent there
     <root>/rejects   quarantined offers with no usable format
     <root>/old_ids   after a merge, the ids that rows had in the older history
     <root>/bad_lines lines of an import that are no history rows
@@ -34,6 +36,8 @@ _SCHEMAS: dict[str, T.StructType] = {
     "postings": S.POSTINGS,
     "grams": S.GRAMS,
     "gram_counts": S.GRAM_COUNTS,
+    "pairs": S.POSTINGS,
+    "pair_words": T.StructType([T.StructField("term", T.StringType())]),
     "stats": T.StructType([*S.STATS.fields, T.StructField("version", T.LongType())]),
     "rejects": S.REJECTS,
     "old_ids": T.StructType([T.StructField("id", T.LongType()), T.StructField("old_ids", T.ArrayType(T.LongType()))]),

@@ -126,6 +126,15 @@ def test_batch_search_equals_single_searches(spark, corpus):
         assert sorted(got.get(i, [])) == sorted(exp), q
 
 
+def test_batch_search_answers_a_long_log(spark, corpus):
+    history, postings, n_docs, n_tokens = corpus
+    # Made up for the test: every query is a prefix of its own, and three of them find rows.
+    asks = [f"zz{i}" for i in range(900)] + ["alphab", "gam", "caf"]
+    qs = spark.createDataFrame([(i, dt.datetime(2026, 1, 1), q, 40) for i, q in enumerate(asks)], S.SEARCH_QUERIES)
+    got = batch_search(spark, history, postings, n_docs, n_tokens, qs).collect()
+    assert sorted((r.query_id, r.rank, r.id, r.match_mode) for r in got) == [(900, 1, 2, SE.RANKED), (901, 1, 9, SE.RANKED), (902, 1, 5, SE.RANKED)]
+
+
 def test_rank_bm25_phrases(spark, corpus):
     _, postings, n_docs, n_tokens = corpus
     scores = SE.rank_bm25(postings, [SE.Phrase(("alpha",), field="metadata")], n_docs, n_tokens)

@@ -27,12 +27,11 @@ def standing_queries(queries: DataFrame) -> DataFrame:
 
 def matches(captures: DataFrame, standing: DataFrame) -> DataFrame:
     """(query_id, offer_id, ts): which normalized captures hold all words of
-    which standing queries. Equal queries are looked up once."""
-    distinct = standing.select(F.col("words").alias("query_id"), "words").distinct()
-    postings = materialize(IX.index_build(captures.withColumnRenamed("offer_id", "id")))
-    hits = BS.rows_with_all_words(distinct, postings)
-    found = hits.withColumnRenamed("query_id", "words").join(standing, "words")
-    return found.join(captures.select(F.col("offer_id").alias("id"), "ts"), "id").select("query_id", F.col("id").alias("offer_id"), "ts")
+    which standing queries."""
+    # The time goes along with the id, so the matches need no join to get it.
+    rows = captures.withColumn("id", F.struct("offer_id", "ts"))
+    hits = BS.rows_with_all_words(standing, materialize(IX.index_build(rows)))
+    return hits.select("query_id", "id.offer_id", "id.ts")
 
 
 def start_watch(

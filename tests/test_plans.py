@@ -75,3 +75,16 @@ def test_batch_search_reads_only_asked_terms(spark, store):
     plan = plan_of(narrow_postings(store.postings(), terms))
     pushed = plan.split("PushedFilters: ")[1].split("]")[0]
     assert "In(term" in pushed
+
+
+def test_matches_of_standing_queries_are_not_shuffled(spark):
+    from cliplake.streaming import watch as WA
+
+    captures = spark.createDataFrame([(1, "red green", "", ""), (2, "green", "", "")], "offer_id long, text string, metadata string, url string")
+    captures = captures.selectExpr("*", "timestamp'2026-01-01' ts")
+    queries = spark.createDataFrame([(7, "green re", 40), (8, "gr", 40), (9, "red", 40)], "query_id long, query string, max_rows int")
+    found = WA.matches(captures, WA.standing_queries(queries))
+    assert sorted((r.query_id, r.offer_id) for r in found.collect()) == [(7, 1), (8, 1), (8, 2), (9, 1)]
+    ran = plan_of(found).split("== Initial Plan ==")[0]
+    exchanges = [line for line in ran.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("query_id" in line for line in exchanges)

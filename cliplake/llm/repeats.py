@@ -12,7 +12,7 @@ one member go on:
 3. by the window itself, for first runs that share an anchor but not their text.
 
 The corpus is scanned once per pass, and only digits are shuffled. A bitmap of
-fixed size tells each scan which groups have gone on; what it lets through by
+bounded size tells each scan which groups have gone on; what it lets through by
 chance is dropped by the next grouping.
 """
 
@@ -119,12 +119,13 @@ def find_repeats(docs: DataFrame, scratch: fs.Scratch, length: int = LENGTH) ->
     """Stretches of repeated text (``base``, ``begin``, ``end``), for ``docs`` with
     ``base``, ``text``. The result reads tables in ``scratch``."""
     stored = scratch.write
-    bits = docs.select(F.max(F.octet_length("text"))).first()[0] or 0
-    position = F.lit((1 << max(1, int(bits).bit_length())) - 1)
+    longest, total = docs.select(F.max(F.octet_length("text")), F.sum(F.octet_length("text"))).first()
+    position = F.lit((1 << max(1, int(longest or 0).bit_length())) - 1)
+    bits = bitmap.bits_for(total or 0)
 
     anchors = _scan(docs, "anchor long", lambda r, at: [r.anchor], length)
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    some = bitmap.of(repeated, "anchor")
+    some = bitmap.of(repeated, "anchor", bits)
 
     def runs(r: Runs, at):
         keep = bitmap.has(some.value, r.anchor)
@@ -137,7 +138,7 @@ def find_repeats(docs: DataFrame, scratch: fs.Scratch, length: int = LENGTH) ->
     firsts = found.groupBy("anchor", "text").agg(F.min("at").alias("at"))
     mixed = stored(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "mixed")
     unlike = stored(firsts.join(mixed, "anchor").select("at"), "unlike")
-    unlike = bitmap.of(found.join(unlike, "at", "left_semi"), "spot")
+    unlike = bitmap.of(found.join(unlike, "at", "left_semi"), "spot", bits)
 
     def windows(r: Runs, at, known=None):
         keep = np.flatnonzero(bitmap.has(unlike.value, bitmap.spots(at(r.row, r.start))))
@@ -151,7 +152,7 @@ def find_repeats(docs: DataFrame, scratch: fs.Scratch, length: int = LENGTH) ->
 
     schema = "window long, at long"
     twice = _scan(docs, schema, windows, length).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    known = bitmap.of(twice, "window")
+    known = bitmap.of(twice, "window", bits)
     again = stored(_scan(docs, schema, lambda r, at: windows(r, at, known), length), "windows")
     single = _later(again, "window", stored).select("at", F.lit(length).cast("long").alias("size"))
     begin = F.col("at").bitwiseAND(position)

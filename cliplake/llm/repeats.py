@@ -9,7 +9,10 @@ one member go on:
    equal windows share. Suffixes next to each other mostly have one anchor in
    common and travel as one run;
 2. by the whole text of the run. All but the first of equal runs are repeats;
-3. by the window itself, for first runs that share an anchor but not their text.
+3. by the anchor and half of what is left of a window, on either side of it.
+   Equal windows share one of the two. Common phrases are anchors of much text
+   that goes on differently, and end here;
+4. by the window itself, for first runs that share such a half but not their text.
 
 The corpus is scanned once per pass, and only digits are shuffled. A bitmap of
 bounded size tells each scan which groups have gone on; what it lets through by
@@ -18,7 +21,7 @@ chance is dropped by the next grouping.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,12 +43,13 @@ RESULTS = "n_bytes long, removed array<struct<begin:int,end:int>>, kept_bytes bi
 @dataclass
 class Runs:
     """Runs of windows with one anchor: text row, first window's place in the
-    text and in the slice, windows, anchor's hash and text's hash."""
+    text and in the slice, windows, anchor's place in the slice and hash, and text's hash."""
 
     row: np.ndarray
     start: np.ndarray
     place: np.ndarray
     count: np.ndarray
+    core: np.ndarray
     anchor: np.ndarray
     text: np.ndarray
     spans: T.SpanHash
@@ -57,7 +61,7 @@ def find_runs(column: pa.Array, length: int) -> Runs:
     n = len(data) - length + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
-        return Runs(none, none, none, none, none, none, spans)
+        return Runs(*[none] * 7, spans)
     strings = spans.runs(ANCHOR)
     # Least hash in every window, the leftmost of equal ones, by doubling the reach.
     least, reach, width = (strings ^ strings >> T.U64(32)) * T.U64(0x9E3779B97F4A7C15), 1, length - ANCHOR + 1
@@ -74,7 +78,7 @@ def find_runs(column: pa.Array, length: int) -> Runs:
     whole = np.flatnonzero(inside)
     if not len(whole):
         none = np.zeros(0, np.int64)
-        return Runs(none, none, none, none, none, none, spans)
+        return Runs(*[none] * 7, spans)
     turns = (np.diff(anchor[whole]) != 0) | (np.diff(whole) != 1)
     first = np.concatenate([[0], np.flatnonzero(turns) + 1])
     count = np.diff(np.append(first, len(whole)))
@@ -85,12 +89,28 @@ def find_runs(column: pa.Array, length: int) -> Runs:
         place - offsets[row],
         place,
         count,
+        anchor[place],
         T.mix(strings[anchor[place]]).view(np.int64),
         spans(place, place + count - 1 + length).view(np.int64),
         spans,
     )
 
 
+def _halves(r: Runs, keep: np.ndarray, length: int) -> list[pa.Array]:
+    """Hashes of the anchor with half of a window's other bytes before it, and with
+    as many after it; NULL where no window of the run reaches so far."""
+    half = (length - ANCHOR + 1) // 2
+    core, first = r.core[keep], r.place[keep]
+    last = first + r.count[keep] - 1 + length
+    out = []
+    for begin in (core - half, core):
+        end = begin + half + ANCHOR
+        inside = (begin >= first) & (end <= last)
+        hashes = r.spans(np.where(inside, begin, 0), np.where(inside, end, 0)).view(np.int64)
+        out.append(pa.array(hashes, mask=~inside))
+    return out
+
+
 def _scan(docs: DataFrame, schema: str, emit, length: int) -> DataFrame:
     """``emit(runs, positions)`` for all texts, where ``positions(rows, starts)`` are global."""
     names = [field.split()[0] for field in schema.split(", ")]
@@ -130,15 +150,16 @@ def find_repeats(docs: DataFrame, scratch: fs.Scratch, length: int = LENGTH) ->
     def runs(r: Runs, at):
         keep = bitmap.has(some.value, r.anchor)
         where = at(r.row[keep], r.start[keep])
-        return [r.anchor[keep], r.text[keep], where, bitmap.spots(where), r.count[keep]]
+        return [r.text[keep], where, bitmap.spots(where), r.count[keep], *_halves(r, keep, length)]
 
-    found = stored(_scan(docs, "anchor long, text long, at long, spot long, n long", runs, length), "runs")
+    found = stored(_scan(docs, "text long, at long, spot long, n long, before long, after long", runs, length), "runs")
+    some.destroy()
     equal = _later(found, "text", stored).select("at", (F.col("n") + (length - 1)).alias("size"))
 
-    firsts = found.groupBy("anchor", "text").agg(F.min("at").alias("at"))
-    mixed = stored(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "mixed")
-    unlike = stored(firsts.join(mixed, "anchor").select("at"), "unlike")
-    unlike = bitmap.of(found.join(unlike, "at", "left_semi"), "spot", bits)
+    firsts = found.groupBy("text").agg(F.min_by("spot", "at").alias("spot"), F.min("before").alias("before"), F.min("after").alias("after"))
+    halves = stored(firsts.select("spot", F.explode(F.array("before", "after")).alias("half")).where("half IS NOT NULL"), "halves")
+    mixed = halves.groupBy("half").agg(F.min("spot").alias("low"), F.max("spot").alias("high")).where("low <> high")
+    unlike = bitmap.of(halves.join(stored(mixed.select("half"), "mixed"), "half"), "spot", bits)
 
     def windows(r: Runs, at, known=None):
         keep = np.flatnonzero(bitmap.has(unlike.value, bitmap.spots(at(r.row, r.start))))
@@ -154,6 +175,8 @@ def find_repeats(docs: DataFrame, scratch: fs.Scratch, length: int = LENGTH) ->
     twice = _scan(docs, schema, windows, length).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     known = bitmap.of(twice, "window", bits)
     again = stored(_scan(docs, schema, lambda r, at: windows(r, at, known), length), "windows")
+    unlike.destroy()
+    known.destroy()
     single = _later(again, "window", stored).select("at", F.lit(length).cast("long").alias("size"))
     begin = F.col("at").bitwiseAND(position)
     return equal.unionByName(single).select(
@@ -182,30 +205,45 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     placed = docs.select(base.cast("long").alias("base"), own.alias("text"))
     base_name, hash_name, spans_name = unused(docs, "base", "hashed", "stretches")
     scratch = fs.Scratch(docs.sparkSession, "repeats")
-    stretches = find_repeats(placed, scratch, length).groupBy("base").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias(spans_name))
+    # A stretch travels as one number, as there are many to a text: its begin, then its end.
+    packed = F.shiftleft(F.col("begin").cast("long"), 32).bitwiseOR(F.col("end").cast("long"))
+    stretches = find_repeats(placed, scratch, length).groupBy("base").agg(F.sort_array(F.collect_list(packed)).alias(spans_name))
     stretches = scratch.write(stretches.withColumnRenamed("base", base_name), "stretches")
     scratch.keep_only("stretches")
     # Only texts that lose something need to meet their stretches.
     touched = bitmap.of(stretches.select(F.xxhash64(base_name).alias("h")), "h")
     rows = docs.withColumns({base_name: base.cast("long"), hash_name: F.xxhash64(base.cast("long"))})
 
-    def side(wanted: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(bitmap.has(touched.value, batch.column(hash_name).to_numpy()) == wanted))
-
-        return rows.mapInArrow(run, rows.schema)
+    @F.arrow_udf("boolean")
+    def loses(hashes: pa.Array) -> pa.Array:
+        return pa.array(bitmap.has(touched.value, hashes.to_numpy(zero_copy_only=False)))
 
     # A shuffle between the two Python steps: a task then never needs two Python workers at once.
-    losing = side(True).join(stretches.hint("merge"), base_name, "left").drop(base_name, hash_name)
+    losing = rows.where(loses(hash_name)).join(stretches.hint("merge"), base_name, "left").drop(base_name, hash_name)
     own = F.coalesce(F.col(text), F.lit(""))
     added = StructType.fromDDL(RESULTS)
     whole = [F.octet_length(own), F.array(), own.cast("binary")]
-    others = side(False).drop(base_name, hash_name)
+    others = rows.where(~loses(hash_name)).drop(base_name, hash_name)
     others = others.select("*", *[c.cast(f.dataType).alias(f.name) for c, f in zip(whole, added.fields)])
     return _cut(losing, text, spans_name).unionByName(others)
 
 
+def _merged(stretches: Iterable[int], size: int) -> list[tuple[int, int]]:
+    """Sorted stretches with those that touch united. Texts that share an id share
+    their stretches, so one may lie outside a text of ``size`` bytes."""
+    merged, first, last = [], 0, -1
+    for packed in stretches:
+        begin, end = packed >> 32, packed & 0xFFFFFFFF
+        if begin <= last:
+            if end > last:
+                last = end
+        elif end <= size:
+            if last >= 0:
+                merged.append((first, last))
+            first, last = begin, end
+    return [*merged, (first, last)] if last >= 0 else merged
+
+
 def _cut(rows: DataFrame, text: str, spans_name: str) -> DataFrame:
     """``rows`` without ``spans_name``, whose stretches are cut out of the text, and with the results."""
     span = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
@@ -215,13 +253,9 @@ def _cut(rows: DataFrame, text: str, spans_name: str) -> DataFrame:
             for part in T.slices(batch, text):
                 sizes, removed, kept = [], [], []
                 for value, stretches in zip(part.column(text).to_pylist(), part.column(spans_name).to_pylist()):
-                    raw, merged = (value or "").encode(), []
-                    for s in stretches or ():
-                        if merged and s["begin"] <= merged[-1]["end"]:
-                            merged[-1]["end"] = max(merged[-1]["end"], s["end"])
-                        elif s["end"] <= len(raw):
-                            merged.append(s)
-                    edges = [0, *(x for s in merged for x in (s["begin"], s["end"])), len(raw)]
+                    raw = (value or "").encode()
+                    merged = _merged(stretches or (), len(raw))
+                    edges = [0, *(x for s in merged for x in s), len(raw)]
                     sizes.append(len(raw))
                     removed.append(merged)
                     kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))

@@ -27,6 +27,7 @@ from cliplake.llm import (
     url_filter,
     warc,
 )
+from cliplake.sources import fs
 
 DOCS = "doc_id long, text string, n_words string, base string"
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -395,3 +396,14 @@ def test_tables_without_text(spark, rows):
         repeats.remove_repeats(docs),
     ]
     assert [df.count() for df in results] == [len(rows)] * len(results)
+
+
+def test_common_phrases_alone_are_not_compared_window_by_window(spark):
+    draw = random.Random(5)
+    words = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    phrase = words(7)  # 48 bytes: too short to repeat, long enough to be noticed in every text
+    rows = [(i << 20, f"{words(30)} {phrase} {words(30)}") for i in range(50)]
+    scratch = fs.Scratch(spark, "phrases")
+    assert repeats.find_repeats(spark.createDataFrame(rows, "base long, text string"), scratch).isEmpty()
+    assert not spark.read.parquet(f"{scratch.root}/runs").isEmpty()
+    assert spark.read.parquet(f"{scratch.root}/mixed").isEmpty()
